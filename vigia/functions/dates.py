@@ -17,7 +17,8 @@ def local_wall_clock(ts, zone: str = TIME_ZONE) -> Column:
 
     Independent of the session time zone.
     """
-    return F.convert_timezone(F.lit(zone), _col(ts).cast("timestamp"))
+    wall = _col(ts).cast("timestamp").cast("timestamp_ntz")
+    return F.convert_timezone(None, F.lit(zone), wall)
 
 
 def sao_paulo_parts(ts) -> dict[str, Column]:
@@ -41,12 +42,12 @@ def _day_first_date(t: Column) -> Column:
     month = F.regexp_extract(t, _DAY_FIRST, 2)
     year = F.regexp_extract(t, _DAY_FIRST, 3)
     return F.when(t.rlike(_DAY_FIRST),
-                  F.try_to_date(F.concat_ws("/", day, month, year), F.lit("d/M/yyyy")))
+                  F.try_to_date(F.concat_ws("/", day, month, year), "d/M/yyyy"))
 
 
 def _iso_date(t: Column) -> Column:
     return F.when(t.rlike(_ISO),
-                  F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
 
 
 def parse_report_date(c) -> Column:
