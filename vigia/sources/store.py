@@ -23,9 +23,10 @@ COMPLETE = "_COMPLETE"
 class SnapshotStore:
     """Per-run snapshots of one or more datasets below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str = "run_id"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.key = key
 
     def _path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -50,10 +51,11 @@ class SnapshotStore:
         """Newest completed version folder of each run of ``dataset``."""
         base = self.dataset_path(dataset)
         out: dict[str, str] = {}
+        prefix = f"{self.key}="
         for run_dir in self._list_dirs(base):
-            if not run_dir.startswith("run_id="):
+            if not run_dir.startswith(prefix):
                 continue
-            run_id = run_dir[len("run_id="):]
+            run_id = run_dir[len(prefix):]
             done = [v for v in self._list_dirs(f"{base}/{run_dir}")
                     if v.startswith("version=") and self._exists(f"{base}/{run_dir}/{v}/{COMPLETE}")]
             if done:
@@ -76,18 +78,31 @@ class SnapshotStore:
         if not chosen:
             return None
         df = self.spark.read.option("basePath", self.dataset_path(dataset)).parquet(*chosen)
-        return df.drop("version").withColumn("run_id", F.col("run_id").cast("string"))
+        return df.drop("version").withColumn(self.key, F.col(self.key).cast("string"))
 
-    def write(self, dataset: str, run_id: str, df: DataFrame) -> int:
-        """Publish ``df`` as run ``run_id``; returns the row count (0: nothing published)."""
+    def write(self, dataset: str, run_id: str, df: DataFrame, allow_empty: bool = False,
+              partition_by: list[str] | None = None) -> int:
+        """Publish ``df`` as run ``run_id``; returns the row count.
+
+        Without ``allow_empty`` an empty ``df`` is not published and 0 is
+        returned.  ``partition_by`` splits the run's files further (for
+        example a landing batch by the runs it carries).
+        """
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        target = f"{self.dataset_path(dataset)}/run_id={run_id}/version={stamp}-{uuid.uuid4().hex[:8]}"
-        data = df.drop("run_id") if "run_id" in df.columns else df
-        data.write.mode("errorifexists").parquet(target)
-        rows = self.spark.read.parquet(target).count()
+        target = (f"{self.dataset_path(dataset)}/{self.key}={run_id}/"
+                  f"version={stamp}-{uuid.uuid4().hex[:8]}")
+        data = df.drop(self.key) if self.key in df.columns else df
+        writer = data.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
         fs, p = self._path(target)
-        if rows == 0:
-            fs.delete(p, True)
+        rows = self.spark.read.schema(data.schema).parquet(target).count() if fs.exists(p) else 0
+        if rows == 0 and not allow_empty:
+            if fs.exists(p):
+                fs.delete(p, True)
             return 0
+        if not fs.exists(p):
+            fs.mkdirs(p)
         fs.create(self._path(f"{target}/{COMPLETE}")[1]).close()
         return rows

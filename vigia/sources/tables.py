@@ -21,3 +21,17 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table of a folder as a file stream.
+
+    New files named ``<name>.parquet`` or below ``<name>.parquet/`` are picked
+    up as they land; ``schema`` is required, as streams never infer one.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+        .option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(root)
