@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,19 @@ def project_code(c) -> Column:
     return zero_pad(F.coalesce(strip_ws(c), F.lit("")), 4)
 
 
-def acronym_lookups(watchlist: DataFrame, order: str = "line_seq") -> DataFrame:
+@dataclass(frozen=True)
+class AcronymLookups:
+    """The lookup table and the watch list it was built from.
+
+    The table has at most one project row and one agency row per watch
+    line, so the watch list's row count bounds it for the broadcast check.
+    """
+
+    table: DataFrame
+    watchlist: DataFrame
+
+
+def acronym_lookups(watchlist: DataFrame, order: str = "line_seq") -> AcronymLookups:
     """The two acronym lookups of the watch list in one table.
 
     Rows with ``level = 'project'`` map (agency, project) to an acronym and
@@ -38,44 +52,47 @@ def acronym_lookups(watchlist: DataFrame, order: str = "line_seq") -> DataFrame:
         F.max_by("sigla", "_order").alias("sigla"),
         F.grouping_id().alias("_gid"),
     )
-    return rolled.where(F.col("_gid") < 3).select(
+    out = rolled.where(F.col("_gid") < 3).select(
         F.when(F.col("_gid") == 0, F.lit("project")).otherwise(F.lit("agency")).alias("level"),
         F.col("agency"),
         F.when(F.col("_gid") == 0, F.col("project")).alias("project"),
         F.col("sigla"),
     )
+    return AcronymLookups(out, watchlist.select(order))
+
+
+def keyed_lookups(lookups: DataFrame) -> DataFrame:
+    """Both lookup levels as one small table keyed by level, agency and project."""
+    key = F.concat_ws("|", F.col("level"), F.col("agency"), F.coalesce(F.col("project"), F.lit("")))
+    return lookups.select(key.alias("_lk_key"), F.col("sigla").alias("_lk_sigla"))
 
 
 def attach_acronym(df: DataFrame, agency: Column, project: Column | None,
-                   lookups: DataFrame, out: str = "sigla_orgao") -> DataFrame:
+                   lookups: AcronymLookups, out: str = "sigla_orgao") -> DataFrame:
     """Add the acronym of (agency, project), else of the agency, else ``''``.
 
-    Both lookups are broadcast after a size check, so the probe never
-    shuffles the probed table and a hot agency costs nothing extra.
+    The lookups (one row per watch-list group, so bounded by the watch
+    list) are broadcast after one size check; the project probe and the
+    agency probe reuse the same broadcast, so the probed table is never
+    shuffled and a hot agency costs nothing extra.
     """
-    by_project = lookups.where(F.col("level") == "project").select(
-        F.col("agency").alias("_lp_agency"), F.col("project").alias("_lp_project"),
-        F.col("sigla").alias("_lp_sigla"))
-    by_agency = lookups.where(F.col("level") == "agency").select(
-        F.col("agency").alias("_la_agency"), F.col("sigla").alias("_la_sigla"))
+    keyed = broadcast_if_small(keyed_lookups(lookups.table), bound_by=lookups.watchlist, factor=2)
+    by_project = keyed.select(F.col("_lk_key").alias("_lp_key"), F.col("_lk_sigla").alias("_lp_sigla"))
+    by_agency = keyed.select(F.col("_lk_key").alias("_la_key"), F.col("_lk_sigla").alias("_la_sigla"))
     probe = df.withColumns({
-        "_agency": agency,
-        "_project": project if project is not None else F.lit(None).cast("string"),
+        "_lp_probe": F.when(project.isNotNull(), F.concat_ws("|", F.lit("project"), agency, project))
+        if project is not None else F.lit(None).cast("string"),
+        "_la_probe": F.concat_ws("|", F.lit("agency"), agency, F.lit("")),
     })
-    joined = (
-        probe.join(broadcast_if_small(by_project),
-                   (F.col("_agency") == F.col("_lp_agency"))
-                   & (F.col("_project") == F.col("_lp_project")), "left")
-        .join(broadcast_if_small(by_agency), F.col("_agency") == F.col("_la_agency"), "left")
-    )
+    joined = (probe.join(by_project, F.col("_lp_probe") == F.col("_lp_key"), "left")
+              .join(by_agency, F.col("_la_probe") == F.col("_la_key"), "left"))
     sigla = F.coalesce(F.nullif(F.col("_lp_sigla"), F.lit("")),
                        F.nullif(F.col("_la_sigla"), F.lit("")), F.lit(""))
     return joined.withColumn(out, sigla).drop(
-        "_agency", "_project", "_lp_agency", "_lp_project", "_lp_sigla",
-        "_la_agency", "_la_sigla")
+        "_lp_probe", "_la_probe", "_lp_key", "_lp_sigla", "_la_key", "_la_sigla")
 
 
-def attach_acronym_from_key(df: DataFrame, key: Column, lookups: DataFrame,
+def attach_acronym_from_key(df: DataFrame, key: Column, lookups: AcronymLookups,
                             out: str = "sigla_orgao") -> DataFrame:
     """Acronym of a dotted budget key: agency is segment 1, project segment 6.
 

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       bound_by: DataFrame | None = None, factor: int = 1) -> DataFrame:
     """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
 
-    The count is taken on the small side itself (a lookup or a run list);
-    larger inputs are left to the planner, which then shuffles both sides.
+    The rows are counted on ``df`` itself, or, when ``df`` is derived from a
+    plain table with at most ``factor`` output rows per input row, on that
+    table (``bound_by``), which is a cheaper scan and still a proven bound.
+    Larger inputs are left to the planner, which then shuffles both sides.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    source = df if bound_by is None else bound_by
+    limit = max_rows // max(factor, 1)
+    n = source.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df

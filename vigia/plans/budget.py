@@ -21,7 +21,7 @@ from vigia.functions.money import MONEY, amount_or_zero, format_brl
 from vigia.functions.text import clean_text
 from vigia.operators.frames import keep_last, order_columns
 from vigia.operators.lookup import acronym_lookups as build_lookups
-from vigia.operators.lookup import attach_acronym_from_key
+from vigia.operators.lookup import AcronymLookups, attach_acronym_from_key
 from vigia.operators.records import BUDGET_MEASURES
 from vigia.operators.runs import (align_runs, current_pair, history_pairs, key_churn,
                                   stored_runs)
@@ -112,38 +112,30 @@ def change_details() -> Column:
     return F.when(joined == "", F.lit(ONLY_AVAILABLE)).otherwise(joined)
 
 
-def run_stamps(snapshots: DataFrame, runs: list[str]) -> dict[str, str]:
+def run_stamps(snapshots: DataFrame, runs: list[str]) -> DataFrame:
     """Extraction stamp of each run: its first stamped row, written day-first.
 
-    Runs without any stamp fall back to the time named by the run id.
+    One row per run of ``runs`` present in ``snapshots`` (so bounded by the
+    number of runs); runs without any stamp fall back to the time named by
+    the run id.
     """
-    if not runs:
-        return {}
-    firsts = (snapshots.where(F.col("run_id").isin(runs) & F.col("data_hora_extracao").isNotNull())
+    firsts = (snapshots.where(F.col("run_id").isin(runs))
               .groupBy("run_id")
-              .agg(F.min_by("data_hora_extracao", "row_seq").alias("stamp"))
-              .select("run_id", to_day_first_stamp(F.col("stamp")).alias("stamp"))
-              .collect())
-    found = {r["run_id"]: r["stamp"] for r in firsts}
-    missing = [r for r in runs if r not in found]
-    if missing:
-        spark = snapshots.sparkSession
-        rows = spark.createDataFrame([(r,) for r in missing], "run_id string") \
-            .select("run_id", run_id_stamp(F.col("run_id")).alias("stamp")).collect()
-        found.update({r["run_id"]: r["stamp"] for r in rows})
-    return found
-
-
-def stamp_column(stamps: Mapping[str, str], run: Column) -> Column:
-    """Look a run's stamp up in a small literal map."""
-    if not stamps:
-        return F.lit(None).cast("string")
-    m = F.create_map(*[x for k, v in sorted(stamps.items()) for x in (F.lit(k), F.lit(v))])
-    return F.element_at(m, run)
-
-
-def budget_changes(aligned: DataFrame, lookups: DataFrame,
-                   stamps: Mapping[str, str]) -> DataFrame:
+              .agg(F.min_by("data_hora_extracao",
+                            F.when(F.col("data_hora_extracao").isNotNull(), F.col("row_seq")))
+                   .alias("stamp")))
+    return firsts.select(
+        F.col("run_id").alias("_stamp_run"),
+        F.coalesce(to_day_first_stamp(F.col("stamp")), run_id_stamp(F.col("run_id"))).alias("_stamp"))
+
+
+def attach_stamp(rows: DataFrame, stamps: DataFrame, out: str = "data_hora_extracao") -> DataFrame:
+    """Add each row's run stamp (a join with the one-row-per-run stamp table)."""
+    return rows.join(F.broadcast(stamps), rows["run_id"] == stamps["_stamp_run"], "left") \
+        .withColumnRenamed("_stamp", out).drop("_stamp_run")
+
+
+def budget_changes(aligned: DataFrame, lookups: AcronymLookups, stamps: DataFrame) -> DataFrame:
     """Change report rows of aligned budget lines, with ``run_id``."""
     exclusive = F.col("cur.dotacao_exclusiva")
     added = F.col("cur").isNotNull() & F.col("prev").isNull() & exclusive
@@ -160,7 +152,7 @@ def budget_changes(aligned: DataFrame, lookups: DataFrame,
         F.when(added, F.lit(ADDED_DETAIL)).otherwise(change_details()).alias("detalhes"),
     )
     rows = attach_acronym_from_key(rows, F.col("dotacao"), lookups)
-    rows = rows.withColumn("data_hora_extracao", stamp_column(stamps, F.col("run_id")))
+    rows = attach_stamp(rows, stamps)
     return order_columns(rows, ["run_id", *REPORT_COLUMNS])
 
 
@@ -258,7 +250,7 @@ def budget_balance_job(spark: SparkSession, root: str) -> DataFrame:
 
 def acronym_lookups(spark: SparkSession, root: str) -> DataFrame:
     """The two acronym lookups of the watch list."""
-    return build_lookups(read_table(spark, root, "watchlist"))
+    return build_lookups(read_table(spark, root, "watchlist")).table
 
 
 def budget_line_acronyms(spark: SparkSession, root: str) -> DataFrame:

@@ -19,10 +19,10 @@ from vigia.functions.money import MONEY, amount_or_zero, format_brl
 from vigia.functions.text import clean_text
 from vigia.operators.frames import keep_last, order_columns
 from vigia.operators.lookup import acronym_lookups as build_lookups
-from vigia.operators.lookup import attach_acronym_from_key
+from vigia.operators.lookup import AcronymLookups, attach_acronym_from_key
 from vigia.operators.runs import (align_runs, current_pair, history_pairs, key_churn,
                                   stored_runs)
-from vigia.plans.budget import run_stamps, stamp_column
+from vigia.plans.budget import attach_stamp, run_stamps
 from vigia.sources.tables import read_table
 
 # A new item is reported under this field, carrying the total committed amount.
@@ -94,8 +94,8 @@ def _changed_rows(aligned: DataFrame, measures: list[str]) -> DataFrame:
     return both.select("report_run", "cur", F.inline(changed))
 
 
-def commitment_changes(aligned: DataFrame, measures: list[str], lookups: DataFrame,
-                       stamps: Mapping[str, str]) -> DataFrame:
+def commitment_changes(aligned: DataFrame, measures: list[str], lookups: AcronymLookups,
+                       stamps: DataFrame) -> DataFrame:
     """Commitment change report rows with ``run_id``."""
     added = aligned.where(F.col("cur").isNotNull() & F.col("prev").isNull()).select(
         "report_run", "cur",
@@ -115,7 +115,7 @@ def commitment_changes(aligned: DataFrame, measures: list[str], lookups: DataFra
         format_brl(F.col("cur_value")).alias("valor_atualizado"),
     )
     rows = attach_acronym_from_key(rows, F.col("dotacao"), lookups)
-    rows = rows.withColumn("data_hora_extracao", stamp_column(stamps, F.col("run_id")))
+    rows = attach_stamp(rows, stamps)
     return order_columns(rows, ["run_id", *REPORT_COLUMNS])
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMPLETE = "_COMPLETE"
@@ -92,12 +92,14 @@ class SnapshotStore:
         target = (f"{self.dataset_path(dataset)}/{self.key}={run_id}/"
                   f"version={stamp}-{uuid.uuid4().hex[:8]}")
         data = df.drop(self.key) if self.key in df.columns else df
+        seen = Observation()
+        data = data.observe(seen, F.count(F.lit(1)).alias("rows"))
         writer = data.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         fs, p = self._path(target)
-        rows = self.spark.read.schema(data.schema).parquet(target).count() if fs.exists(p) else 0
+        rows = int(seen.get.get("rows", 0))
         if rows == 0 and not allow_empty:
             if fs.exists(p):
                 fs.delete(p, True)
