@@ -77,19 +77,21 @@ def attach_acronym(df: DataFrame, agency: Column, project: Column | None,
     shuffled and a hot agency costs nothing extra.
     """
     keyed = broadcast_if_small(keyed_lookups(lookups.table), bound_by=lookups.watchlist, factor=2)
-    by_project = keyed.select(F.col("_lk_key").alias("_lp_key"), F.col("_lk_sigla").alias("_lp_sigla"))
-    by_agency = keyed.select(F.col("_lk_key").alias("_la_key"), F.col("_lk_sigla").alias("_la_sigla"))
     probe = df.withColumns({
         "_lp_probe": F.when(project.isNotNull(), F.concat_ws("|", F.lit("project"), agency, project))
         if project is not None else F.lit(None).cast("string"),
         "_la_probe": F.concat_ws("|", F.lit("agency"), agency, F.lit("")),
     })
-    joined = (probe.join(by_project, F.col("_lp_probe") == F.col("_lp_key"), "left")
-              .join(by_agency, F.col("_la_probe") == F.col("_la_key"), "left"))
+    # Both probes join the same broadcast table, so its exchange is built once.
+    lp, la = keyed.alias("_lp"), keyed.alias("_la")
+    joined = (probe.join(lp, F.col("_lp_probe") == F.col("_lp._lk_key"), "left")
+              .join(la, F.col("_la_probe") == F.col("_la._lk_key"), "left")
+              .select(*[probe[c] for c in probe.columns],
+                      F.col("_lp._lk_sigla").alias("_lp_sigla"),
+                      F.col("_la._lk_sigla").alias("_la_sigla")))
     sigla = F.coalesce(F.nullif(F.col("_lp_sigla"), F.lit("")),
                        F.nullif(F.col("_la_sigla"), F.lit("")), F.lit(""))
-    return joined.withColumn(out, sigla).drop(
-        "_lp_probe", "_la_probe", "_lp_key", "_lp_sigla", "_la_key", "_la_sigla")
+    return joined.withColumn(out, sigla).drop("_lp_probe", "_la_probe", "_lp_sigla", "_la_sigla")
 
 
 def attach_acronym_from_key(df: DataFrame, key: Column, lookups: AcronymLookups,

@@ -61,6 +61,7 @@ def align_runs(df: DataFrame, keys: Mapping[str, Column], values: Sequence[str],
     Returns ``report_run``, the key columns, and two structs ``cur`` and
     ``prev`` holding ``values`` of the last row (greatest ``order``) of the
     key in C and in P; a struct is null when the key is absent from that run.
+    Rows tied on ``order`` must be copies.
     """
     roles = _roles(pairs)
     role_type = "array<struct<report:string,is_cur:boolean>>"
@@ -77,14 +78,23 @@ def align_runs(df: DataFrame, keys: Mapping[str, Column], values: Sequence[str],
     scoped = df.where(F.col(run_col).isin(sorted(roles)))
     tagged = scoped.select(
         *[expr.alias(name) for name, expr in keys.items()],
-        F.struct(*[F.col(v) for v in values]).alias("_row"),
+        *[F.col(v).alias(f"_v_{v}") for v in values],
         F.col(order).alias("_order"),
         F.explode(role).alias("_role"),
     )
-    is_cur = F.col("_role.is_cur")
-    return tagged.groupBy(F.col("_role.report").alias("report_run"), *keys.keys()).agg(
-        F.max_by("_row", F.when(is_cur, F.col("_order"))).alias("cur"),
-        F.max_by("_row", F.when(~is_cur, F.col("_order"))).alias("prev"),
+    # One max_by per value column (not per row struct): with fixed-width
+    # values the aggregation stays a hash aggregation, without sorting.
+    aggs = []
+    for side, cond in (("cur", F.col("_role.is_cur")), ("prev", ~F.col("_role.is_cur"))):
+        ordering = F.when(cond, F.col("_order"))
+        aggs.append(F.max(ordering).alias(f"_{side}_seq"))
+        aggs += [F.max_by(F.col(f"_v_{v}"), ordering).alias(f"_{side}_{v}") for v in values]
+    grouped = tagged.groupBy(F.col("_role.report").alias("report_run"), *keys.keys()).agg(*aggs)
+    return grouped.select(
+        "report_run", *keys.keys(),
+        *[F.when(F.col(f"_{side}_seq").isNotNull(),
+                 F.struct(*[F.col(f"_{side}_{v}").alias(v) for v in values])).alias(side)
+          for side in ("cur", "prev")],
     )
 
 
