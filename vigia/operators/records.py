@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigia.functions.money import amount_from_json
+from vigia.operators.sizing import spread
 
 # Record-list field of each endpoint's response envelope.
 LIST_FIELDS = {
@@ -141,6 +142,7 @@ def parse_records(elements: DataFrame, declared: Sequence[tuple[str, str]],
     """
     declared_names = {n for n, _ in declared}
     extras = [e for e in extras if e not in declared_names and e not in dropped]
+    elements = spread(elements)
     rec = F.from_json(F.col(element), _record_schema(declared, extras))
     cols: list[Column] = []
     for name, kind in declared:

@@ -22,3 +22,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     limit = max_rows // max(factor, 1)
     n = source.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+# Inputs estimated below this size are cheap to redistribute.
+SPREAD_MAX_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan (no job is run)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small DataFrame over all cores before CPU-heavy row work.
+
+    Small inputs (a single small file, or a shuffle output that adaptive
+    execution would merge into one partition) are redistributed round
+    robin; inputs estimated above ``max_bytes`` keep their partitioning, so
+    no shuffle is added where the data itself provides parallelism.
+    """
+    if estimated_bytes(df) > max_bytes:
+        return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)

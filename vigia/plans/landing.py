@@ -17,6 +17,7 @@ from vigia.functions.money import parse_br_number
 from vigia.operators.frames import order_columns
 from vigia.operators.lookup import acronym_lookups as build_lookups
 from vigia.operators.lookup import agency_code, attach_acronym, project_code
+from vigia.operators.sizing import spread
 from vigia.operators.records import (BUDGET_MEASURES, BUDGET_RECORD, COMMITMENT_RECORD,
                                      DROPPED_FIELDS, attachment_keys, classify_responses,
                                      collapse_attachments, discover_fields, explode_elements,
@@ -45,7 +46,8 @@ _POSITIONS = 1_000_000
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "api_responses")
+    # Response bodies are parsed row by row: spread small landings over all cores.
+    return spread(read_table(spark, root, "api_responses"))
 
 
 # ---------------------------------------------------------------- table logic
