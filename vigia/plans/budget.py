@@ -260,17 +260,21 @@ def budget_line_acronyms(spark: SparkSession, root: str) -> DataFrame:
     return attach_acronym_from_key(keys, F.col("dotacao"), lookups)
 
 
+def current_report(spark: SparkSession, root: str, current: str | None = None) -> DataFrame:
+    """The budget change rows of the current run against the previous one, unordered."""
+    df = _snapshots(spark, root)
+    pairs = current_pair(stored_runs(df), current)
+    return change_report(df, read_table(spark, root, "watchlist"), pairs).select(*REPORT_COLUMNS)
+
+
 def budget_change_report(spark: SparkSession, root: str, current: str | None = None) -> DataFrame:
     """Which exclusive budget lines changed since the last run, and why.
 
     C is ``current`` (default the newest stored run) and P the stored run
     before it; additions come first, then modifications, each by line.
     """
-    df = _snapshots(spark, root)
-    pairs = current_pair(stored_runs(df), current)
-    report = change_report(df, read_table(spark, root, "watchlist"), pairs)
     kind_order = F.when(F.col("tipo_mudanca") == ADDED, 0).otherwise(1)
-    return report.orderBy(kind_order, "dotacao").select(*REPORT_COLUMNS)
+    return current_report(spark, root, current).orderBy(kind_order, "dotacao")
 
 
 def budget_change_history(spark: SparkSession, root: str) -> DataFrame:

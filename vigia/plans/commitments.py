@@ -167,13 +167,17 @@ def commitment_cell_changes(spark: SparkSession, root: str, current: str | None
     return cell_changes(a, measures).select("item_key", "field", "prev", "cur")
 
 
+def current_report(spark: SparkSession, root: str, current: str | None = None) -> DataFrame:
+    """The commitment change rows of the current run against the previous one, unordered."""
+    df = _snapshots(spark, root)
+    pairs = current_pair(stored_runs(df), current)
+    return change_report(df, read_table(spark, root, "watchlist"), pairs).select(*REPORT_COLUMNS)
+
+
 def commitment_change_report(spark: SparkSession, root: str,
                              current: str | None = None) -> DataFrame:
     """New commitment items and changed money fields since the last run."""
-    df = _snapshots(spark, root)
-    pairs = current_pair(stored_runs(df), current)
-    report = change_report(df, read_table(spark, root, "watchlist"), pairs)
-    return report.select(*REPORT_COLUMNS).orderBy("cod_empenho", "dotacao", "campo_alterado")
+    return current_report(spark, root, current).orderBy("cod_empenho", "dotacao", "campo_alterado")
 
 
 def commitment_change_history(spark: SparkSession, root: str) -> DataFrame:

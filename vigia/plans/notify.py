@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vigia.functions.dates import parse_report_date
 from vigia.functions.text import salutation, strip_ws
 from vigia.plans import budget, commitments
+from vigia.session import checkpoint_root
 from vigia.sources.tables import read_table
 
 # Report names and the snapshot tables that date them.
@@ -193,17 +194,47 @@ def delivery_gate(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) ->
     return gate(valid_recipients(spark, root), report_freshness(spark, root, today))
 
 
+def _reports(spark: SparkSession, root: str, names) -> DataFrame:
+    empty_budget = budget.current_report(spark, root) if "execucao" in names else None
+    empty_commit = commitments.current_report(spark, root) if "empenhos" in names else None
+    if empty_budget is None:
+        empty_budget = spark.createDataFrame([], ", ".join(
+            f"{c} {'boolean' if c == 'dotacao_exclusiva' else 'string'}"
+            for c in budget.REPORT_COLUMNS))
+    if empty_commit is None:
+        empty_commit = spark.createDataFrame([], ", ".join(
+            f"{c} string" for c in commitments.REPORT_COLUMNS))
+    return digest_rows(empty_budget, empty_commit)
+
+
+def _materialized_reports(spark: SparkSession, root: str, names) -> DataFrame:
+    """Digest rows of the named reports, computed once and checkpointed.
+
+    The digest reads them several times (row totals, shown rows), so the
+    lineage is cut in the shared checkpoint folder.
+    """
+    checkpoint_root(spark)
+    return _reports(spark, root, names).checkpoint(eager=True)
+
+
+def _fresh_names(fresh: DataFrame) -> list[str]:
+    """Names of the fresh reports (one small aggregate over two rows)."""
+    return sorted(r["report"] for r in fresh.where(F.col("freshness") == "fresh").collect())
+
+
 def change_digest_rows(spark: SparkSession, root: str) -> DataFrame:
     """Both change reports in the six display columns of the digest."""
-    return digest_rows(budget.budget_change_report(spark, root),
-                       commitments.commitment_change_report(spark, root))
+    return _reports(spark, root, ["execucao", "empenhos"])
 
 
 def change_digest_html(spark: SparkSession, root: str, today: str = DEFAULT_TODAY,
                        max_rows: int = DIGEST_MAX_ROWS) -> DataFrame:
-    """HTML sections of today's fresh change reports, budget first."""
-    sections = render_digest(change_digest_rows(spark, root),
-                             report_freshness(spark, root, today), max_rows)
+    """HTML sections of today's fresh change reports, budget first.
+
+    Freshness is decided first; only fresh reports are computed.
+    """
+    fresh = report_freshness(spark, root, today)
+    sections = render_digest(_materialized_reports(spark, root, _fresh_names(fresh)), fresh, max_rows)
     return sections.withColumn("has_changes", F.col("rows_total") > 0)
 
 
@@ -211,8 +242,11 @@ def addressed_messages(spark: SparkSession, root: str, today: str = DEFAULT_TODA
                        subject: str = DEFAULT_SUBJECT) -> DataFrame:
     """One addressed message per valid recipient when the gate allows."""
     valid = valid_recipients(spark, root)
-    g = gate(valid, report_freshness(spark, root, today)).where(F.col("proceed")) \
-        .select(F.lit(today).alias("run_date"), "attachments")
+    return _address(valid, gate(valid, report_freshness(spark, root, today)), today, subject)
+
+
+def _address(valid: DataFrame, gate_row: DataFrame, today: str, subject: str) -> DataFrame:
+    g = gate_row.where(F.col("proceed")).select(F.lit(today).alias("run_date"), "attachments")
     return valid.withColumn("run_date", F.lit(today)).join(F.broadcast(g), "run_date").select(
         "row_no", "run_date", "email", salutation(F.col("genero")).alias("salutation"), "nome",
         F.lit(f"{subject} - {today}").alias("subject"), "attachments")
@@ -220,11 +254,21 @@ def addressed_messages(spark: SparkSession, root: str, today: str = DEFAULT_TODA
 
 def notification_outbox(spark: SparkSession, root: str, today: str = DEFAULT_TODAY,
                         subject: str = DEFAULT_SUBJECT) -> DataFrame:
-    """Ready-to-send messages: addressed rows with the shared digest body."""
-    msgs = addressed_messages(spark, root, today, subject)
-    body = digest_body(render_digest(change_digest_rows(spark, root),
-                                     report_freshness(spark, root, today)))
+    """Ready-to-send messages: addressed rows with the shared digest body.
+
+    The gate (one row) is read first: when nothing goes out today the change
+    reports are not computed at all.
+    """
+    valid = valid_recipients(spark, root)
+    fresh = report_freshness(spark, root, today)
+    gate_row = gate(valid, fresh)
+    decision = gate_row.first()
+    msgs = _address(valid, gate_row, today, subject)
+    names = list(decision["attachments"] or []) if decision and decision["proceed"] else []
+    rows = _materialized_reports(spark, root, names) if names else _reports(spark, root, names)
+    body = digest_body(render_digest(rows, fresh))
     body = body.where(F.col("has_changes")).select(F.lit(today).alias("run_date"), "digest_html")
-    return msgs.join(F.broadcast(body), "run_date").select(
+    out = msgs.join(F.broadcast(body), "run_date").select(
         "row_no", "run_date", "email", "salutation", "nome", "subject", "digest_html",
         "attachments")
+    return out if names else out.where(F.lit(False))
