@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.codes import commitment_code, item_key, unmask_process
@@ -199,16 +199,22 @@ def commitment_key_churn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_commitments_per_creditor(spark: SparkSession, root: str,
-                                    relative_error: float = 0.01) -> DataFrame:
+                                    lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct commitment codes per run and creditor.
 
-    A HyperLogLog sketch per group, merged map-side, so the hot creditor
-    costs one small sketch per task rather than a shuffle of its rows.
+    A HyperLogLog sketch (DataSketches) per group, merged map-side, so the
+    hot creditor costs one bounded sketch per task rather than a shuffle of
+    its rows.  Small groups are held as exact coupon lists inside the
+    sketch, so their estimates are exact in practice; large groups have a
+    relative standard error of about 1.04 / sqrt(2 ** lg_config_k).
     """
     df = _snapshots(spark, root)
+    # The sketch skips empty strings; a fixed prefix keeps the empty code (a
+    # null or blank codEmpenho) countable without merging any two codes.
+    code = F.concat(F.lit("#"), commitment_code(F.col("codEmpenho")))
+    sketch = F.hll_sketch_agg(code, lg_config_k)
     return df.groupBy("run_id", "numCpfCnpj").agg(
-        F.approx_count_distinct(commitment_code(F.col("codEmpenho")), relative_error)
-        .cast("double").alias("commitments"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("commitments"))
 
 
 def unmasked_process_numbers(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ usable response of a request wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.codes import budget_key, commitment_budget_key, mask_process
@@ -19,9 +19,8 @@ from vigia.operators.lookup import acronym_lookups as build_lookups
 from vigia.operators.lookup import agency_code, attach_acronym, project_code
 from vigia.operators.sizing import spread
 from vigia.operators.records import (BUDGET_MEASURES, BUDGET_RECORD, COMMITMENT_RECORD,
-                                     DROPPED_FIELDS, attachment_keys, classify_responses,
-                                     collapse_attachments, discover_fields, explode_elements,
-                                     parse_records, widen_attachments)
+                                     classify_responses, collapse_attachments, discover_fields,
+                                     explode_elements, parse_records, widen_attachments)
 from vigia.plans.budget import budget_balance
 from vigia.session import work_folder
 from vigia.sources.fetch import replay_responses
