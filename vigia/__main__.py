@@ -22,6 +22,8 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--out", help="write the result here as Parquet instead of showing it")
     r.add_argument("--param", action="append", default=[], help="job parameter name=value")
     r.add_argument("--master", help="Spark master, e.g. local[8]")
+    r.add_argument("--labels", action="store_true",
+                   help="show report columns with their display labels and money in R$ form")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
@@ -31,6 +33,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     params = dict(p.split("=", 1) for p in args.param)
     df = run(spark, args.job, args.root, **params)
+    if args.labels:
+        from vigia.operators.frames import display_table
+        from vigia.plans import budget, commitments
+
+        df = display_table(df, {**commitments.REPORT_LABELS, **budget.REPORT_LABELS})
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     else:

@@ -71,3 +71,8 @@ def format_money_columns(df: DataFrame) -> DataFrame:
 def null_as(c: Column, value) -> Column:
     """Replace null with a literal."""
     return F.coalesce(c, F.lit(value))
+
+
+def display_table(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """A table as people read it: money in Brazilian form, display labels."""
+    return label_columns(format_money_columns(df), labels)

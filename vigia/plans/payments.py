@@ -197,3 +197,95 @@ def payment_chain(spark: SparkSession, root: str, year: int = 2026, run_id: str
     written = spark.read.parquet(f"{out}/liquidacoes")
     payables_for(c, written, p, year).write.mode("errorifexists").parquet(f"{out}/compromissos")
     return spark.read.parquet(f"{out}/compromissos").select(*PAYABLE_COLUMNS)
+
+
+# ---------------------------------------------------------------- against the service
+
+# Declared settlement and payable records (fields the chain reads or keeps).
+SETTLEMENT_RECORD = [("codLiquidacao", "code"), ("codEmpenho", "code"), ("anoEmpenho", "int"),
+                     ("codEmpresa", "code"), ("cnpjCpfCredor", "code"), ("datLiquidacao", "text"),
+                     ("valLiquidacao", "money"), ("txtObservacao", "text")]
+PAYABLE_RECORD = [("nrNLP", "code"), ("numeroEmpenho", "code"), ("nrProcesso", "code"),
+                  ("cnpjCpfCredor", "code"), ("anoEmpenho", "int"), ("datVencimento", "text"),
+                  ("valCompromisso", "money"), ("txtSituacao", "text")]
+
+
+def settlement_requests(commitments: DataFrame, year: int) -> DataFrame:
+    """One ``liquidacoes`` request per distinct repaired commitment code."""
+    from vigia.sources.requests import keyed_requests
+
+    return keyed_requests(commitment_keys(commitments), "code", "liquidacoes", "codEmpenho",
+                          {"anoEmpenho": str(year), "codEmpresa": COMPANY, "codEmpenho": ""})
+
+
+def payable_requests(commitments: DataFrame, settlements: DataFrame, creditor: str,
+                     year: int, paths: Sequence[str] = PATHS) -> DataFrame:
+    """``CompromissosPagar`` requests of the selected paths, each key once.
+
+    Every request carries the creditor and the year; the creditor path is
+    one request, the others one per distinct settlement number, commitment
+    code or unmasked case number.
+    """
+    from vigia.sources.requests import keyed_requests
+
+    fixed = {"anoEmpenho": str(year), "cnpjCpfCredor": creditor, "nrNLP": "",
+             "numeroEmpenho": "", "nrProcesso": ""}
+    spark = commitments.sparkSession
+    parts = []
+    if "creditor" in paths:
+        parts.append(keyed_requests(spark.createDataFrame([(creditor,)], "k string"), "k",
+                                    "CompromissosPagar", "cnpjCpfCredor", fixed))
+    if "settlement" in paths:
+        keys = settlements.where(F.col("codLiquidacao").isNotNull()) \
+            .select(normalize_code(F.col("codLiquidacao")).alias("k")).distinct()
+        parts.append(keyed_requests(keys, "k", "CompromissosPagar", "nrNLP", fixed))
+    if "commitment" in paths:
+        parts.append(keyed_requests(commitment_keys(commitments).select(F.col("code").alias("k")),
+                                    "k", "CompromissosPagar", "numeroEmpenho", fixed))
+    if "process" in paths:
+        parts.append(keyed_requests(process_keys(commitments).select(F.col("process").alias("k")),
+                                    "k", "CompromissosPagar", "nrProcesso", fixed))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _records(landed: DataFrame, declared) -> DataFrame:
+    from vigia.operators.records import classify_responses, explode_elements, parse_records
+
+    elements = explode_elements(classify_responses(landed), ["request_seq"])
+    return parse_records(elements, declared).drop("request_seq", "pos")
+
+
+def payment_chain_from_service(commitments: DataFrame, transport, creditor: str, year: int,
+                               out_root: str, run_id: str = "chain",
+                               paths: Sequence[str] = PATHS) -> DataFrame:
+    """Trace commitments to settlements and payables by calling the service.
+
+    Each request set is landed once (the landing is what later steps read,
+    so task retries cannot call the service twice for a step's input), the
+    settlements are written, their numbers drive the settlement path, and
+    the distinct payables are written and returned.  A failed creditor-wide
+    request makes the chain fail, as it would hide every other path's scope.
+    """
+    from vigia.sources.fetch import fetch_responses
+
+    spark = commitments.sparkSession
+    out = out_root.rstrip("/")
+    fetch_responses(settlement_requests(commitments, year), transport, run_id) \
+        .write.mode("errorifexists").parquet(f"{out}/landing/liquidacoes")
+    settlements = _records(spark.read.parquet(f"{out}/landing/liquidacoes"), SETTLEMENT_RECORD)
+    settlements.write.mode("errorifexists").parquet(f"{out}/liquidacoes")
+    settlements = spark.read.parquet(f"{out}/liquidacoes")
+    fetch_responses(payable_requests(commitments, settlements, creditor, year, paths), transport,
+                    run_id).write.mode("errorifexists").parquet(f"{out}/landing/compromissos")
+    landed = spark.read.parquet(f"{out}/landing/compromissos")
+    creditor_call = landed.where((F.col("params")["nrNLP"] == "") & (F.col("params")["numeroEmpenho"] == "")
+                                 & (F.col("params")["nrProcesso"] == ""))
+    if "creditor" in paths and creditor_call.where(
+            (F.col("status") == 200) & F.col("body").isNotNull()).isEmpty():
+        raise RuntimeError("the creditor-wide payables request failed")
+    payables = distinct_rows(_records(landed, PAYABLE_RECORD).select(*PAYABLE_COLUMNS))
+    payables.write.mode("errorifexists").parquet(f"{out}/compromissos")
+    return spark.read.parquet(f"{out}/compromissos").select(*PAYABLE_COLUMNS)
