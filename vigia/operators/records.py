@@ -61,7 +61,7 @@ COMMITMENT_RECORD = [
     ("codProjetoAtividade", "code"), ("codCategoria", "code"), ("codGrupo", "code"),
     ("codModalidade", "code"), ("codElemento", "code"), ("codFonteRecurso", "code"),
     ("txtHistoricoEmpenho", "text"),
-] + [(m, "money") for m in COMMITMENT_MEASURES] + [("anexos", "text")]
+] + [(m, "money") for m in COMMITMENT_MEASURES] + [("anexos", "json")]
 
 # Most distinct field names a record census may return.
 MAX_DISCOVERED_FIELDS = 2000
@@ -137,8 +137,9 @@ def parse_records(elements: DataFrame, declared: Sequence[tuple[str, str]],
 
     Codes and text keep their JSON text (``123.0`` stays ``123.0``); ints are
     read when the JSON value is a number; money is ``decimal(18,2)`` rounded
-    half-even, JSON strings read in Brazilian style, anything else null.
-    ``extras`` are further fields kept as text.
+    half-even, JSON strings read in Brazilian style, anything else null;
+    ``json`` fields keep their value as JSON text (a JSON string keeps its
+    quotes).  ``extras`` are further fields kept as text.
     """
     declared_names = {n for n, _ in declared}
     extras = [e for e in extras if e not in declared_names and e not in dropped]
@@ -151,6 +152,10 @@ def parse_records(elements: DataFrame, declared: Sequence[tuple[str, str]],
             cols.append(amount_from_json(v).alias(name))
         elif kind == "int":
             cols.append(v.try_cast("int").alias(name))
+        elif kind == "json":
+            is_string = F.col(element).rlike(f'"{name}"\\s*:\\s*"')
+            quoted = F.regexp_extract(F.to_json(F.struct(v.alias("v"))), r'^\{"v":(.*)\}$', 1)
+            cols.append(F.when(v.isNotNull() & is_string, quoted).otherwise(v).alias(name))
         else:
             cols.append(v.alias(name))
     cols += [rec[name].alias(name) for name in extras]
