@@ -22,7 +22,7 @@ from vigia.operators.records import (BUDGET_MEASURES, BUDGET_RECORD, COMMITMENT_
                                      classify_responses, collapse_attachments, discover_fields,
                                      explode_elements, parse_records, widen_attachments)
 from vigia.plans.budget import budget_balance
-from vigia.session import work_folder
+from vigia.session import checkpoint_root, work_folder
 from vigia.sources.fetch import replay_responses
 from vigia.sources.requests import budget_request_table as build_budget_requests
 from vigia.sources.requests import commitment_page_requests as build_page_requests
@@ -122,6 +122,16 @@ def _run_or_latest(responses: DataFrame, endpoint: str, run_id: str | None) -> s
     return row[0] if row else None
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Compute once and cut the lineage in the shared checkpoint folder.
+
+    Used where a plan is read by a discovery job (record fields, attachment
+    keys) and again by the write, so JSON is parsed once per run.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: str) -> DataFrame:
     """Budget execution snapshot of one run from the watch list and landed responses.
 
@@ -151,8 +161,8 @@ def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: st
                 .select("line_seq", "contrato_gestao", "secretaria", "dotacao",
                         "dotacao_exclusiva", F.col("r._elements").alias("_elements"),
                         F.lit("ok").alias("triage")))
-    elements = explode_elements(answered, ["line_seq", "contrato_gestao", "secretaria",
-                                           "dotacao", "dotacao_exclusiva"])
+    elements = _materialize(explode_elements(answered, ["line_seq", "contrato_gestao", "secretaria",
+                                                        "dotacao", "dotacao_exclusiva"]))
     extras = discover_fields(elements)
     records = parse_records(elements, BUDGET_RECORD, extras)
     snap = records.withColumns({
@@ -174,7 +184,8 @@ def build_commitment_snapshot(watchlist: DataFrame, responses: DataFrame,
     run = responses.where(F.col("run_id") == run_id)
     period = run_periods(run).first()
     stamp = period["stamp"] if period else None
-    records = commitment_records(run)
+    elements = _materialize(commitment_elements(run))
+    records = parse_records(elements, COMMITMENT_RECORD, discover_fields(elements))
     codes = [F.col(c) for c in ("codOrgao", "codUnidade", "codFuncao", "codSubFuncao",
                                 "codPrograma", "codProjetoAtividade", "codCategoria",
                                 "codGrupo", "codModalidade", "codElemento", "codFonteRecurso")]
@@ -184,7 +195,7 @@ def build_commitment_snapshot(watchlist: DataFrame, responses: DataFrame,
         "attachments": collapse_attachments(F.col("anexos")),
         "row_seq": F.col("request_seq") * _POSITIONS + F.col("pos"),
     })
-    snap = widen_attachments(snap.drop("anexos"), "attachments")
+    snap = widen_attachments(_materialize(snap.drop("anexos")), "attachments")
     snap = attach_acronym(snap, agency_code(F.col("codOrgao")),
                           F.when(F.col("codProjetoAtividade").isNotNull(),
                                  project_code(F.col("codProjetoAtividade"))),
