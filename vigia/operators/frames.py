@@ -13,15 +13,15 @@ from vigia.functions.money import format_brl
 def keep_last(df: DataFrame, keys: Sequence[str], order: str = "row_seq") -> DataFrame:
     """Keep, per key, the row with the greatest ``order`` value.
 
-    Written as an aggregation (``max_by`` of the whole row) so that repeated
-    keys collapse map-side before the shuffle, and a hot key cannot send
-    all its copies to one task.  Rows tied on ``order`` must be copies.
+    Written as an aggregation (one ``max_by`` per column) so that repeated
+    keys collapse map-side before the shuffle, a hot key cannot send all its
+    copies to one task, and fixed-width columns keep a sort-free hash
+    aggregation.  Rows tied on ``order`` must be copies.
     """
-    rest = [c for c in df.columns if c not in keys]
-    row = F.struct(*[F.col(c) for c in rest])
-    out = df.groupBy(*keys).agg(F.max_by(row, F.col(order)).alias("_last"))
-    return out.select(*[F.col(c) if c in keys else F.col(f"_last.{c}").alias(c)
-                        for c in df.columns])
+    ordering = F.col(order)
+    aggs = [(F.max(ordering) if c == order else F.max_by(F.col(c), ordering)).alias(c)
+            for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
 
 
 def order_columns(df: DataFrame, preferred: Sequence[str]) -> DataFrame:
