@@ -1,11 +1,14 @@
 """Run-by-run change reports over a stream of stored snapshots.
 
 Each micro-batch delivers whole runs.  The batch is staged once (keyed by
-batch id, partitioned by run), then its runs are handled in run order: the
-report of run C against the newest baseline before it is written first, and
-only then is C recorded as a baseline.  A restart resumes from the stream
-checkpoint; a run whose report is already written is not reported again.
-The first run ever seen only becomes a baseline.
+batch id, partitioned by run).  All runs of the batch not reported yet are
+then reported together, each against the newest run before it (earlier in
+the same batch or already a baseline), in one plan with one shuffle; the
+reports are written as one version of the batch, and only after that are
+the runs recorded as baselines.  A restart resumes from the stream
+checkpoint; a replayed batch writes a newer version of the same batch and
+runs already recorded as baselines are not reported again.  The first run
+ever seen only becomes a baseline.
 """
 
 from __future__ import annotations
@@ -25,6 +28,11 @@ _KINDS = {
 }
 
 
+def _baseline_runs(baselines: SnapshotStore) -> list[str]:
+    marks = baselines.read("runs")
+    return [] if marks is None else sorted(r[0] for r in marks.select("baseline").collect())
+
+
 def incremental_changes_stream(snapshots: DataFrame, watchlist: DataFrame, kind: str,
                                out_root: str, checkpoint: str,
                                available_now: bool = True) -> StreamingQuery:
@@ -32,27 +40,30 @@ def incremental_changes_stream(snapshots: DataFrame, watchlist: DataFrame, kind:
     report_of, _, _ = _KINDS[kind]
     spark = snapshots.sparkSession
     staged = SnapshotStore(spark, f"{out_root}/staged", key="batch_id")
-    reports = SnapshotStore(spark, f"{out_root}/reports")
-    baselines = SnapshotStore(spark, f"{out_root}/baselines")
+    reports = SnapshotStore(spark, f"{out_root}/reports", key="batch_id")
+    baselines = SnapshotStore(spark, f"{out_root}/baselines", key="batch_id")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        staged.write("rows", f"{batch_id:012d}", df, allow_empty=True, partition_by=["run_id"])
+        key = f"{batch_id:012d}"
+        staged.write("rows", key, df, allow_empty=True, partition_by=["run_id"])
         arrived = sorted(r[0] for r in df.select("run_id").distinct().collect() if r[0])
-        if not arrived:
+        known = _baseline_runs(baselines)
+        pending = [r for r in arrived if r not in known]
+        if not pending:
             return
-        rows = staged.read("rows").drop("batch_id")
-        for run in arrived:
-            known = baselines.runs("runs")
-            if run in known:
-                continue
-            before = [r for r in known if r < run]
+        seen = sorted(set(known) | set(pending))
+        pairs = {}
+        for run in pending:
+            before = [r for r in seen if r < run]
             if before:
-                previous = max(before)
-                scoped = rows.where(F.col("run_id").isin(run, previous))
-                reports.write("changes", run, report_of(scoped, watchlist, {run: previous}),
-                              allow_empty=True)
-            marker = spark.createDataFrame([(run,)], "baseline string")
-            baselines.write("runs", run, marker, allow_empty=True)
+                pairs[run] = max(before)
+        if pairs:
+            needed = sorted(set(pairs) | set(pairs.values()))
+            rows = staged.read("rows").drop("batch_id").where(F.col("run_id").isin(needed))
+            reports.write("changes", key, report_of(rows, watchlist, pairs), allow_empty=True,
+                          partition_by=["run_id"])
+        marks = spark.createDataFrame([(r,) for r in pending], "baseline string")
+        baselines.write("runs", key, marks, allow_empty=True)
 
     writer = snapshots.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -62,7 +73,7 @@ def incremental_changes_stream(snapshots: DataFrame, watchlist: DataFrame, kind:
 def collected_reports(spark: SparkSession, out_root: str, kind: str) -> DataFrame | None:
     """Union of all reports written by the stream, with ``run_id``."""
     _, columns, _ = _KINDS[kind]
-    out = SnapshotStore(spark, f"{out_root}/reports").read("changes")
+    out = SnapshotStore(spark, f"{out_root}/reports", key="batch_id").read("changes")
     return None if out is None else out.select("run_id", *columns)
 
 
