@@ -92,3 +92,9 @@ def test_digest_shows_at_most_the_row_limit(spark):
     section = notify.render_digest(rows, fresh, max_rows=10).first()
     assert (section["rows_total"], section["rows_shown"]) == (30, 10)
     assert "Mostrando 10 de 30 linhas" in section["html"]
+
+
+def test_outbox_rows_carry_the_run(spark, scratch):
+    folder = monitor(spark, scratch, "17/11/2026 06:05:00", "17/11/2026 06:05:00")
+    runs = {r["run_id"] for r in notify.notification_outbox(spark, folder, today="17/11/2026").collect()}
+    assert runs == {C}

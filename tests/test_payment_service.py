@@ -60,3 +60,16 @@ def test_a_failed_creditor_request_fails_the_chain(spark, scratch):
     with pytest.raises(RuntimeError):
         payments.payment_chain_from_service(commitments(spark), FakeFinanceService(True), CREDITOR,
                                             2026, scratch)
+
+
+def test_settlements_once_per_feed_row_or_per_commitment_row(spark):
+    commitments_df = spark.createDataFrame(
+        [("7", "1", None), ("7.0", "1", None), ("8", "1", None)],
+        "codEmpenho string, numCpfCnpj string, codProcesso string")
+    feed = spark.createDataFrame(
+        [("s1", "007", 2026, "01 "), ("s2", "8", 2026, "1"), ("s3", "8", 2025, "01")],
+        "codLiquidacao string, codEmpenho string, anoEmpenho int, codEmpresa string")
+    once = payments.settlements_for(commitments_df, feed, 2026)
+    per_row = payments.settlements_for(commitments_df, feed, 2026, distinct_keys=False)
+    assert [r["codLiquidacao"] for r in once.collect()] == ["s1"]
+    assert sorted(r["codLiquidacao"] for r in per_row.collect()) == ["s1", "s1"]

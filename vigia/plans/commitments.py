@@ -95,13 +95,19 @@ def _changed_rows(aligned: DataFrame, measures: list[str]) -> DataFrame:
 
 
 def commitment_changes(aligned: DataFrame, measures: list[str], lookups: AcronymLookups,
-                       stamps: DataFrame) -> DataFrame:
-    """Commitment change report rows with ``run_id``."""
+                       stamps: DataFrame, added_field: str = ADDED_FIELD,
+                       added_source: str = ADDED_SOURCE) -> DataFrame:
+    """Commitment change report rows with ``run_id``.
+
+    A new item is reported under ``added_field`` carrying the value of
+    ``added_source`` (by default the net committed label with the total
+    committed amount).
+    """
     added = aligned.where(F.col("cur").isNotNull() & F.col("prev").isNull()).select(
         "report_run", "cur",
-        F.lit(ADDED_FIELD).alias("field"),
+        F.lit(added_field).alias("field"),
         F.lit(0).cast(MONEY).alias("prev"),
-        F.col(f"cur.{ADDED_SOURCE}").alias("cur_value"),
+        F.col(f"cur.{added_source}").alias("cur_value"),
     )
     changed = _changed_rows(aligned, measures)
     rows = added.unionByName(changed).select(

@@ -257,7 +257,8 @@ def notification_outbox(spark: SparkSession, root: str, today: str = DEFAULT_TOD
     """Ready-to-send messages: addressed rows with the shared digest body.
 
     The gate (one row) is read first: when nothing goes out today the change
-    reports are not computed at all.
+    reports are not computed at all.  ``run_id`` (the newest fresh run) lets a
+    consumer drop a message already sent for the same run.
     """
     valid = valid_recipients(spark, root)
     fresh = report_freshness(spark, root, today)
@@ -265,10 +266,12 @@ def notification_outbox(spark: SparkSession, root: str, today: str = DEFAULT_TOD
     decision = gate_row.first()
     msgs = _address(valid, gate_row, today, subject)
     names = list(decision["attachments"] or []) if decision and decision["proceed"] else []
+    latest = fresh.where(F.col("freshness") == "fresh").agg(F.max("latest_run").alias("run_id")) \
+        .select(F.lit(today).alias("run_date"), "run_id")
     rows = _materialized_reports(spark, root, names) if names else _reports(spark, root, names)
     body = digest_body(render_digest(rows, fresh))
     body = body.where(F.col("has_changes")).select(F.lit(today).alias("run_date"), "digest_html")
-    out = msgs.join(F.broadcast(body), "run_date").select(
-        "row_no", "run_date", "email", "salutation", "nome", "subject", "digest_html",
+    out = msgs.join(F.broadcast(body), "run_date").join(F.broadcast(latest), "run_date").select(
+        "row_no", "run_id", "run_date", "email", "salutation", "nome", "subject", "digest_html",
         "attachments")
     return out if names else out.where(F.lit(False))

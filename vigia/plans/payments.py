@@ -59,12 +59,22 @@ def process_keys(commitments: DataFrame) -> DataFrame:
         .select(unmask_process(F.col("codProcesso")).alias("process")).distinct()
 
 
-def settlements_for(commitments: DataFrame, settlements: DataFrame, year: int) -> DataFrame:
-    """Settlements of the commitments for ``year`` and company 01, rows unchanged."""
-    keys = commitment_keys(commitments)
+def settlements_for(commitments: DataFrame, settlements: DataFrame, year: int,
+                    distinct_keys: bool = True) -> DataFrame:
+    """Settlements of the commitments for ``year`` and company 01, rows unchanged.
+
+    By default each feed row appears once (a semi join on the distinct
+    codes).  ``distinct_keys=False`` repeats a settlement once per commitment
+    row carrying its code, as one request per commitment row would.
+    """
     scoped = settlements.where((F.col("anoEmpenho") == year)
                                & (strip_ws(F.col("codEmpresa")) == COMPANY))
-    return scoped.join(keys, normalize_code(F.col("codEmpenho")) == F.col("code"), "left_semi")
+    match = normalize_code(F.col("codEmpenho")) == F.col("code")
+    if distinct_keys:
+        return scoped.join(commitment_keys(commitments), match, "left_semi")
+    per_row = commitments.where(F.col("codEmpenho").isNotNull()) \
+        .select(normalize_code(F.col("codEmpenho")).alias("code"))
+    return scoped.join(per_row, match, "inner").select(*scoped.columns)
 
 
 def qualifying_payables(commitments: DataFrame, payables: DataFrame, year: int) -> DataFrame:
