@@ -79,8 +79,11 @@ def classify_responses(responses: DataFrame,
     ``failed``: status null or not 200, or body null or not a JSON object;
     ``missing_list``: the object has no list field; ``empty``: the list is
     null, empty or not an array; ``ok`` otherwise.  ``records`` is the list
-    length for ``ok`` rows, else 0.
+    length for ``ok`` rows, else 0.  Already classified input is returned
+    as it is, so a classified landing can be shared by several steps.
     """
+    if "triage" in responses.columns and "_elements" in responses.columns:
+        return responses
     fields = sorted(set(list_fields.values()))
     keys = F.expr("json_object_keys(body)")
     envelope = F.from_json(F.col("body"), _envelope_schema(list_fields))

@@ -25,7 +25,8 @@ from vigia.operators.records import classify_responses
 from vigia.operators.runs import stored_runs
 from vigia.plans import budget, commitments
 from vigia.plans.landing import build_budget_snapshot, build_commitment_snapshot, run_counts
-from vigia.session import work_folder
+from vigia.operators.sizing import spread
+from vigia.session import checkpoint_root, work_folder
 from vigia.sources.store import SnapshotStore
 from vigia.sources.tables import read_table
 
@@ -70,13 +71,16 @@ def monitoring_cycle(spark: SparkSession, root: str, run_id: str | None = None,
         run_id = responses.agg(F.max("run_id")).first()[0]
     store = SnapshotStore(spark, store_root or work_folder(spark, "monitor"))
     staging = SnapshotStore(spark, f"{store.root}/staging")
-    run = responses.where(F.col("run_id") == run_id)
+    # The run's responses are parsed and classified once, for the counts and
+    # for both snapshots.
+    checkpoint_root(spark)
+    run = classify_responses(spread(responses.where(F.col("run_id") == run_id))).checkpoint(eager=True)
 
-    store.write("run_counts", run_id, run_counts(classify_responses(run)), allow_empty=True)
+    store.write("run_counts", run_id, run_counts(run), allow_empty=True)
 
     counts: dict[str, int] = {}
-    builds = {"execucao": build_budget_snapshot(watchlist, responses, run_id),
-              "empenhos": build_commitment_snapshot(watchlist, responses, run_id)}
+    builds = {"execucao": build_budget_snapshot(watchlist, run, run_id),
+              "empenhos": build_commitment_snapshot(watchlist, run, run_id)}
     tables = {"execucao": read_table(spark, root, "budget_snapshots"),
               "empenhos": read_table(spark, root, "commitment_snapshots")}
     staged: dict[str, DataFrame | None] = {}
