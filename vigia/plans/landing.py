@@ -26,7 +26,7 @@ from vigia.session import checkpoint_root, work_folder
 from vigia.sources.fetch import replay_responses
 from vigia.sources.requests import budget_request_table as build_budget_requests
 from vigia.sources.requests import commitment_page_requests as build_page_requests
-from vigia.sources.requests import params_key
+from vigia.sources.requests import budget_request_params, params_key
 from vigia.sources.store import SnapshotStore
 from vigia.sources.tables import read_table
 
@@ -143,21 +143,19 @@ def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: st
     run = responses.where(F.col("run_id") == run_id)
     period = run_periods(run).first()
     year, month, stamp = (period["ano"], period["mes"], period["stamp"]) if period else ("", "", None)
-    requests = build_budget_requests(watchlist, year, month) \
-        .withColumn("_pk", params_key(F.col("params")))
     lines = watchlist.select(
         "line_seq", "contrato_gestao", "secretaria",
         budget_key(*[F.col(c) for c in ("orgao", "uo", "funcao", "subfuncao", "programa",
                                         "proj_ativ", "despesa", "fonte", "referencia",
                                         "destinacao", "vinculacao")]).alias("dotacao"),
-        (F.coalesce(F.col("dotacao_exclusiva"), F.lit(0)) != 0).alias("dotacao_exclusiva"))
+        (F.coalesce(F.col("dotacao_exclusiva"), F.lit(0)) != 0).alias("dotacao_exclusiva"),
+        params_key(budget_request_params(year, month)).alias("_pk"))
     c = classify_responses(run.where(F.col("endpoint") == "despesas"))
     answers = (c.where(F.col("triage") == "ok")
                .withColumn("_pk", params_key(F.col("params")))
                .groupBy("_pk")
                .agg(F.max_by(F.struct("request_seq", "_elements"), "request_seq").alias("r")))
-    answered = (requests.join(answers, "_pk", "inner")
-                .join(lines, "line_seq", "inner")
+    answered = (lines.join(answers, "_pk", "inner")
                 .select("line_seq", "contrato_gestao", "secretaria", "dotacao",
                         "dotacao_exclusiva", F.col("r._elements").alias("_elements"),
                         F.lit("ok").alias("triage")))

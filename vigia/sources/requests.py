@@ -17,8 +17,8 @@ def params_key(params: Column) -> Column:
     return F.to_json(F.array_sort(F.map_entries(params)))
 
 
-def budget_request_table(watchlist: DataFrame, year: str = "2026", month: str = "11") -> DataFrame:
-    """One ``despesas`` request per watch line: year, month and twelve filters.
+def budget_request_params(year: str, month: str) -> Column:
+    """Parameters of a watch line's ``despesas`` request: year, month and twelve filters.
 
     The source code is trimmed and padded to 2 and the link code to 4; the
     other codes go as written, a null code as ``''``.
@@ -38,8 +38,13 @@ def budget_request_table(watchlist: DataFrame, year: str = "2026", month: str =
         ("codElemento", raw("elemento")), ("codFonteRecurso", padded("fonte", 2)),
         ("codVinculacaoRecurso", padded("vinculacao", 4)),
     ]
-    params = F.create_map(*[x for k, v in entries for x in (F.lit(k), v)])
-    return watchlist.select("line_seq", F.lit("despesas").alias("endpoint"), params.alias("params"))
+    return F.create_map(*[x for k, v in entries for x in (F.lit(k), v)])
+
+
+def budget_request_table(watchlist: DataFrame, year: str = "2026", month: str = "11") -> DataFrame:
+    """One ``despesas`` request per watch line (repeats kept)."""
+    return watchlist.select("line_seq", F.lit("despesas").alias("endpoint"),
+                            budget_request_params(year, month).alias("params"))
 
 
 def commitment_page_requests(responses: DataFrame) -> DataFrame:
