@@ -456,6 +456,32 @@ COMMITMENT_CODE_KEYS_SQL = (
     "WHERE codEmpenho IS NOT NULL UNION SELECT DISTINCT 'process' AS kind, codProcesso AS value FROM cur "
     "WHERE codProcesso IS NOT NULL")
 
+CHANGE_DIGEST_ROWS_SQL = (
+    "SELECT 'execucao' AS report, coalesce(sigla_orgao, '') AS sigla_orgao, '' AS processo_sei, "
+    "coalesce(dotacao, '') AS dotacao, coalesce(campo_alterado, '') AS campo_alterado, "
+    "coalesce(valor_anterior, '') AS valor_anterior, coalesce(valor_atualizado, '') AS valor_atualizado, "
+    "coalesce(detalhes, '') AS detalhes FROM (" + BUDGET_CHANGE_REPORT_SQL + ") "
+    "UNION ALL SELECT 'empenhos', coalesce(sigla_orgao, ''), coalesce(processo_sei, ''), "
+    "coalesce(dotacao, ''), coalesce(campo_alterado, ''), coalesce(valor_anterior, ''), "
+    "coalesce(valor_atualizado, ''), '' FROM (" + COMMITMENT_CHANGE_REPORT_SQL + ")"
+)
+
+
+def _raw(c: str) -> str:
+    return f"coalesce({c}, '')"
+
+
+BUDGET_REQUEST_TABLE_SQL = (
+    "SELECT line_seq, 'despesas' AS endpoint, MAP {'anoDotacao': '2026', 'mesDotacao': '11', "
+    f"'codOrgao': {_raw('orgao')}, 'codUnidade': {_raw('uo')}, 'codFuncao': {_raw('funcao')}, "
+    f"'codSubFuncao': {_raw('subfuncao')}, 'codPrograma': {_raw('programa')}, "
+    f"'codProjetoAtividade': {_raw('proj_ativ')}, 'codCategoria': {_raw('categoria')}, "
+    f"'codGrupo': {_raw('grupo')}, 'codModalidade': {_raw('modalidade')}, "
+    f"'codElemento': {_raw('elemento')}, "
+    f"'codFonteRecurso': {_pad(_raw(_strip('fonte')), 2)}, "
+    f"'codVinculacaoRecurso': {_pad(_raw(_strip('vinculacao')), 4)}}} AS params FROM watchlist"
+)
+
 # Reference SQL by job name.
 REFERENCE_SQL = {
     "latest_budget_rows": LATEST_BUDGET_ROWS_SQL,
@@ -501,4 +527,6 @@ REFERENCE_SQL = {
     "distinct_payables": DISTINCT_PAYABLES_SQL,
     "normalized_codes": NORMALIZED_CODES_SQL,
     "commitment_code_keys": COMMITMENT_CODE_KEYS_SQL,
+    "change_digest_rows": CHANGE_DIGEST_ROWS_SQL,
+    "budget_request_table": BUDGET_REQUEST_TABLE_SQL,
 }
