@@ -31,3 +31,11 @@ def test_empty_reports_can_be_published(spark, scratch):
     assert store.write("mudancas", "R1", empty, allow_empty=True) == 0
     assert store.runs("mudancas") == ["R1"]
     assert store.read("mudancas").count() == 0
+
+
+def test_runs_with_different_columns_read_together(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    store.write("empenhos", "R1", spark.createDataFrame([(1, "a")], "row_seq long, anexo_x string"))
+    store.write("empenhos", "R2", spark.createDataFrame([(2, "b")], "row_seq long, anexo_y string"))
+    got = {r["run_id"]: (r["anexo_x"], r["anexo_y"]) for r in store.read("empenhos").collect()}
+    assert got == {"R1": ("a", None), "R2": (None, "b")}

@@ -77,7 +77,8 @@ class SnapshotStore:
         chosen = [versions[r] for r in sorted(versions) if runs is None or r in runs]
         if not chosen:
             return None
-        df = self.spark.read.option("basePath", self.dataset_path(dataset)).parquet(*chosen)
+        df = (self.spark.read.option("basePath", self.dataset_path(dataset))
+              .option("mergeSchema", "true").parquet(*chosen))
         return df.drop("version").withColumn(self.key, F.col(self.key).cast("string"))
 
     def write(self, dataset: str, run_id: str, df: DataFrame, allow_empty: bool = False,
