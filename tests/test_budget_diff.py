@@ -96,3 +96,28 @@ def test_history_reports_a_returning_line_as_added_again(spark, scratch):
     got = [(r["run_id"], r["tipo_mudanca"]) for r in
            budget.budget_change_history(spark, folder).where(f"dotacao = '{k}'").collect()]
     assert got == [(r3, "ADICIONADA")]
+
+
+def test_lookups_pad_both_sides_and_skip_blank_acronyms(spark, scratch):
+    rows = [budget_row(C, 1, "06.1.1.1.1.0315.1.00.1.005.0001", valDisponivel=1),
+            budget_row(C, 2, "6.1.1.1.1.315.1.00.1.005.0001", valDisponivel=1),
+            budget_row(C, 3, "07.1.1.1.1.0001.1.00.1.005.0001", valDisponivel=1)]
+    watch = [watch_line(1, "6", "315", "A"), watch_line(2, "06 ", "0999", " B "),
+             watch_line(3, "07", "0001", "  "), watch_line(4, "07", "0002", "C")]
+    folder = write_tables(spark, scratch, budget=rows, watch=watch)
+    got = {r["dotacao"]: r["sigla_orgao"] for r in budget.budget_change_report(spark, folder).collect()}
+    assert got == {"06.1.1.1.1.0315.1.00.1.005.0001": "A", "6.1.1.1.1.315.1.00.1.005.0001": "A",
+                   "07.1.1.1.1.0001.1.00.1.005.0001": "C"}
+
+
+def test_report_lists_additions_first_then_by_line(spark, scratch):
+    rows = [budget_row(P, 1, "30.9.9.9.9.9.1.00.1.005.0001", valDisponivel=1),
+            budget_row(P, 2, "30.1.1.1.1.1.1.00.1.005.0001", valDisponivel=1),
+            budget_row(C, 3, "30.9.9.9.9.9.1.00.1.005.0001", valDisponivel=2),
+            budget_row(C, 4, "30.1.1.1.1.1.1.00.1.005.0001", valDisponivel=2),
+            budget_row(C, 5, "30.5.5.5.5.5.1.00.1.005.0001", valDisponivel=2),
+            budget_row(C, 6, "30.2.2.2.2.2.1.00.1.005.0001", valDisponivel=2)]
+    folder = write_tables(spark, scratch, budget=rows)
+    got = [(r["tipo_mudanca"], r["dotacao"][:4]) for r in budget.budget_change_report(spark, folder).collect()]
+    assert got == [("ADICIONADA", "30.2"), ("ADICIONADA", "30.5"),
+                   ("MODIFICADA", "30.1"), ("MODIFICADA", "30.9")]
