@@ -39,3 +39,18 @@ def test_runs_with_different_columns_read_together(spark, scratch):
     store.write("empenhos", "R2", spark.createDataFrame([(2, "b")], "row_seq long, anexo_y string"))
     got = {r["run_id"]: (r["anexo_x"], r["anexo_y"]) for r in store.read("empenhos").collect()}
     assert got == {"R1": ("a", None), "R2": (None, "b")}
+
+
+def test_tables_in_other_formats_and_missing_tables(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from vigia.sources.tables import read_table
+
+    with open(f"{scratch}/watchlist.csv", "w", encoding="utf-8") as f:
+        f.write("line_seq,orgao,contrato_gestao\n1,06,CG-A\n2,6 ,\n")
+    w = read_table(spark, scratch, "watchlist", fmt="csv",
+                   schema="line_seq long, orgao string, contrato_gestao string")
+    assert [(r["line_seq"], r["orgao"]) for r in w.orderBy("line_seq").collect()] == [(1, "06"), (2, "6 ")]
+    with pytest.raises(AnalysisException):
+        read_table(spark, scratch, "commitment_snapshots").count()

@@ -9,18 +9,24 @@ TABLES = ["watchlist", "budget_snapshots", "commitment_snapshots", "api_response
           "settlement_feed", "payable_feed", "recipients"]
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a table inside a folder of Parquet tables."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a table inside a folder of tables: ``<root>/<name>.<fmt>``."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               schema=None) -> DataFrame:
-    """Read a required table; a missing table raises."""
+               schema=None, **options) -> DataFrame:
+    """Read a required table (Parquet, CSV or JSON); a missing table raises.
+
+    Text formats should be given a ``schema`` so that codes stay text; CSV
+    files are read with a header line unless ``header`` says otherwise.
+    """
     reader = spark.read.format(fmt)
+    if fmt == "csv":
+        options.setdefault("header", "true")
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}")
+    return reader.options(**options).load(table_path(root, name, fmt))
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema,
