@@ -145,3 +145,14 @@ def test_mask_process_is_idempotent(spark, values):
     rows = df.select(mask_process(F.col("v")).alias("m")).select(
         "m", mask_process(F.col("m")).alias("mm")).collect()
     assert all(r["m"] == r["mm"] for r in rows)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet=" \t\n\x0b\x0c\r\x1c\x1f\x85\xa0     "
+                                 "  　ab​", max_size=12), min_size=1, max_size=20))
+def test_strip_matches_python(spark, values):
+    from vigia.functions import strip_ws
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r["s"] for r in df.select("i", strip_ws(F.col("v")).alias("s")).orderBy("i").collect()]
+    assert got == [v.strip() for v in values]

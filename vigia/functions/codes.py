@@ -100,7 +100,8 @@ def normalize_code(c) -> Column:
 
 def commitment_code(c) -> Column:
     """Commitment code for item keys: trimmed, less one trailing ``.0``."""
-    return F.regexp_replace(F.coalesce(strip_ws(_col(c)), F.lit("")), r"\.0$", "")
+    t = F.coalesce(strip_ws(_col(c)), F.lit(""))
+    return F.when(t.endswith(".0"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
 
 
 def item_key(code, dotacao) -> Column:

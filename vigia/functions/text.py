@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters treated as white space when trimming: the Unicode white-space
-# set of Python's str.strip(), written so that both Java regular expressions
-# and RE2 (used by DuckDB) read it the same way.
-WHITESPACE = (
-    r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+# Code points treated as white space when trimming: the Unicode white-space
+# set of Python's str.strip().
+WHITESPACE_CODE_POINTS = [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
+# The same set as a regular-expression class (Java and RE2 syntax).
+WHITESPACE = "[" + "".join(f"\\x{{{c:04X}}}" for c in WHITESPACE_CODE_POINTS) + "]"
 
 # Whole-cell values that spreadsheets and pandas write for a missing value.
 MISSING_MARKERS = ["nan", "None", "<NA>"]
@@ -22,8 +25,12 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing white space of any kind; null stays null."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    """Remove leading and trailing white space of any kind; null stays null.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    every row.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def clean_text(c, empty_as_null: bool = False) -> Column:
