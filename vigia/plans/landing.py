@@ -361,6 +361,11 @@ def commitment_snapshot_run(spark: SparkSession, root: str, run_id: str | None =
     return _stored_or_empty(store, "empenhos", run_id, snap).drop("row_seq")
 
 
+# Columns a publication reports back (the stores hold the whole snapshot).
+PUBLISHED_COLUMNS = ["contrato_gestao", "dotacao", "dotacao_exclusiva", "valDisponivel",
+                     "saldo_dotacao", "data_hora_extracao"]
+
+
 def publish_snapshots(spark: SparkSession, root: str, run_id: str | None = None,
                       destinations: list[str] | None = None) -> DataFrame:
     """Publish run R's budget snapshot to every destination store.
@@ -368,7 +373,8 @@ def publish_snapshots(spark: SparkSession, root: str, run_id: str | None = None,
     The snapshot is computed once and written to the first destination;
     the others copy those files, so every destination holds the same rows.
     Each copy becomes visible only once complete.  The first destination is
-    the one later runs read their baseline from.
+    the one later runs read their baseline from.  Returns the published rows
+    (key columns), read back from the first destination.
     """
     if not destinations:
         base = work_folder(spark, "publish")
@@ -378,11 +384,11 @@ def publish_snapshots(spark: SparkSession, root: str, run_id: str | None = None,
     snap = build_budget_snapshot(read_table(spark, root, "watchlist"), responses, run_id)
     first = SnapshotStore(spark, destinations[0])
     if first.write("execucao", run_id, snap) == 0:
-        return snap.where(F.lit(False)).drop("row_seq")
+        return snap.where(F.lit(False)).select(*PUBLISHED_COLUMNS)
     written = first.read("execucao", [run_id])
     for dest in destinations[1:]:
         SnapshotStore(spark, dest).write("execucao", run_id, written)
-    return _stored_or_empty(first, "execucao", run_id, snap).drop("row_seq")
+    return _stored_or_empty(first, "execucao", run_id, snap).select(*PUBLISHED_COLUMNS)
 
 
 def fetch_api_responses(spark: SparkSession, root: str, run_id: str | None = None,
