@@ -28,3 +28,38 @@ def test_keep_last_replaces_repeated_keys(spark):
                                "key string, row_seq long, v string")
     got = {r["key"]: (r["row_seq"], r["v"]) for r in keep_last(df, ["key"]).collect()}
     assert got == {"k": (3, "new"), "j": (1, None)}
+
+
+def test_column_order_labels_and_display(spark):
+    from vigia.operators.frames import display_table, label_columns, order_columns
+
+    df = spark.createDataFrame([("x", Decimal("1234.5"), "R$ 1,00", "a")],
+                               "extra string, valor_novo decimal(18,2), saldo_texto string, dotacao string")
+    assert order_columns(df, ["dotacao", "missing", "valor_novo"]).columns == [
+        "dotacao", "valor_novo", "extra", "saldo_texto"]
+    assert label_columns(df, {"dotacao": "Dotação", "absent": "X"}).columns[-1] == "Dotação"
+    row = display_table(df, {"valor_novo": "Valor Novo"}).first()
+    assert row["Valor Novo"] == "R$ 1.234,50" and row["saldo_texto"] == "R$ 1,00"
+
+
+def test_union_by_name_and_distinct_rows(spark):
+    from vigia.operators.frames import distinct_rows, union_by_name
+
+    a = spark.createDataFrame([(1, "x")], "k int, a string")
+    b = spark.createDataFrame([(1, None), (1, None)], "k int, b string")
+    u = union_by_name([a, b])
+    assert u.columns == ["k", "a", "b"] and u.count() == 3
+    assert distinct_rows(u).count() == 2
+    assert distinct_rows(u, exclude=["a", "b"]).count() == 1
+
+
+def test_widen_attachments(spark):
+    from vigia.operators.records import widen_attachments
+
+    df = spark.createDataFrame([(1, {"b": "2", "a": "1"}), (2, {})], "id int, attachments map<string,string>")
+    wide = widen_attachments(df)
+    assert wide.columns == ["id", "anexo_a", "anexo_b"]
+    assert [tuple(r) for r in wide.orderBy("id").collect()] == [(1, "1", "2"), (2, None, None)]
+    assert widen_attachments(df, keys=["z"]).columns == ["id", "anexo_z"]
+    plain = df.drop("attachments")
+    assert widen_attachments(plain).columns == ["id"]
