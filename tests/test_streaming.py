@@ -94,3 +94,12 @@ def test_snapshot_ingest_tolerates_late_retries(spark, sf001, scratch):
         expected = snap if expected is None else expected.unionByName(snap)
     cols = ["run_id", "dotacao", "valDisponivel", "saldo_dotacao", "data_hora_extracao"]
     assert same_rows(got.select(*cols), expected.select(*cols))
+
+
+def test_report_stream_over_unchanged_runs_is_empty(spark, scratch):
+    from builders import budget_row, write_tables
+
+    rows = [budget_row(r, i, "30.1.1.1.1.1.1.00.1.005.0001", valDisponivel=1)
+            for i, r in enumerate(["20261101T0605", "20261102T0605"])]
+    folder = write_tables(spark, f"{scratch}/in", budget=rows)
+    assert incremental.incremental_budget_changes(spark, folder, work=f"{scratch}/work").count() == 0

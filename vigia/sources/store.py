@@ -40,6 +40,16 @@ class SnapshotStore:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    def _has_data(self, path: str) -> bool:
+        """Whether a version folder holds any data file (at any depth)."""
+        fs, p = self._path(path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            name = files.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return True
+        return False
+
     def _exists(self, path: str) -> bool:
         fs, p = self._path(path)
         return bool(fs.exists(p))
@@ -72,9 +82,14 @@ class SnapshotStore:
         return max(earlier) if earlier else None
 
     def read(self, dataset: str, runs: list[str] | None = None) -> DataFrame | None:
-        """Completed snapshots of ``runs`` (default all) with a ``run_id`` column."""
+        """Completed snapshots of ``runs`` (default all) with a ``run_id`` column.
+
+        Runs published empty hold no data files and are left out; None when
+        nothing with data is left.
+        """
         versions = self.versions(dataset)
-        chosen = [versions[r] for r in sorted(versions) if runs is None or r in runs]
+        chosen = [versions[r] for r in sorted(versions)
+                  if (runs is None or r in runs) and self._has_data(versions[r])]
         if not chosen:
             return None
         df = (self.spark.read.option("basePath", self.dataset_path(dataset))
