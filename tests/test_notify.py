@@ -82,16 +82,16 @@ def test_digest_escapes_cells(spark):
     assert "<td>&lt;b&gt;&amp;&lt;/b&gt;</td>" in html and "x &gt; y" in html
 
 
-def test_digest_shows_at_most_the_row_limit(spark):
-    rows = spark.range(30).select(
+def test_digest_holds_every_row(spark):
+    rows = spark.range(5000).select(
         F.lit("empenhos").alias("report"), F.lit("S").alias("sigla_orgao"),
-        F.lit("p").alias("processo_sei"), F.format_string("%03d", "id").alias("dotacao"),
+        F.lit("p").alias("processo_sei"), F.format_string("%04d", "id").alias("dotacao"),
         F.lit("valLiquidado").alias("campo_alterado"), F.lit("a").alias("valor_anterior"),
         F.lit("b").alias("valor_atualizado"), F.lit("").alias("detalhes"))
     fresh = rows.sparkSession.createDataFrame([("empenhos", "fresh")], "report string, freshness string")
-    section = notify.render_digest(rows, fresh, max_rows=10).first()
-    assert (section["rows_total"], section["rows_shown"]) == (30, 10)
-    assert "Mostrando 10 de 30 linhas" in section["html"]
+    section = notify.render_digest(rows, fresh).first()
+    assert section["rows_total"] == 5000
+    assert section["html"].count("<tr><td>") == 5000 and "<td>4999</td>" in section["html"]
 
 
 def test_outbox_rows_carry_the_run(spark, scratch):

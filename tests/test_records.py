@@ -19,6 +19,8 @@ BODIES = [
     (6, "despesas", None, None),
     (7, "despesas", 200, '{"lstDespesas": [{"codOrgao": 1'),
     (8, "despesas", 200, '[1, 2]'),
+    (10, "despesas", 200, '{"lstDespesas": [{"codOrgao": 1}]} junk'),
+    (11, "despesas", 200, '{"lstDespesas": [{"codOrgao": 1}]} {}'),
     (9, "empenhos", 200, '{"metaDados": {"qtdPaginas": 2}, "lstEmpenhos": [{"codEmpenho": 123.0}, 7]}'),
 ]
 
@@ -35,7 +37,7 @@ def test_triage_classes_and_counts(spark):
            classify_responses(frame(spark)).select("request_seq", "triage", "records").collect()}
     assert got == {1: ("ok", 1), 2: ("empty", 0), 3: ("empty", 0), 4: ("missing_list", 0),
                    5: ("failed", 0), 6: ("failed", 0), 7: ("failed", 0), 8: ("failed", 0),
-                   9: ("ok", 2)}
+                   9: ("ok", 2), 10: ("failed", 0), 11: ("failed", 0)}
 
 
 def test_unpack_keeps_codes_as_written_and_reads_money(spark):
@@ -69,3 +71,22 @@ def test_collapse_attachments(spark):
            .orderBy("i").collect()]
     assert got == [{"a": "1 | 2", "b": "x"}, {"t": "Parecer | Ofício", "f": "true | false"},
                    {}, {}, {}, {}]
+
+
+def test_fields_that_differ_only_in_case_and_new_money_fields(spark, scratch):
+    # A made-up record.
+    text = '{"valDisponivel": 1, "VALDISPONIVEL": "2,50", "valNovo": "1.000,00", "valnovo": 3, "Pos": "p"}'
+    el = spark.createDataFrame([(1, text)], "pos int, _element string")
+    extras = ["VALDISPONIVEL", "valNovo", "valnovo", "Pos"]
+    rec = parse_records(el, BUDGET_RECORD, extras, money_prefix="val")
+    rec.write.parquet(f"{scratch}/out")
+    row = spark.read.parquet(f"{scratch}/out").first()
+    assert (row["valDisponivel"], row["VALDISPONIVEL_2"]) == (Decimal("1.00"), "2,50")
+    assert (row["valNovo"], row["valnovo_2"], row["Pos_2"]) == (Decimal("1000.00"), Decimal("3.00"), "p")
+
+
+def test_each_record_is_parsed_once(spark):
+    el = explode_elements(classify_responses(frame(spark)), ["request_seq"])
+    plan = parse_records(el, BUDGET_RECORD)._jdf.queryExecution().optimizedPlan().toString()
+    assert "StructField(valDisponivel" in plan or "valDisponivel" in plan
+    assert len({part.split("),")[0] for part in plan.split("from_json(")[1:] if "StructField(codOrgao" in part}) <= 1

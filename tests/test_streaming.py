@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from vigia.plans import budget, landing
+from vigia.plans import budget, commitments, landing
 from vigia.sources.tables import read_table
 from vigia.streaming import incremental, ingest
 
@@ -96,10 +96,29 @@ def test_snapshot_ingest_tolerates_late_retries(spark, sf001, scratch):
     assert same_rows(got.select(*cols), expected.select(*cols))
 
 
+def test_streams_read_tables_stored_as_folders(spark, sf001, scratch):
+    for table in ("budget_snapshots", "commitment_snapshots", "watchlist", "api_responses"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/in/{table}.parquet")
+    folder = f"{scratch}/in"
+    # One file at a time: every run arrives in parts, and out of order.
+    got = incremental.incremental_budget_changes(spark, folder, work=f"{scratch}/b", max_files_per_trigger=1)
+    assert got.count() > 0 and same_rows(got, budget.budget_change_history(spark, sf001))
+    got = incremental.incremental_commitment_changes(spark, folder, work=f"{scratch}/c", max_files_per_trigger=1)
+    assert got.count() > 0 and same_rows(got, commitments.commitment_change_history(spark, sf001))
+    assert same_rows(ingest.streaming_run_counts(spark, folder), landing.run_counts_job(spark, sf001))
+    got = ingest.streaming_snapshot_ingest(spark, folder)
+    responses, watch = read_table(spark, sf001, "api_responses"), read_table(spark, sf001, "watchlist")
+    for run in sorted(r[0] for r in responses.select("run_id").distinct().collect()):
+        want = landing.build_budget_snapshot(watch, responses, run).withColumn("run_id", F.lit(run))
+        assert same_rows(got.where(F.col("run_id") == run), want.select(*got.columns))
+
+
 def test_report_stream_over_unchanged_runs_is_empty(spark, scratch):
     from builders import budget_row, write_tables
 
-    rows = [budget_row(r, i, "30.1.1.1.1.1.1.00.1.005.0001", valDisponivel=1)
-            for i, r in enumerate(["20261101T0605", "20261102T0605"])]
+    # The third run changes, which shows that the stream reads the table at all.
+    rows = [budget_row(r, i, "30.1.1.1.1.1.1.00.1.005.0001", valDisponivel=v)
+            for i, (r, v) in enumerate([("20261101T0605", 1), ("20261102T0605", 1), ("20261103T0605", 2)])]
     folder = write_tables(spark, f"{scratch}/in", budget=rows)
-    assert incremental.incremental_budget_changes(spark, folder, work=f"{scratch}/work").count() == 0
+    got = incremental.incremental_budget_changes(spark, folder, work=f"{scratch}/work").collect()
+    assert {r["run_id"] for r in got} == {"20261103T0605"}

@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "response_triage": landing.response_triage,
     "run_counts": landing.run_counts_job,
     "run_periods": landing.run_periods_job,
+    "unanswered_budget_lines": landing.unanswered_budget_lines,
     "unpack_budget_records": landing.unpack_budget_records,
     "unpack_commitment_records": landing.unpack_commitment_records,
     "parse_br_amounts": landing.parse_br_amounts,
@@ -71,6 +72,7 @@ JOBS: dict[str, Job] = {
     "payables_for_commitments": payments.payables_for_commitments,
     "distinct_payables": payments.distinct_payables,
     "payment_chain": payments.payment_chain,
+    "payment_requests": payments.payment_requests,
     # notification
     "valid_recipients": notify.valid_recipients,
     "recipient_salutations": notify.recipient_salutations,

@@ -34,7 +34,8 @@ def sao_paulo_parts(ts) -> dict[str, Column]:
 
 _DAY_FIRST = (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})"
               r"( ([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)?$")
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})([ T].*)?$"
+_ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
+        r"([ T]([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9](\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$")
 
 
 def _day_first_date(t: Column) -> Column:

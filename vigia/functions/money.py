@@ -51,8 +51,8 @@ def amount_from_json(v) -> Column:
 
 
 def amount_or_zero(c) -> Column:
-    """Money for comparison: missing or null counts as 0."""
-    return F.coalesce(_col(c).cast(MONEY), F.lit(0).cast(MONEY))
+    """Money for comparison: missing, null or unreadable counts as 0."""
+    return F.coalesce(_col(c).try_cast(MONEY), F.lit(0).cast(MONEY))
 
 
 def _display(number: Column) -> Column:

@@ -76,7 +76,7 @@ def attach_acronym(df: DataFrame, agency: Column, project: Column | None,
     agency probe reuse the same broadcast, so the probed table is never
     shuffled and a hot agency costs nothing extra.
     """
-    keyed = broadcast_if_small(keyed_lookups(lookups.table), bound_by=lookups.watchlist, factor=2)
+    keyed = broadcast_if_small(keyed_lookups(lookups.table))
     probe = df.withColumns({
         "_lp_probe": F.when(project.isNotNull(), F.concat_ws("|", F.lit("project"), agency, project))
         if project is not None else F.lit(None).cast("string"),

@@ -63,8 +63,9 @@ COMMITMENT_RECORD = [
     ("txtHistoricoEmpenho", "text"),
 ] + [(m, "money") for m in COMMITMENT_MEASURES] + [("anexos", "json")]
 
-# Most distinct field names a record census may return.
-MAX_DISCOVERED_FIELDS = 2000
+# Given to `from_json`, an explicit option keeps the optimizer from splitting one
+# parse of a record into one parse per field.
+PARSE_ONCE = {"mode": "PERMISSIVE"}
 
 
 def _envelope_schema(list_fields: Mapping[str, str]) -> str:
@@ -86,7 +87,9 @@ def classify_responses(responses: DataFrame,
         return responses
     fields = sorted(set(list_fields.values()))
     keys = F.expr("json_object_keys(body)")
-    envelope = F.from_json(F.col("body"), _envelope_schema(list_fields))
+    envelope = F.from_json(F.col("body"), _envelope_schema(list_fields), PARSE_ONCE)
+    # As the only element of an array, so that text after the object shows.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")) == 1
     list_name = F.element_at(
         F.create_map(*[x for e, f in sorted(list_fields.items()) for x in (F.lit(e), F.lit(f))]),
         F.col("endpoint"))
@@ -94,7 +97,7 @@ def classify_responses(responses: DataFrame,
     for f in fields:
         elements = F.when(list_name == f, envelope[f]).otherwise(elements)
     failed = (F.col("status").isNull() | (F.col("status") != 200)
-              | F.col("body").isNull() | keys.isNull())
+              | F.col("body").isNull() | keys.isNull() | ~F.coalesce(alone, F.lit(False)))
     triage = (
         F.when(failed, F.lit("failed"))
         .when(list_name.isNull() | ~F.array_contains(keys, list_name), F.lit("missing_list"))
@@ -118,38 +121,62 @@ def explode_elements(classified: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def discover_fields(elements: DataFrame, element: str = "_element") -> list[str]:
     """Sorted field names present in at least one object element."""
-    names = (elements.select(F.explode(F.expr(f"json_object_keys({element})")).alias("k"))
-             .distinct().limit(MAX_DISCOVERED_FIELDS + 1).collect())
-    if len(names) > MAX_DISCOVERED_FIELDS:
-        raise ValueError(f"more than {MAX_DISCOVERED_FIELDS} distinct record fields")
+    names = elements.select(F.explode(F.expr(f"json_object_keys({element})")).alias("k")).distinct().collect()
     return sorted(r[0] for r in names)
 
 
-def _record_schema(declared: Sequence[tuple[str, str]], extras: Sequence[str]) -> str:
+def column_names(fields: Sequence[str], taken: Sequence[str] = ()) -> dict[str, str]:
+    """A column name for each field; names that differ only in case get a number.
+
+    Spark and Parquet readers take such columns for the same one.
+    """
+    used = {t.lower() for t in taken}
+    names = {}
+    for field in fields:
+        name, n = field, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{field}_{n}"
+        used.add(name.lower())
+        names[field] = name
+    return names
+
+
+def _record_schema(fields: Sequence[tuple[str, str]]) -> str:
     spec = []
-    for name, kind in declared:
-        spec.append(f"`{name}`: {'variant' if kind in ('money', 'int') else 'string'}")
-    spec += [f"`{name}`: string" for name in extras]
+    for name, kind in fields:
+        quoted = name.replace("`", "``")
+        spec.append(f"`{quoted}`: {'variant' if kind in ('money', 'int') else 'string'}")
     return "struct<" + ", ".join(spec) + ">"
 
 
 def parse_records(elements: DataFrame, declared: Sequence[tuple[str, str]],
                   extras: Sequence[str] = (), element: str = "_element",
-                  dropped: Sequence[str] = DROPPED_FIELDS) -> DataFrame:
+                  dropped: Sequence[str] = DROPPED_FIELDS, money_prefix: str | None = None) -> DataFrame:
     """Typed record columns from element JSON texts.
 
     Codes and text keep their JSON text (``123.0`` stays ``123.0``); ints are
     read when the JSON value is a number; money is ``decimal(18,2)`` rounded
     half-even, JSON strings read in Brazilian style, anything else null;
     ``json`` fields keep their value as JSON text (a JSON string keeps its
-    quotes).  ``extras`` are further fields kept as text.
+    quotes).  ``extras`` are further fields, kept as text, or as money if they
+    begin with ``money_prefix``; see `column_names` for names that clash.
     """
     declared_names = {n for n, _ in declared}
     extras = [e for e in extras if e not in declared_names and e not in dropped]
     elements = spread(elements)
-    rec = F.from_json(F.col(element), _record_schema(declared, extras))
+    base = [c for c in elements.columns if c != element]
+    names = column_names(extras, [*base, *declared_names])
+    fields = [*declared, *((e, "money" if money_prefix and e.startswith(money_prefix) else "text") for e in extras)]
+    alike = {e for e in extras if names[e] != e}
+    rec = F.from_json(F.col(element), _record_schema([f for f in fields if f[0] not in alike]), PARSE_ONCE)
     cols: list[Column] = []
-    for name, kind in declared:
+    for name, kind in fields:
+        if name in alike:
+            kinds = "variant" if kind == "money" else "string"
+            v = F.try_element_at(F.from_json(F.col(element), f"map<string,{kinds}>"), F.lit(name))
+            cols.append((amount_from_json(v) if kind == "money" else v).alias(names[name]))
+            continue
         v = rec[name]
         if kind == "money":
             cols.append(amount_from_json(v).alias(name))
@@ -161,8 +188,6 @@ def parse_records(elements: DataFrame, declared: Sequence[tuple[str, str]],
             cols.append(F.when(v.isNotNull() & is_string, quoted).otherwise(v).alias(name))
         else:
             cols.append(v.alias(name))
-    cols += [rec[name].alias(name) for name in extras]
-    base = [c for c in elements.columns if c != element]
     return elements.select(*base, *cols)
 
 
@@ -197,11 +222,7 @@ def collapse_attachments(c: Column) -> Column:
 
 def attachment_keys(df: DataFrame, col: str = "attachments") -> list[str]:
     """Sorted distinct keys of an attachment map column."""
-    rows = (df.select(F.explode(F.map_keys(col)).alias("k")).distinct()
-            .limit(MAX_DISCOVERED_FIELDS + 1).collect())
-    if len(rows) > MAX_DISCOVERED_FIELDS:
-        raise ValueError(f"more than {MAX_DISCOVERED_FIELDS} distinct attachment keys")
-    return sorted(r[0] for r in rows)
+    return sorted(r[0] for r in df.select(F.explode(F.map_keys(col)).alias("k")).distinct().collect())
 
 
 def widen_attachments(df: DataFrame, col: str = "attachments",
@@ -215,5 +236,6 @@ def widen_attachments(df: DataFrame, col: str = "attachments",
         return df
     if keys is None:
         keys = attachment_keys(df, col)
-    return df.withColumns({f"{prefix}{k}": F.try_element_at(F.col(col), F.lit(k)) for k in keys}) \
+    names = column_names([f"{prefix}{k}" for k in keys], df.columns)
+    return df.withColumns({names[f"{prefix}{k}"]: F.try_element_at(F.col(col), F.lit(k)) for k in keys}) \
         .drop(col)

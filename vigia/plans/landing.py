@@ -8,7 +8,7 @@ usable response of a request wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.codes import budget_key, commitment_budget_key, mask_process
@@ -34,14 +34,22 @@ from vigia.sources.tables import read_table
 BUDGET_SNAPSHOT_COLUMNS = ["contrato_gestao", "secretaria", "dotacao", "dotacao_exclusiva",
                            *BUDGET_MEASURES, "saldo_dotacao", "data_hora_extracao"]
 
+# Watch-list codes that make up a budget key, in order.
+LINE_CODES = ["orgao", "uo", "funcao", "subfuncao", "programa", "proj_ativ", "despesa", "fonte", "referencia",
+              "destinacao", "vinculacao"]
+
 # Leading columns of a commitment item snapshot.
 COMMITMENT_SNAPSHOT_COLUMNS = ["codEmpenho", "numCpfCnpj", "codProcesso",
                                "numeroOriginalContrato", "codOrgao", "codProjetoAtividade",
                                "valTotalEmpenhado", "dotacao_completa", "sigla_orgao",
                                "data_hora_extracao"]
 
-# Row order inside a snapshot: request (or watch line) first, then list position.
-_POSITIONS = 1_000_000
+def _row_order(request: str) -> Column:
+    """Row order inside a snapshot: request (or watch line) first, then list position.
+
+    A list cannot hold 2**31 elements, as its text has fewer bytes than that.
+    """
+    return (F.col(request).cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")).cast("decimal(38,0)")
 
 
 def _landing(spark: SparkSession, root: str) -> DataFrame:
@@ -112,7 +120,7 @@ def commitment_records(responses: DataFrame, extras: list[str] | None = None) ->
     elements = commitment_elements(responses)
     if extras is None:
         extras = discover_fields(elements)
-    return parse_records(elements, COMMITMENT_RECORD, extras)
+    return parse_records(elements, COMMITMENT_RECORD, extras, money_prefix="val")
 
 
 def _run_or_latest(responses: DataFrame, endpoint: str, run_id: str | None) -> str | None:
@@ -145,9 +153,7 @@ def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: st
     year, month, stamp = (period["ano"], period["mes"], period["stamp"]) if period else ("", "", None)
     lines = watchlist.select(
         "line_seq", "contrato_gestao", "secretaria",
-        budget_key(*[F.col(c) for c in ("orgao", "uo", "funcao", "subfuncao", "programa",
-                                        "proj_ativ", "despesa", "fonte", "referencia",
-                                        "destinacao", "vinculacao")]).alias("dotacao"),
+        budget_key(*[F.col(c) for c in LINE_CODES]).alias("dotacao"),
         (F.coalesce(F.col("dotacao_exclusiva"), F.lit(0)) != 0).alias("dotacao_exclusiva"),
         params_key(budget_request_params(year, month)).alias("_pk"))
     c = classify_responses(run.where(F.col("endpoint") == "despesas"))
@@ -166,7 +172,7 @@ def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: st
     snap = records.withColumns({
         "saldo_dotacao": budget_balance(records),
         "data_hora_extracao": F.lit(stamp).cast("string"),
-        "row_seq": F.col("line_seq") * _POSITIONS + F.col("pos"),
+        "row_seq": _row_order("line_seq"),
     }).drop("line_seq", "pos")
     return order_columns(snap, BUDGET_SNAPSHOT_COLUMNS)
 
@@ -183,7 +189,7 @@ def build_commitment_snapshot(watchlist: DataFrame, responses: DataFrame,
     period = run_periods(run).first()
     stamp = period["stamp"] if period else None
     elements = _materialize(commitment_elements(run))
-    records = parse_records(elements, COMMITMENT_RECORD, discover_fields(elements))
+    records = parse_records(elements, COMMITMENT_RECORD, discover_fields(elements), money_prefix="val")
     codes = [F.col(c) for c in ("codOrgao", "codUnidade", "codFuncao", "codSubFuncao",
                                 "codPrograma", "codProjetoAtividade", "codCategoria",
                                 "codGrupo", "codModalidade", "codElemento", "codFonteRecurso")]
@@ -191,7 +197,7 @@ def build_commitment_snapshot(watchlist: DataFrame, responses: DataFrame,
         "dotacao_completa": commitment_budget_key(*codes),
         "codProcesso": mask_process(F.col("codProcesso")),
         "attachments": collapse_attachments(F.col("anexos")),
-        "row_seq": F.col("request_seq") * _POSITIONS + F.col("pos"),
+        "row_seq": _row_order("request_seq"),
     })
     snap = widen_attachments(_materialize(snap.drop("anexos")), "attachments")
     snap = attach_acronym(snap, agency_code(F.col("codOrgao")),
@@ -278,6 +284,33 @@ def budget_request_table(spark: SparkSession, root: str, year: str = "2026",
     return build_budget_requests(read_table(spark, root, "watchlist"), year, month)
 
 
+def unanswered_budget_lines(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Watched lines for which a run got no records, why, and whether the run before had them.
+
+    Such a line is missing from the run's snapshot, so it would look removed
+    now and new when it returns.
+    """
+    responses = _landing(spark, root)
+    run_id = _run_or_latest(responses, "despesas", run_id)
+    run = responses.where(F.col("run_id") == run_id)
+    period = run_periods(run).first()
+    year, month = (period["ano"], period["mes"]) if period else ("", "")
+    answers = (classify_responses(run.where(F.col("endpoint") == "despesas"))
+               .groupBy(params_key(F.col("params")).alias("_pk"))
+               .agg(F.bool_or(F.col("triage") == "ok").alias("answered"), F.max_by("triage", "request_seq").alias("last"),
+                    F.count("*").alias("attempts")))
+    stored = read_table(spark, root, "budget_snapshots").select("run_id", "dotacao")
+    baseline = stored.where(F.col("run_id") < F.lit(run_id)).agg(F.max("run_id")).first()[0]
+    known = stored.where(F.col("run_id") == F.lit(baseline)).select("dotacao", F.lit(True).alias("known")).distinct()
+    lines = read_table(spark, root, "watchlist").select(
+        "line_seq", budget_key(*[F.col(c) for c in LINE_CODES]).alias("dotacao"),
+        params_key(budget_request_params(year, month)).alias("_pk"))
+    return (lines.join(answers, "_pk", "left").where(~F.coalesce("answered", F.lit(False))).join(known, "dotacao", "left")
+            .select("line_seq", "dotacao", F.coalesce("last", F.lit("not_requested")).alias("reason"),
+                    F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+                    F.coalesce("known", F.lit(False)).alias("in_baseline")))
+
+
 def commitment_page_requests(spark: SparkSession, root: str) -> DataFrame:
     """Page requests per run and creditor from the first page-1 response."""
     return build_page_requests(_landing(spark, root))

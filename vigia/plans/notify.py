@@ -39,9 +39,6 @@ DIGEST_COLUMNS = {
 DIGEST_TITLES = {"execucao": "Mudanças na Execução Orçamentária",
                  "empenhos": "Mudanças nos Empenhos"}
 
-# Rows shown per report in a message body; the full report is attached.
-DIGEST_MAX_ROWS = 500
-
 
 # ---------------------------------------------------------------- table logic
 
@@ -69,7 +66,9 @@ def freshness(tables: dict[str, DataFrame], today: str) -> DataFrame:
     parts = []
     for report, df in tables.items():
         latest = df.select(F.max("run_id").alias("latest_run"))
-        dated = report_dates(df, report).select(
+        # Only the newest run is dated; the filter reaches the scan.
+        newest = latest.first()[0]
+        dated = report_dates(df.where(F.col("run_id") == F.lit(newest)), report).select(
             F.col("run_id").alias("latest_run"), "report_date")
         parts.append(latest.join(dated, "latest_run", "left")
                      .select(F.lit(report).alias("report"), "latest_run", "report_date"))
@@ -113,12 +112,11 @@ def digest_rows(budget_report: DataFrame, commitment_report: DataFrame) -> DataF
     return shown(budget_report, "execucao").unionByName(shown(commitment_report, "empenhos"))
 
 
-def render_digest(rows: DataFrame, fresh_reports: DataFrame,
-                  max_rows: int = DIGEST_MAX_ROWS) -> DataFrame:
-    """One HTML section per fresh report, budget first, and a has-changes flag.
+def render_digest(rows: DataFrame, fresh_reports: DataFrame) -> DataFrame:
+    """One HTML section per fresh report, budget first, with every row of the report.
 
-    Each section shows at most ``max_rows`` rows (ordered by the row order
-    of the report) and states how many rows the attached report holds.
+    A message holds its digest as one text, so the rows of a report meet in
+    one value; they are few, as only changed lines are reported.
     """
     sections = []
     for order, report in enumerate(["execucao", "empenhos"]):
@@ -129,26 +127,16 @@ def render_digest(rows: DataFrame, fresh_reports: DataFrame,
                            for _, c in cols])
         keyed = r.select(F.concat(F.lit("<tr>"), cells, F.lit("</tr>")).alias("tr"),
                          F.col("dotacao"), F.col("campo_alterado"), F.col("sigla_orgao"))
-        shown = keyed.orderBy("dotacao", "campo_alterado", "sigla_orgao", "tr").limit(max_rows)
-        total = r.agg(F.count(F.lit(1)).alias("total"))
-        body = shown.agg(F.array_join(F.transform(
+        section = keyed.agg(F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("dotacao", "campo_alterado", "sigla_orgao", "tr"))),
-            lambda x: x["tr"]), "").alias("trs"), F.count(F.lit(1)).alias("shown"))
+            lambda x: x["tr"]), "").alias("trs"), F.count(F.lit(1)).alias("total")).where(F.col("total") > 0)
         header = "".join(f"<th>{label}</th>" for label, _ in cols)
-        section = total.unionByName(body.withColumn("total", F.lit(None).cast("long")),
-                                    allowMissingColumns=True) \
-            .agg(F.max("total").alias("total"), F.max("trs").alias("trs"), F.max("shown").alias("shown")) \
-            .where(F.col("total") > 0)
-        note = F.when(F.col("shown") < F.col("total"), F.concat(
-            F.lit("<p>Mostrando "), F.col("shown").cast("string"), F.lit(" de "),
-            F.col("total").cast("string"), F.lit(" linhas; o relatório completo segue anexo.</p>"))
-        ).otherwise(F.lit(""))
         sections.append(section.select(
             F.lit(order).alias("section"), F.lit(report).alias("report"),
-            F.col("total").alias("rows_total"), F.col("shown").alias("rows_shown"),
+            F.col("total").alias("rows_total"),
             F.concat(F.lit(f"<h3>{DIGEST_TITLES[report]}</h3><table><thead><tr>{header}"
                            "</tr></thead><tbody>"), F.col("trs"),
-                     F.lit("</tbody></table>"), note).alias("html")))
+                     F.lit("</tbody></table>")).alias("html")))
     out = sections[0].unionByName(sections[1])
     return out
 
@@ -227,14 +215,13 @@ def change_digest_rows(spark: SparkSession, root: str) -> DataFrame:
     return _reports(spark, root, ["execucao", "empenhos"])
 
 
-def change_digest_html(spark: SparkSession, root: str, today: str = DEFAULT_TODAY,
-                       max_rows: int = DIGEST_MAX_ROWS) -> DataFrame:
+def change_digest_html(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) -> DataFrame:
     """HTML sections of today's fresh change reports, budget first.
 
     Freshness is decided first; only fresh reports are computed.
     """
     fresh = report_freshness(spark, root, today)
-    sections = render_digest(_materialized_reports(spark, root, _fresh_names(fresh)), fresh, max_rows)
+    sections = render_digest(_materialized_reports(spark, root, _fresh_names(fresh)), fresh)
     return sections.withColumn("has_changes", F.col("rows_total") > 0)
 
 

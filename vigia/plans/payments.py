@@ -4,7 +4,7 @@ Codes that passed through number formats are repaired before matching
 (``'00123'`` and ``'123.0'`` are ``'123'``).  Payables are gathered by four
 paths, all limited to the monitored creditors and the run year: the whole
 creditor, the settlement number, the commitment number and the unmasked
-case number.  Every path is a semi join against a distinct key set, so a
+case number.  Every path is a semi join, so a
 commitment with several items never multiplies its matches.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.codes import digits_only, normalize_code, unmask_process
@@ -42,9 +42,13 @@ def current_commitments(snapshots: DataFrame, run_id: str | None = None) -> Data
 
 
 def commitment_keys(commitments: DataFrame) -> DataFrame:
-    """Distinct repaired commitment codes (non-null) as ``code``."""
+    """Repaired commitment codes (non-null) as ``code``, repeats kept.
+
+    Semi joins need no distinct keys, and Spark can split a very common one
+    only if no aggregation stands before the join.
+    """
     return commitments.where(F.col("codEmpenho").isNotNull()) \
-        .select(normalize_code(F.col("codEmpenho")).alias("code")).distinct()
+        .select(normalize_code(F.col("codEmpenho")).alias("code"))
 
 
 def creditor_keys(commitments: DataFrame) -> DataFrame:
@@ -54,9 +58,9 @@ def creditor_keys(commitments: DataFrame) -> DataFrame:
 
 
 def process_keys(commitments: DataFrame) -> DataFrame:
-    """Distinct unmasked case numbers (non-null) as ``process``."""
+    """Unmasked case numbers (non-null) as ``process``, repeats kept."""
     return commitments.where(F.col("codProcesso").isNotNull()) \
-        .select(unmask_process(F.col("codProcesso")).alias("process")).distinct()
+        .select(unmask_process(F.col("codProcesso")).alias("process"))
 
 
 def settlements_for(commitments: DataFrame, settlements: DataFrame, year: int,
@@ -94,7 +98,7 @@ def payables_by_path(commitments: DataFrame, settlements: DataFrame, payables: D
     if path == "settlement":
         found = settlements_for(commitments, settlements, year)
         keys = found.where(F.col("codLiquidacao").isNotNull()) \
-            .select(normalize_code(F.col("codLiquidacao")).alias("nlp")).distinct()
+            .select(normalize_code(F.col("codLiquidacao")).alias("nlp"))
         return q.where(F.col("nrNLP").isNotNull()).join(
             keys, normalize_code(F.col("nrNLP")) == F.col("nlp"), "left_semi")
     if path == "commitment":
@@ -156,11 +160,18 @@ def commitment_code_keys(spark: SparkSession, root: str, run_id: str | None = No
     return codes.unionByName(cases).distinct()
 
 
+def _written(df: DataFrame, name: str, out_root: str | None) -> DataFrame:
+    """Write a table, also when it is empty, and return it as written."""
+    path = f"{(out_root or work_folder(df.sparkSession, 'payments')).rstrip('/')}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def settlements_for_commitments(spark: SparkSession, root: str, year: int = 2026,
-                                run_id: str | None = None) -> DataFrame:
-    """Settlements of the current commitments for the run year and company 01."""
+                                run_id: str | None = None, out_root: str | None = None) -> DataFrame:
+    """Write and return the settlements of the current commitments for the run year and company 01."""
     c, s, _ = _inputs(spark, root, run_id)
-    return settlements_for(c, s, year)
+    return _written(settlements_for(c, s, year), "liquidacoes", out_root)
 
 
 def _path_job(path: str):
@@ -182,10 +193,46 @@ payables_by_process.__doc__ = "Payables path four: payables of a current case nu
 
 def payables_for_commitments(spark: SparkSession, root: str, year: int = 2026,
                              run_id: str | None = None,
-                             paths: Sequence[str] = PATHS) -> DataFrame:
-    """Distinct payables of the current commitments by all selected paths."""
+                             paths: Sequence[str] = PATHS, out_root: str | None = None) -> DataFrame:
+    """Write and return the distinct payables of the current commitments by all selected paths."""
     c, s, p = _inputs(spark, root, run_id)
-    return payables_for(c, s, p, year, paths)
+    return _written(payables_for(c, s, p, year, paths), "compromissos", out_root)
+
+
+def payment_requests(spark: SparkSession, root: str, year: int = 2026, run_id: str | None = None) -> DataFrame:
+    """Every distinct settlement and payable request that the current commitments make.
+
+    A commitment asks for its settlements; each creditor for all its payables;
+    and each settlement, commitment code and case number for its own, with the
+    creditor of the commitment it belongs to.  Blank keys ask nothing.
+    """
+    c, s, _ = _inputs(spark, root, run_id)
+    present = lambda name: F.coalesce(F.col(name), F.lit("")) != ""
+    rows = c.select(normalize_code(F.col("codEmpenho")).alias("code"), digits_only(F.col("numCpfCnpj")).alias("creditor"),
+                    unmask_process(F.col("codProcesso")).alias("process")).distinct()
+    found = (settlements_for(c, s, year)
+             .select(normalize_code(F.col("codEmpenho")).alias("code"), normalize_code(F.col("codLiquidacao")).alias("nlp")).distinct())
+    own = rows.where(present("creditor"))
+    keys = {"creditor": own.select("creditor", F.col("creditor").alias("value")),
+            "settlement": own.join(found, "code").select("creditor", F.col("nlp").alias("value")),
+            "commitment": own.select("creditor", F.col("code").alias("value")),
+            "process": own.select("creditor", F.col("process").alias("value"))}
+    named = {"settlement": "nrNLP", "commitment": "numeroEmpenho", "process": "nrProcesso"}
+
+    def params(**values) -> Column:
+        return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), v if isinstance(v, Column) else F.lit(v))])
+
+    out = rows.select(F.lit("commitment_settlements").alias("path"), F.lit("").alias("creditor"), F.col("code").alias("value")) \
+        .where(present("value")).distinct() \
+        .select("*", F.lit("liquidacoes").alias("endpoint"),
+                params(codEmpenho=F.col("value"), anoEmpenho=str(year), codEmpresa=COMPANY).alias("params"))
+    for path, of in keys.items():
+        asked = {p: F.col("value") if p == named.get(path) else F.lit("") for p in named.values()}
+        out = out.unionByName(
+            of.where(present("value")).distinct()
+            .select(F.lit(path).alias("path"), "creditor", "value", F.lit("CompromissosPagar").alias("endpoint"),
+                    params(anoEmpenho=str(year), cnpjCpfCredor=F.col("creditor"), **asked).alias("params")))
+    return out
 
 
 def distinct_payables(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +271,7 @@ def settlement_requests(commitments: DataFrame, year: int) -> DataFrame:
     """One ``liquidacoes`` request per distinct repaired commitment code."""
     from vigia.sources.requests import keyed_requests
 
-    return keyed_requests(commitment_keys(commitments), "code", "liquidacoes", "codEmpenho",
+    return keyed_requests(commitment_keys(commitments).distinct(), "code", "liquidacoes", "codEmpenho",
                           {"anoEmpenho": str(year), "codEmpresa": COMPANY, "codEmpenho": ""})
 
 
@@ -250,10 +297,10 @@ def payable_requests(commitments: DataFrame, settlements: DataFrame, creditor: s
             .select(normalize_code(F.col("codLiquidacao")).alias("k")).distinct()
         parts.append(keyed_requests(keys, "k", "CompromissosPagar", "nrNLP", fixed))
     if "commitment" in paths:
-        parts.append(keyed_requests(commitment_keys(commitments).select(F.col("code").alias("k")),
+        parts.append(keyed_requests(commitment_keys(commitments).select(F.col("code").alias("k")).distinct(),
                                     "k", "CompromissosPagar", "numeroEmpenho", fixed))
     if "process" in paths:
-        parts.append(keyed_requests(process_keys(commitments).select(F.col("process").alias("k")),
+        parts.append(keyed_requests(process_keys(commitments).select(F.col("process").alias("k")).distinct(),
                                     "k", "CompromissosPagar", "nrProcesso", fixed))
     out = parts[0]
     for p in parts[1:]:

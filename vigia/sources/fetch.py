@@ -99,9 +99,9 @@ def fetch_responses(requests: DataFrame, transport: Transport, run_id: str,
 def replay_responses(requests: DataFrame, landed: DataFrame, run_id: str) -> DataFrame:
     """Answer ``requests`` from an earlier landing of the same run.
 
-    Each request gets the newest landed response with the same endpoint and
-    parameters; a request never landed gives a row with null status and an
-    error text.  Used to re-land a run (for example after a restart)
+    Each distinct request lands once with the newest landed response to the same
+    endpoint and parameters, under that response's number; a request never
+    landed gives a row with null status, an error text and a new number.  Used to re-land a run (for example after a restart)
     without calling the service again; it is an equi-join, not a fetch.
     """
     from vigia.sources.requests import params_key
@@ -111,10 +111,11 @@ def replay_responses(requests: DataFrame, landed: DataFrame, run_id: str) -> Dat
               .groupBy("endpoint", "_pk")
               .agg(F.max_by(F.struct("request_seq", "status", "body", "error", "fetched_at"),
                             "request_seq").alias("hit")))
-    keyed = requests.withColumn("_pk", params_key(F.col("params")))
+    last = landed.agg(F.max("request_seq")).first()[0] or 0
+    keyed = requests.withColumn("_pk", params_key(F.col("params"))).dropDuplicates(["endpoint", "_pk"])
     joined = keyed.join(latest, ["endpoint", "_pk"], "left")
     return joined.select(
-        F.col("hit.request_seq").alias("request_seq"),
+        F.coalesce("hit.request_seq", F.lit(last) + 1 + F.monotonically_increasing_id()).alias("request_seq"),
         F.lit(run_id).alias("run_id"), "endpoint", "params",
         F.col("hit.status").alias("status"), F.col("hit.body").alias("body"),
         F.when(F.col("hit").isNull(), F.lit("no landed response"))

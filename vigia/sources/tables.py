@@ -33,11 +33,16 @@ def stream_table(spark: SparkSession, root: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table of a folder as a file stream.
 
-    New files named ``<name>.parquet`` or below ``<name>.parquet/`` are picked
-    up as they land; ``schema`` is required, as streams never infer one.
+    New files are picked up as they land: those below ``<name>.parquet/`` if the
+    table is a folder, otherwise those beside it whose names begin with
+    ``<name>``.  ``schema`` is required, as streams never infer one.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
-        .option("pathGlobFilter", f"{name}*.parquet")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = files.exists(path) and files.getFileStatus(path).isDirectory()
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if not folder:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, name) if folder else root)

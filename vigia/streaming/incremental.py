@@ -1,14 +1,12 @@
 """Run-by-run change reports over a stream of stored snapshots.
 
-Each micro-batch delivers whole runs.  The batch is staged once (keyed by
-batch id, partitioned by run).  All runs of the batch not reported yet are
-then reported together, each against the newest run before it (earlier in
-the same batch or already a baseline), in one plan with one shuffle; the
-reports are written as one version of the batch, and only after that are
-the runs recorded as baselines.  A restart resumes from the stream
-checkpoint; a replayed batch writes a newer version of the same batch and
-runs already recorded as baselines are not reported again.  The first run
-ever seen only becomes a baseline.
+Each micro-batch is staged once (keyed by batch id, partitioned by run).  A run
+may arrive in parts, late, or out of order: whenever rows of a run arrive, that
+run and the one after it are reported again, each against the newest run before
+it, from all rows staged so far, in one plan with one shuffle.  The newest report
+of a run replaces its earlier ones.  A restart resumes from the stream
+checkpoint; a replayed batch writes a newer version of the same batch.  The first
+run only becomes a baseline.
 """
 
 from __future__ import annotations
@@ -48,21 +46,16 @@ def incremental_changes_stream(snapshots: DataFrame, watchlist: DataFrame, kind:
         staged.write("rows", key, df, allow_empty=True, partition_by=["run_id"])
         arrived = sorted(r[0] for r in df.select("run_id").distinct().collect() if r[0])
         known = _baseline_runs(baselines)
-        pending = [r for r in arrived if r not in known]
-        if not pending:
-            return
-        seen = sorted(set(known) | set(pending))
-        pairs = {}
-        for run in pending:
-            before = [r for r in seen if r < run]
-            if before:
-                pairs[run] = max(before)
+        seen = sorted(set(known) | set(arrived))
+        before = dict(zip(seen[1:], seen))
+        pairs = {run: last for run, last in before.items() if run in arrived or last in arrived}
         if pairs:
             needed = sorted(set(pairs) | set(pairs.values()))
             rows = staged.read("rows").drop("batch_id").where(F.col("run_id").isin(needed))
             reports.write("changes", key, report_of(rows, watchlist, pairs), allow_empty=True,
                           partition_by=["run_id"])
-        marks = spark.createDataFrame([(r,) for r in pending], "baseline string")
+            reports.write("reported", key, spark.createDataFrame([(r,) for r in pairs], "reported string"))
+        marks = spark.createDataFrame([(r,) for r in arrived], "baseline string")
         baselines.write("runs", key, marks, allow_empty=True)
 
     writer = snapshots.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
@@ -71,10 +64,14 @@ def incremental_changes_stream(snapshots: DataFrame, watchlist: DataFrame, kind:
 
 
 def collected_reports(spark: SparkSession, out_root: str, kind: str) -> DataFrame | None:
-    """Union of all reports written by the stream, with ``run_id``."""
+    """The newest report of every run, with ``run_id``."""
     _, columns, _ = _KINDS[kind]
-    out = SnapshotStore(spark, f"{out_root}/reports", key="batch_id").read("changes")
-    return None if out is None else out.select("run_id", *columns)
+    store = SnapshotStore(spark, f"{out_root}/reports", key="batch_id")
+    out = store.read("changes")
+    if out is None:
+        return None
+    newest = store.read("reported").groupBy(F.col("reported").alias("run_id")).agg(F.max("batch_id").alias("batch_id"))
+    return out.join(newest, ["run_id", "batch_id"], "left_semi").select("run_id", *columns)
 
 
 def _run(spark: SparkSession, root: str, kind: str, work: str | None,

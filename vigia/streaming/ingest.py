@@ -59,10 +59,11 @@ def snapshot_ingest_stream(responses: DataFrame, watchlist: DataFrame, out_root:
     snapshots = SnapshotStore(spark, f"{out_root}/snapshots")
 
     def ingest(df: DataFrame, batch_id: int) -> None:
-        budget = df.where(F.col("endpoint") == "despesas")
-        landing.write("responses", _batch_key(batch_id), budget, allow_empty=True,
+        # A run begins with its first request of any kind; only budget bodies are needed.
+        rows = df.withColumn("body", F.when(F.col("endpoint") == "despesas", F.col("body")))
+        landing.write("responses", _batch_key(batch_id), rows, allow_empty=True,
                       partition_by=["run_id"])
-        touched = sorted(r[0] for r in budget.select("run_id").distinct().collect())
+        touched = sorted(r[0] for r in df.select("run_id").distinct().collect())
         if not touched:
             return
         landed = landing.read("responses").drop("batch_id")
