@@ -6,16 +6,14 @@ are shared; a class is everything that chains of links connect.
 1. Equal texts (word for word) are reduced to one, the one of the smallest id.
 2. Weighted minwise sketches are cut into bands; texts that agree in a band are
    in one bucket (see `vigia.llm.sketches`).
-3. Within a bucket, texts not yet in one class are paired by how well their
-   whole sketches agree, and the pairs are verified on the shingles themselves.
-
-Large groups of near copies must not become all their pairs.  So pairing runs in
-passes: first each text with its few best partners, which joins nearly all of a
-group into one class, then the texts still apart with more partners, and at last
-every pair that is still in two classes.  Pairs within one class can add
-nothing and are never made, so no link that matters is lost.  A crowded bucket
-is cut into chunks; in the last pass the texts outside its main class are
-compared with all chunks.
+3. Within a bucket, texts whose whole sketches agree well enough are compared on
+   the shingles themselves, the most alike first.
+
+Large groups of near copies must not become all their pairs.  A task compares
+the texts of a bucket in place and keeps only links that join two classes;
+pairs within one class can add nothing and are skipped.  A crowded bucket is cut
+into chunks, and a second pass compares the texts outside its main class with all
+chunks, so no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -36,8 +34,6 @@ REGISTERS, BAND_ROWS = 144, 6
 # Sketches are off by 0.033 (one standard deviation) at 0.8; pairs that seem this much less alike are left out.
 SLACK = 0.12
 CHUNK = 512
-# Best partners per text in each pass; the last pass takes all.
-PASSES = (3, 8, None)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,62 +59,70 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task: (id, text) to the distinct shingles of the text."""
+    """Arrow task: (id, text) to 32-bit hashes of the distinct shingles of the text."""
     for batch in batches:
         for piece in word_slices(batch.column(1).cast(pa.binary()).to_pylist()):
             of, value, _ = shingles(piece)
             ends = np.searchsorted(of, np.arange(len(piece.text_start)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(piece.first, len(ends) - 1),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(value.view(np.int64)))],
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((value >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
                 names=["id", "shingles"])
 
 
-def _pairs(partners: int | None, similarity: float):
-    """Arrow task over rows sorted by bucket and chunk: pairs of texts in different classes that look alike."""
-    def pair(ids: np.ndarray, classes: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-        out = []
-        for start in range(0, len(ids), 64):
-            part = slice(start, start + 64)
-            alike = (sketches[part, None, :] == sketches[None, :, :]).mean(axis=2, dtype=np.float32)
-            alike[classes[part, None] == classes[None, :]] = 0
-            if partners is not None and len(ids) > partners:
-                least = np.partition(alike, len(ids) - partners, axis=1)[:, len(ids) - partners, None]
-                alike[alike < least] = 0
-            a, b = np.nonzero(alike >= similarity - SLACK)
-            out.append(np.column_stack([ids[part][a], ids[b]]))
-        return np.concatenate(out)
-
+def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether two shingle sets share at least ``similarity`` of their union."""
+    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+        return False
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both >= similarity * (len(a) + len(b) - both)
+
+
+def _links(ids: np.ndarray, classes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Links between classes among the texts of one bucket, no more than it takes to join them."""
+    _, parent = np.unique(classes, return_inverse=True)  # of each text: its class, merged as links are found
+    pairs = [np.empty((3, 0))]
+    for start in range(0, len(ids), 64):
+        part = slice(start, start + 64)
+        seem = (sketches[part, None, :] == sketches[None, :, :]).mean(axis=2, dtype=np.float32)
+        a, b = np.nonzero((seem >= similarity - SLACK) & (parent[part, None] < parent[None, :]))
+        pairs.append(np.array([seem[a, b], a + start, b]))
+    seem, a, b = np.concatenate(pairs, axis=1)
+    found = []
+    for i in np.argsort(-seem, kind="stable"):
+        x, y = int(a[i]), int(b[i])
+        if parent[x] != parent[y] and _alike(sets[x], sets[y], similarity):
+            found.append((int(ids[x]), int(ids[y])))
+            parent[parent == parent[y]] = parent[x]
+    return found
+
+
+def _bucket_links(similarity: float):
+    """Arrow task over rows sorted by bucket and chunk: the verified links of each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-
-        def solve(table: pa.Table) -> pa.RecordBatch:
-            ids, classes = table.column("id").to_numpy(), table.column("class").to_numpy()
-            sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), "<u2").reshape(len(ids), -1)
-            band, chunk = table.column("band").to_numpy(), table.column("chunk").to_numpy()
-            cuts = np.flatnonzero((band[1:] != band[:-1]) | (chunk[1:] != chunk[:-1])) + 1
-            found = [np.empty((0, 2), np.int64)]
-            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
-                if b - a > 1 and (classes[a:b] != classes[a]).any():
-                    found.append(pair(ids[a:b], classes[a:b], sketches[a:b]))
-            both = np.concatenate(found)
-            both = np.unique(np.sort(both, axis=1), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], names=["a", "b"])
+        held: list[dict] = []
+
+        def solve() -> list[tuple[int, int]]:
+            classes = np.array([r["class"] for r in held])
+            if len(held) < 2 or (classes == classes[0]).all():
+                return []
+            return _links(np.array([r["id"] for r in held]), classes, np.frombuffer(b"".join(r["sketch"] for r in held), "<u2").reshape(len(held), -1),
+                          [r["shingles"] for r in held], similarity)
+
+        def out(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
         for batch in batches:
-            band, chunk = batch.column("band").to_numpy(), batch.column("chunk").to_numpy()
-            # The last group of a batch may go on in the next.
-            ends = np.flatnonzero((band[1:] != band[:-1]) | (chunk[1:] != chunk[:-1])) + 1
-            if len(ends) or not held:
-                cut = int(ends[-1]) if len(ends) else 0
-                if cut:
-                    yield solve(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+            found = []
+            sets = batch.column("shingles")
+            ends, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+            for i, row in enumerate(batch.select(["band", "chunk", "id", "class", "sketch"]).to_pylist()):
+                if held and (held[0]["band"], held[0]["chunk"]) != (row["band"], row["chunk"]):
+                    found += solve()
                     held = []
-                held.append(batch.slice(cut))
-            else:
-                held.append(batch)
-        if held:
-            yield solve(pa.Table.from_batches(held))
+                held.append(row | {"shingles": values[ends[i]:ends[i + 1]]})
+            yield out(found)
+        yield out(solve())
 
     return run
 
@@ -156,39 +160,34 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     drawn = stored(texts.mapInArrow(_sketches, "id long, high long, low long, bands array<long>, sketch binary"), "sketches")
     distinct = stored(drawn.groupBy("high", "low").agg(F.min("id").alias("id")), "texts")
     # Equal texts have equal sketches: those of the smallest id stand for all.
-    bands = (drawn.join(distinct, ["id", "high", "low"], "left_semi").dropDuplicates(["high", "low"])
-             .select("id", "sketch", F.explode("bands").alias("band")))
+    single = drawn.join(distinct, ["id", "high", "low"], "left_semi").dropDuplicates(["id", "high", "low"])
+    bands = single.select("id", F.explode("bands").alias("band"))
     shared = stored(bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
     members = stored(bands.join(shared, "band"), "members")
-    ids = members.select("id").distinct()
-    sets = stored(texts.join(stored(ids, "candidates"), "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<long>"),
-                  "shingles")
+    ids = stored(members.select("id").distinct(), "candidates")
+    sets = texts.join(ids, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<int>").dropDuplicates(["id"])
+    known = stored(single.join(ids, "id", "left_semi").select("id", "sketch").dropDuplicates(["id"]).join(sets, "id"), "shingles")
     classes = stored(ids.withColumn("class", F.col("id")), "classes")
 
-    for number, partners in enumerate(PASSES):
-        chunks = F.ceil(F.col("members") / CHUNK).cast("int")
-        rows = (members.join(classes, "id")
-                .withColumn("chunk", F.pmod(F.xxhash64("id", F.lit(number)), chunks).cast("int")))
-        open_bands = rows.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("band")
-        rows = rows.join(stored(open_bands, "open-buckets"), "band")
-        if partners is None:
-            main = (rows.where(F.col("members") > CHUNK).groupBy("band", "class").agg(F.count("*").alias("n"))
-                    .groupBy("band").agg(F.max_by("class", "n").alias("main")))
-            rows = (rows.join(stored(main, "main-classes"), "band", "left")
-                    .withColumn("chunk", F.explode(F.when(F.col("class") != F.col("main"), F.sequence(F.lit(0), chunks - 1))
-                                                   .otherwise(F.array("chunk")))))
-        pairs = (rows.select("band", "chunk", "id", "class", "sketch").repartition("band", "chunk")
-                 .sortWithinPartitions("band", "chunk").mapInArrow(_pairs(partners, similarity), "a long, b long").distinct())
-        left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-        right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        links = stored(pairs.join(left, "a").join(right, "b")
-                       .where(common >= similarity * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"), "verified")
+    chunks = F.ceil(F.col("members") / CHUNK).cast("int")
+    own_chunk = F.pmod(F.xxhash64("id"), chunks).cast("int")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        """The classes after linking the texts of each bucket and chunk."""
+        links = stored(rows.select("band", "chunk", "id", "class").join(known, "id").repartition("band", "chunk")
+                       .sortWithinPartitions("band", "chunk").mapInArrow(_bucket_links(similarity), "a long, b long").distinct(), "verified")
         of = classes.select(F.col("id").alias("a"), F.col("class").alias("x"))
         to = classes.select(F.col("id").alias("b"), F.col("class").alias("y"))
-        merged = connected(links.join(of, "a").join(to, "b").where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")))
-        classes = stored(classes.join(merged.toDF("class", "new"), "class", "left")
-                         .select("id", F.coalesce("new", "class").alias("class")), "classes")
+        joined = connected(links.join(of, "a").join(to, "b").select(F.col("x").alias("a"), F.col("y").alias("b")))
+        return stored(classes.join(joined.toDF("class", "new"), "class", "left")
+                      .select("id", F.coalesce("new", "class").alias("class")), "classes")
+
+    classes = merged(members.join(classes, "id").withColumn("chunk", own_chunk))
+    crowded = stored(members.where(F.col("members") > CHUNK).join(classes, "id"), "crowded")
+    main = stored(crowded.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band")
+                  .agg(F.max_by("class", "n").alias("main"), F.count("*").alias("classes")).where("classes > 1"), "main-classes")
+    classes = merged(crowded.join(main, "band").withColumn("chunk", F.explode(
+        F.when(F.col("class") != F.col("main"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(own_chunk)))))
 
     own = stored(distinct.join(classes, "id", "left").select("high", "low", F.coalesce("class", "id").alias("class")), "text-classes")
     found = drawn.select("id", "high", "low").join(own, ["high", "low"]).select("id", "class")
