@@ -27,6 +27,13 @@ LEAST_CHI_SQUARE = 20.0
 _TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 
 
+def _few(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that only their words are held at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def tokens(text: str | None) -> set[str]:
     """Distinct lower-case words, their first four letters, and runs of punctuation."""
     if not text:
@@ -65,7 +72,7 @@ class WordEvidence:
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _few(batches):
                 values = pa.array([self.of(t).tolist() for t in batch.column(text_column).to_pylist()], pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), values],
                                                  names=[*(f.name for f in kept), "evidence"])
@@ -106,7 +113,7 @@ def _regression(known: list[list[int]], labels: np.ndarray, size: int, kinds: in
 def learn(texts: DataFrame, labels: Sequence, vocabulary: int = VOCABULARY) -> WordEvidence:
     """Learn from rows of ``text`` and ``label``, a position in ``labels``."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             rows = [(t, label) for text, label in zip(*(batch.column(c).to_pylist() for c in ("text", "label")))
                     for t in [*tokens(text), ""]]  # the empty word counts texts
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int32())],
@@ -128,7 +135,7 @@ def learn(texts: DataFrame, labels: Sequence, vocabulary: int = VOCABULARY) -> W
     evidence = WordEvidence(list(labels), {r["word"]: i for i, r in enumerate(best)}, np.zeros((len(best) + 1, len(labels))))
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array([evidence.known(t) for t in batch.column("text").to_pylist()], pa.list_(pa.int32()))],
                 names=["label", "known"])

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from vigia.llm.frames import NO_ID, id_or_last, stored
 from vigia.llm.sketches import SHINGLE, band_keys, shingles, sketch
-from vigia.llm.words import word_slices
+from vigia.llm.words import utf8, word_slices
 
 SIMILARITY = 0.8
 REGISTERS, BAND_ROWS = 144, 6
@@ -42,7 +42,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         ids = batch.column(0)
-        for piece in word_slices(batch.column(1).cast(pa.binary()).to_pylist()):
+        for piece in word_slices(utf8(batch.column(1))):
             texts = len(piece.text_start) - 1
             drawn = sketch(texts, *shingles(piece), REGISTERS)
             full = np.flatnonzero(np.diff(piece.text_start))
@@ -61,7 +61,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Arrow task: (id, text) to 32-bit hashes of the distinct shingles of the text."""
     for batch in batches:
-        for piece in word_slices(batch.column(1).cast(pa.binary()).to_pylist()):
+        for piece in word_slices(utf8(batch.column(1))):
             of, value, _ = shingles(piece)
             ends = np.searchsorted(of, np.arange(len(piece.text_start)))
             yield pa.RecordBatch.from_arrays(

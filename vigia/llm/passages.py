@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.frames import Plain, id_or_last, stored
-from vigia.llm.words import word_slices
+from vigia.llm.words import utf8, word_slices
 
 WINDOW = 50
 MINIMISER = 8
@@ -69,7 +69,7 @@ def _super_kmers(window: int, minimiser: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, keys = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for piece in word_slices(batch.column(2).cast(pa.binary()).to_pylist()):
+            for piece in word_slices(utf8(batch.column(2))):
                 n = len(piece.begins) - window + 1
                 if n <= 0:
                     continue

@@ -9,10 +9,11 @@ with the batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
@@ -51,6 +52,11 @@ class _Powers:
 _POWERS = _Powers(_BASE)
 
 
+def utf8(texts: pa.Array) -> Iterator[bytes | None]:
+    """The texts of an Arrow column one by one, without a copy of them all."""
+    return (text.as_py() for text in texts.cast(pa.binary()))
+
+
 @dataclass
 class WordSlice:
     """Words of consecutive texts: ``first`` is the batch position of the first text."""
@@ -93,7 +99,7 @@ def _slice(first: int, texts: list[bytes], counts: list[int]) -> WordSlice:
     return WordSlice(first, buffer, begins, ends, np.concatenate([[0], np.cumsum(counts, dtype=np.int64)]))
 
 
-def word_slices(texts: list[bytes | None]) -> Iterator[WordSlice]:
+def word_slices(texts: Iterable[bytes | None]) -> Iterator[WordSlice]:
     """Cut a batch of UTF-8 texts (null: no words) into slices of whole texts."""
     first, size, packed, counts = 0, 0, [], []
     for i, text in enumerate(texts):
