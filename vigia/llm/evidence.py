@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigia.llm.frames import stored
+from vigia.llm.frames import stored_in_batches
 
 # Labelled texts to learn from, about; all are used if there are fewer.
 SAMPLE_TEXTS = 20_000
@@ -124,7 +124,7 @@ def learn(texts: DataFrame, labels: Sequence, vocabulary: int = VOCABULARY) -> W
     def with_label(i: int) -> Column:
         return F.sum((F.col("label") == i).cast("long"))
 
-    counts = stored(texts.select("text", F.col("label").cast("int").alias("label")).mapInArrow(split, "word string, label int")
+    counts = stored_in_batches(texts.select("text", F.col("label").cast("int").alias("label")).mapInArrow(split, "word string, label int")
                     .groupBy("word").agg(F.array(*[with_label(i) for i in range(len(labels))]).cast("array<long>").alias("counts"),
                                          F.count("*").alias("n")), "words")
     total = counts.where("word = ''").first()

@@ -24,6 +24,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_batches(df: DataFrame, name: str, rows: int = 1000) -> DataFrame:
+    """`stored` for Python tasks over long texts, which get at most ``rows`` of them at a time.
+
+    Each batch is held outside the heap, by Spark and by Python.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    conf = df.sparkSession.conf
+    given = conf.get(setting)
+    conf.set(setting, rows)
+    try:
+        return stored(df, name)
+    finally:
+        conf.set(setting, given)
+
+
 class Plain:
     """A DataFrame under column names ``c0, c1, ...``, so that no name of its own can clash.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.evidence import WordEvidence, learn, sampled
-from vigia.llm.frames import stored
+from vigia.llm.frames import stored, stored_in_batches
 
 # Texts of at least this certainty teach what declarations, addresses and sites are worth.
 CERTAIN = 0.95
@@ -58,7 +58,7 @@ def identify_languages(texts: DataFrame, words: WordEvidence) -> DataFrame:
     if not words.labels:
         return texts.select(*[c for c in texts.columns if c not in ("text", "declared", "suffix", "site", "domain")],
                             F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted"))
-    scored = stored(words.score(texts.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))), "text"), "evidence")
+    scored = stored_in_batches(words.score(texts.withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))), "text"), "evidence")
     sure = (scored.withColumn("chances", _softmax(F.col("evidence"))).where(F.array_max("chances") >= CERTAIN)
             .withColumn("is", F.array_position("chances", F.array_max("chances")) - 1))
     by_kind = F.array(*[F.sum((F.col("is") == i).cast("double")) for i in kinds])

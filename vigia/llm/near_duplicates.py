@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.frames import NO_ID, id_or_last, stored
+from vigia.llm.frames import NO_ID, id_or_last, stored, stored_in_batches
 from vigia.llm.sketches import SHINGLE, band_keys, shingles, sketch
 from vigia.llm.words import utf8, word_slices
 
@@ -157,7 +157,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     are in one class.
     """
     texts = docs.select(id_or_last(id_column).alias("id"), F.col(text_column).alias("text"))
-    drawn = stored(texts.mapInArrow(_sketches, "id long, high long, low long, bands array<long>, sketch binary"), "sketches")
+    drawn = stored_in_batches(texts.mapInArrow(_sketches, "id long, high long, low long, bands array<long>, sketch binary"), "sketches")
     distinct = stored(drawn.groupBy("high", "low").agg(F.min("id").alias("id")), "texts")
     # Equal texts have equal sketches: those of the smallest id stand for all.
     single = drawn.join(distinct, ["id", "high", "low"], "left_semi").dropDuplicates(["id", "high", "low"])
@@ -166,7 +166,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     members = stored(bands.join(shared, "band"), "members")
     ids = stored(members.select("id").distinct(), "candidates")
     sets = texts.join(ids, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<int>").dropDuplicates(["id"])
-    known = stored(single.join(ids, "id", "left_semi").select("id", "sketch").dropDuplicates(["id"]).join(sets, "id"), "shingles")
+    known = stored_in_batches(single.join(ids, "id", "left_semi").select("id", "sketch").dropDuplicates(["id"]).join(sets, "id"), "shingles")
     classes = stored(ids.withColumn("class", F.col("id")), "classes")
 
     chunks = F.ceil(F.col("members") / CHUNK).cast("int")
@@ -174,7 +174,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     def merged(rows: DataFrame) -> DataFrame:
         """The classes after linking the texts of each bucket and chunk."""
-        links = stored(rows.select("band", "chunk", "id", "class").join(known, "id").repartition("band", "chunk")
+        links = stored_in_batches(rows.select("band", "chunk", "id", "class").join(known, "id").repartition("band", "chunk")
                        .sortWithinPartitions("band", "chunk").mapInArrow(_bucket_links(similarity), "a long, b long").distinct(), "verified")
         of = classes.select(F.col("id").alias("a"), F.col("class").alias("x"))
         to = classes.select(F.col("id").alias("b"), F.col("class").alias("y"))

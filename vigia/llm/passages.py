@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.frames import Plain, id_or_last, stored
+from vigia.llm.frames import Plain, id_or_last, stored, stored_in_batches
 from vigia.llm.words import utf8, word_slices
 
 WINDOW = 50
@@ -246,7 +246,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     # The text's hash tells apart rows that share an id.
     texts = plain.df.withColumns({"id": id_or_last(plain[id_column]), "key": F.xxhash64(text)})
 
-    runs = stored(texts.select("id", "key", text).mapInArrow(_super_kmers(window, minimiser), _RUNS_SCHEMA), "runs")
+    runs = stored_in_batches(texts.select("id", "key", text).mapInArrow(_super_kmers(window, minimiser), _RUNS_SCHEMA), "runs")
     shared = stored(
         runs.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
         .where("a < b").select("minimiser", (F.col("n") > BUCKET_ROWS).alias("crowded")), "minimisers")
@@ -278,7 +278,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     hits = (sorted_hits.unionByName(crowded_hits).groupBy("high", "low")
             .agg(F.collect_list(F.struct("begin", "end")).alias("hits")))
 
-    verdicts = stored(strings.select("high", "low", F.col("of.id").alias("owner"))
+    verdicts = stored_in_batches(strings.select("high", "low", F.col("of.id").alias("owner"))
                       .join(hits, ["high", "low"], "left"), "strings")
     whole = F.array(F.struct(F.lit(0).alias("begin"), F.col("windows").alias("end")))
     gone = (runs.join(verdicts, ["high", "low"])

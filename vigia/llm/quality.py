@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.llm.evidence import learn, sampled, together
-from vigia.llm.frames import stored
+from vigia.llm.frames import stored, stored_in_batches
 
 # Bounds of the pseudo-documents that stand for a group's parent.
 WEAKEST, STRONGEST = 2.0, 10_000.0
@@ -81,7 +81,7 @@ def judge(docs: DataFrame, labels: DataFrame, judgements: Sequence[str], site: s
         taught = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(known), "doc_id")
         learned.append(learn(taught.select("text", "label"), [0, 1]))
     scored = together(*learned).score(docs.select("doc_id", F.col(site).alias("site"), F.col(part).alias("part"), "text"), "text")
-    judged = stored(scored.select("doc_id", "site", "part", *[(F.col("evidence")[2 * i + 1] - F.col("evidence")[2 * i]).alias(label)
+    judged = stored_in_batches(scored.select("doc_id", "site", "part", *[(F.col("evidence")[2 * i + 1] - F.col("evidence")[2 * i]).alias(label)
                                                               for i, label in enumerate(judgements)]), "judged")
     for label, base in zip(judgements, bases):
         judged = with_place(judged, label, base)

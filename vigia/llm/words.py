@@ -1,7 +1,7 @@
 """Whole texts as packed word buffers, and hashes of word spans, for use inside Arrow tasks.
 
 A word is a run of characters other than the six ASCII white-space
-characters.  Texts are handled in slices of about a megabyte: the words of
+characters.  Texts are handled in slices of about 256 kB: the words of
 all texts of a slice are joined by one space into one buffer, so that every
 step is a numpy operation over many texts at once and memory does not grow
 with the batch.
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 # SplitMix64 finalizer constants.
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
