@@ -8,7 +8,8 @@ from decimal import ROUND_HALF_EVEN, Decimal, InvalidOperation
 
 import pandas as pd
 
-LIST_FIELDS = {"despesas": "lstDespesas", "empenhos": "lstEmpenhos"}
+LIST_FIELDS = {"despesas": "lstDespesas", "empenhos": "lstEmpenhos", "liquidacoes": "lstLiquidacoes",
+               "CompromissosPagar": "lstCompromisso"}
 
 
 def load(root: str, name: str) -> pd.DataFrame:
@@ -60,6 +61,25 @@ def elements(root: str, endpoint: str) -> list[tuple[int, int, object]]:
     return out
 
 
+def payables_by_run(root: str, year: int = 2026) -> set[tuple]:
+    """Distinct payables of every stored run, from the newest usable answer to each request."""
+    answers: dict[tuple, tuple] = {}
+    for _, row in load(root, "payment_responses").sort_values("request_seq").iterrows():
+        state, items = triage(row)
+        if row["endpoint"] == "CompromissosPagar" and state in ("ok", "empty"):
+            answers[row["run_id"], tuple(sorted(row["params"]))] = items
+    general = {(run, re.sub(r"\D", "", dict(asked)["cnpjCpfCredor"])) for run, asked in answers
+               if not any(dict(asked)[k] for k in ("nrNLP", "numeroEmpenho", "nrProcesso"))}
+    known = load(root, "commitment_snapshots")[["run_id", "numCpfCnpj"]].dropna().drop_duplicates()
+    scope = general & {(run, re.sub(r"\D", "", creditor)) for run, creditor in known.itertuples(index=False)}
+    text = lambda v: v if v is None or isinstance(v, str) else str(v)
+    return {(run, *(text(r.get(c)) for c in ("nrNLP", "numeroEmpenho", "nrProcesso", "cnpjCpfCredor")), int(r["anoEmpenho"]),
+             r.get("datVencimento"), money(r.get("valCompromisso")), r.get("txtSituacao"))
+            for (run, _), items in answers.items() for r in items
+            if isinstance(r, dict) and str(r.get("anoEmpenho")) == str(year)
+            and (run, re.sub(r"\D", "", text(r.get("cnpjCpfCredor")) or "")) in scope}
+
+
 def collapse(anexos) -> dict:
     if not isinstance(anexos, list):
         return {}

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigia.plans import budget, commitments, daily, landing, notify, payments
+from vigia.plans import budget, commitments, daily, landing, notify, payments, reconciliation, sheets
 from vigia.streaming import incremental, ingest
 
 Job = Callable[..., DataFrame]
@@ -73,6 +73,8 @@ JOBS: dict[str, Job] = {
     "distinct_payables": payments.distinct_payables,
     "payment_chain": payments.payment_chain,
     "payment_requests": payments.payment_requests,
+    "payment_chain_by_run": reconciliation.payment_chain_by_run,
+    "commitment_payment_balance": reconciliation.commitment_payment_balance,
     # notification
     "valid_recipients": notify.valid_recipients,
     "recipient_salutations": notify.recipient_salutations,
@@ -83,6 +85,7 @@ JOBS: dict[str, Job] = {
     "change_digest_html": notify.change_digest_html,
     "addressed_messages": notify.addressed_messages,
     "notification_outbox": notify.notification_outbox,
+    "change_report_sheets": sheets.change_report_sheets,
     # streaming
     "streaming_run_counts": ingest.streaming_run_counts,
     "streaming_snapshot_ingest": ingest.streaming_snapshot_ingest,

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.functions.codes import commitment_code, item_key, unmask_process
@@ -82,18 +82,6 @@ def cell_changes(aligned: DataFrame, measures: list[str]) -> DataFrame:
     return both.select("report_run", "item_key", F.inline(changed))
 
 
-def _changed_rows(aligned: DataFrame, measures: list[str]) -> DataFrame:
-    both = aligned.where(F.col("cur").isNotNull() & F.col("prev").isNotNull())
-    if not measures:
-        return both.select("report_run", "cur", F.lit(None).cast("string").alias("field"),
-                           F.lit(None).cast(MONEY).alias("prev"),
-                           F.lit(None).cast(MONEY).alias("cur_value")).where(F.lit(False))
-    cells = F.array(*[F.struct(F.lit(m).alias("field"), F.col(f"prev.{m}").alias("prev"),
-                               F.col(f"cur.{m}").alias("cur_value")) for m in measures])
-    changed = F.filter(cells, lambda x: x["prev"] != x["cur_value"])
-    return both.select("report_run", "cur", F.inline(changed))
-
-
 def commitment_changes(aligned: DataFrame, measures: list[str], lookups: AcronymLookups,
                        stamps: DataFrame, added_field: str = ADDED_FIELD,
                        added_source: str = ADDED_SOURCE) -> DataFrame:
@@ -103,14 +91,18 @@ def commitment_changes(aligned: DataFrame, measures: list[str], lookups: Acronym
     ``added_source`` (by default the net committed label with the total
     committed amount).
     """
-    added = aligned.where(F.col("cur").isNotNull() & F.col("prev").isNull()).select(
-        "report_run", "cur",
-        F.lit(added_field).alias("field"),
-        F.lit(0).cast(MONEY).alias("prev"),
-        F.col(f"cur.{added_source}").alias("cur_value"),
-    )
-    changed = _changed_rows(aligned, measures)
-    rows = added.unionByName(changed).select(
+    def cell(field: str, prev: Column, cur: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), prev.alias("prev"), cur.alias("cur_value"))
+
+    # New items and changed cells come from one pass over the aligned items.
+    lines = F.array(cell(added_field, F.lit(0).cast(MONEY), F.col(f"cur.{added_source}")))
+    if measures:
+        cells = F.array(*[cell(m, F.col(f"prev.{m}"), F.col(f"cur.{m}")) for m in measures])
+        changed = F.filter(cells, lambda x: x["prev"] != x["cur_value"])
+        lines = F.when(F.col("prev").isNull(), lines).otherwise(changed)
+    else:
+        lines = F.when(F.col("prev").isNull(), lines)
+    rows = aligned.where(F.col("cur").isNotNull()).select("report_run", "cur", F.inline(lines)).select(
         F.col("report_run").alias("run_id"),
         clean_text(F.col("cur.codProcesso")).alias("processo_sei"),
         clean_text(F.col("cur.dotacao_completa")).alias("dotacao"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Tables of a monitor folder.
 TABLES = ["watchlist", "budget_snapshots", "commitment_snapshots", "api_responses",
-          "settlement_feed", "payable_feed", "recipients"]
+          "settlement_feed", "payable_feed", "payment_responses", "recipients"]
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
