@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -97,19 +98,24 @@ def together(*parts: WordEvidence) -> WordEvidence:
 def _regression(known: list[list[int]], labels: np.ndarray, size: int, kinds: int, steps: int = 120,
                 rate: float = 0.1, decay: float = 1e-5) -> np.ndarray:
     """Softmax regression over sets of words, by gradient steps of adaptive length."""
-    owner = np.repeat(np.arange(len(known)), [len(k) + 1 for k in known])
-    word = np.array([i for k in known for i in [*k, size]])
-    truth = np.eye(kinds)[labels]
-    weights, first, second = (np.zeros((size + 1, kinds)) for _ in range(3))
+    counts = np.array([len(k) + 1 for k in known])
+    texts = np.cumsum(counts) - counts  # where each text begins in ``word``
+    word = np.fromiter(chain.from_iterable((*k, size) for k in known), np.int64, counts.sum())
+    by_word = word.argsort(kind="stable")
+    owner = np.repeat(np.arange(len(known)), counts)[by_word]
+    used, words = np.unique(word[by_word], return_index=True)
+    truth = np.eye(kinds)[:, labels]
+    weights, first, second = (np.zeros((kinds, size + 1)) for _ in range(3))
     for step in range(1, steps + 1):
-        score = np.column_stack([np.bincount(owner, weights[word, k], len(known)) for k in range(kinds)])
-        score = np.exp(score - score.max(axis=1, keepdims=True))
-        error = (score / score.sum(axis=1, keepdims=True) - truth) / len(known)
-        slope = np.column_stack([np.bincount(word, error[owner, k], size + 1) for k in range(kinds)]) + decay * weights
+        score = np.stack([np.add.reduceat(w[word], texts) for w in weights])
+        score = np.exp(score - score.max(axis=0))
+        error = (score / score.sum(axis=0) - truth) / len(known)
+        slope = decay * weights
+        slope[:, used] += np.stack([np.add.reduceat(e[owner], words) for e in error])
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope * slope
         weights = weights - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return weights
+    return weights.T.copy()
 
 
 def learn(texts: DataFrame, labels: Sequence, vocabulary: int = VOCABULARY) -> WordEvidence:
