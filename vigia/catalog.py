@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigia.plans import budget, commitments, daily, landing, notify, payments, reconciliation, sheets
+from vigia.plans import budget, commitments, daily, landing, notify, payment_fetch, payments, reconciliation, sheets
 from vigia.streaming import incremental, ingest
 
 Job = Callable[..., DataFrame]
@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "distinct_payables": payments.distinct_payables,
     "payment_chain": payments.payment_chain,
     "payment_requests": payments.payment_requests,
+    "payment_fetch_run": payment_fetch.payment_fetch_run,
     "payment_chain_by_run": reconciliation.payment_chain_by_run,
     "commitment_payment_balance": reconciliation.commitment_payment_balance,
     # notification

@@ -11,6 +11,7 @@ commitment with several items never multiplies its matches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,6 +136,49 @@ def payables_for(commitments: DataFrame, settlements: DataFrame, payables: DataF
     return distinct_rows(gathered.select(*PAYABLE_COLUMNS))
 
 
+def request_keys(commitments: DataFrame) -> DataFrame:
+    """Distinct repaired codes, creditors and case numbers that requests are made of."""
+    return commitments.select(normalize_code(F.col("codEmpenho")).alias("code"), digits_only(F.col("numCpfCnpj")).alias("creditor"),
+                              unmask_process(F.col("codProcesso")).alias("process")).distinct()
+
+
+def _present(name: str) -> Column:
+    return F.coalesce(F.col(name), F.lit("")) != ""
+
+
+def _params(**values) -> Column:
+    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), v if isinstance(v, Column) else F.lit(v))])
+
+
+def settlements_asked(keys: DataFrame, year: int) -> DataFrame:
+    """One ``liquidacoes`` request per commitment code."""
+    return (keys.select(F.lit("commitment_settlements").alias("path"), F.lit("").alias("creditor"), F.col("code").alias("value"))
+            .where(_present("value")).distinct()
+            .select("*", F.lit("liquidacoes").alias("endpoint"),
+                    _params(codEmpenho=F.col("value"), anoEmpenho=str(year), codEmpresa=COMPANY).alias("params")))
+
+
+def payables_asked(keys: DataFrame, settlements: DataFrame, year: int) -> DataFrame:
+    """``CompromissosPagar`` requests by creditor, settlement, commitment and case number.
+
+    ``settlements`` holds each settlement's commitment ``code`` and number ``nlp``.
+    """
+    own = keys.where(_present("creditor"))
+    values = {"creditor": own.select("creditor", F.col("creditor").alias("value")),
+              "settlement": own.select("creditor", "code").distinct().join(settlements.distinct(), "code")
+              .select("creditor", F.col("nlp").alias("value")),
+              "commitment": own.select("creditor", F.col("code").alias("value")),
+              "process": own.select("creditor", F.col("process").alias("value"))}
+    named = {"settlement": "nrNLP", "commitment": "numeroEmpenho", "process": "nrProcesso"}
+    parts = []
+    for path, of in values.items():
+        asked = {p: F.col("value") if p == named.get(path) else F.lit("") for p in named.values()}
+        parts.append(of.where(_present("value")).distinct()
+                     .select(F.lit(path).alias("path"), "creditor", "value", F.lit("CompromissosPagar").alias("endpoint"),
+                             _params(anoEmpenho=str(year), cnpjCpfCredor=F.col("creditor"), **asked).alias("params")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- named jobs
 
 def _inputs(spark: SparkSession, root: str, run_id: str | None):
@@ -207,32 +251,10 @@ def payment_requests(spark: SparkSession, root: str, year: int = 2026, run_id: s
     creditor of the commitment it belongs to.  Blank keys ask nothing.
     """
     c, s, _ = _inputs(spark, root, run_id)
-    present = lambda name: F.coalesce(F.col(name), F.lit("")) != ""
-    rows = c.select(normalize_code(F.col("codEmpenho")).alias("code"), digits_only(F.col("numCpfCnpj")).alias("creditor"),
-                    unmask_process(F.col("codProcesso")).alias("process")).distinct()
-    found = (settlements_for(c, s, year)
-             .select(normalize_code(F.col("codEmpenho")).alias("code"), normalize_code(F.col("codLiquidacao")).alias("nlp")).distinct())
-    own = rows.where(present("creditor"))
-    keys = {"creditor": own.select("creditor", F.col("creditor").alias("value")),
-            "settlement": own.join(found, "code").select("creditor", F.col("nlp").alias("value")),
-            "commitment": own.select("creditor", F.col("code").alias("value")),
-            "process": own.select("creditor", F.col("process").alias("value"))}
-    named = {"settlement": "nrNLP", "commitment": "numeroEmpenho", "process": "nrProcesso"}
-
-    def params(**values) -> Column:
-        return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), v if isinstance(v, Column) else F.lit(v))])
-
-    out = rows.select(F.lit("commitment_settlements").alias("path"), F.lit("").alias("creditor"), F.col("code").alias("value")) \
-        .where(present("value")).distinct() \
-        .select("*", F.lit("liquidacoes").alias("endpoint"),
-                params(codEmpenho=F.col("value"), anoEmpenho=str(year), codEmpresa=COMPANY).alias("params"))
-    for path, of in keys.items():
-        asked = {p: F.col("value") if p == named.get(path) else F.lit("") for p in named.values()}
-        out = out.unionByName(
-            of.where(present("value")).distinct()
-            .select(F.lit(path).alias("path"), "creditor", "value", F.lit("CompromissosPagar").alias("endpoint"),
-                    params(anoEmpenho=str(year), cnpjCpfCredor=F.col("creditor"), **asked).alias("params")))
-    return out
+    found = settlements_for(c, s, year).select(normalize_code(F.col("codEmpenho")).alias("code"),
+                                               normalize_code(F.col("codLiquidacao")).alias("nlp"))
+    rows = request_keys(c)
+    return settlements_asked(rows, year).unionByName(payables_asked(rows, found, year))
 
 
 def distinct_payables(spark: SparkSession, root: str) -> DataFrame:
