@@ -65,6 +65,31 @@ def test_classes_match_all_pairs(spark, monkeypatch):
         assert got == all_pairs_classes(rows)[0]
 
 
+def test_template_texts_never_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr("vigia.llm.near_duplicates.CHUNK", 16)
+    rnd = random.Random(5)
+    words = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+    template, rows = words(240), []
+    for n in range(500):  # made-up texts of similarity 0.6 to 0.75; every tenth has a near copy
+        own = words(rnd.choice([40, 60, 80]))
+        rows.append((n, " ".join(template + own)))
+        if n % 10 == 0:
+            rows.append((1000 + n, " ".join(template + own[:-3])))
+    largest = []
+    frame = type(spark.range(0))
+    run = frame.mapInArrow
+
+    def watched(self, *args, **kwargs):
+        if "chunk" in self.columns:
+            largest.append(self.groupBy("band", "chunk").count().agg({"count": "max"}).first()[0] or 0)
+        return run(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == all_pairs_classes(rows)[0]
+    assert len(largest) == 2 and max(largest) < 5 * 16
+
+
 def test_odd_rows_and_clashing_names(spark):
     text = " ".join(f"x{i}" for i in range(50))
     df = spark.createDataFrame([(1, text, 0, 0), (1, text, 0, 0), (None, text, 0, 0), (None, "alone", 0, 0)],

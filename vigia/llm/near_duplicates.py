@@ -14,6 +14,13 @@ the texts of a bucket in place and keeps only links that join two classes;
 pairs within one class can add nothing and are skipped.  A crowded bucket is cut
 into chunks, and a second pass compares the texts outside its main class with all
 chunks, so no link that matters is lost.
+
+Texts that share a template without being near copies can leave many texts outside
+the main class.  The second pass deals such a bucket out by rare shingles instead:
+with all shingles in one order, two texts of enough similarity share one among the
+first few of each (prefix filter).  In the order of rarity these are seldom those of
+the template.  Groups that are still crowded are compared chunk by chunk, so a task
+never holds more than about two chunks.
 """
 
 from __future__ import annotations
@@ -34,6 +41,8 @@ REGISTERS, BAND_ROWS = 144, 6
 # Sketches are off by 0.033 (one standard deviation) at 0.8; pairs that seem this much less alike are left out.
 SLACK = 0.12
 CHUNK = 512
+# Shingles are counted in this many bins to tell rare from common; sharing a bin costs time, not links.
+BINS = 1 << 20
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,6 +79,76 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 names=["id", "shingles"])
 
 
+def _bin_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow task: shingle sets to how many of their shingles fall into each bin."""
+    counts = np.zeros(BINS, np.int64)
+    for batch in batches:
+        counts += np.bincount(batch.column("shingles").flatten().to_numpy() & (BINS - 1), minlength=BINS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["bin", "n"])
+
+
+def _rare_shingles(counts: np.ndarray, similarity: float):
+    """Arrow task: (id, class, shingles) to the rarest shingles of each text.
+
+    Of two texts similar enough, the longer has one of the shorter's ``leading``
+    shingles among its own rows.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            value = batch.column("shingles").flatten().to_numpy()
+            sizes = batch.column("shingles").value_lengths().to_numpy()
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((value, counts[value & (BINS - 1)], of))
+            place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            # Shingles shared at least: with a text no longer, and with one no shorter.
+            longer, shorter = (sizes - np.ceil(share * sizes - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
+            kept = np.flatnonzero(place <= longer[of])
+            rows = pa.array(of[kept])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(value[order[kept]].astype(np.int64)), batch.column("id").take(rows), batch.column("class").take(rows),
+                 pa.array(place[kept] <= shorter[of[kept]])], names=["band", "id", "class", "leading"])
+
+    return run
+
+
+def _rare_groups(sets: DataFrame, similarity: float) -> DataFrame:
+    """Texts grouped by rare shingles, so that every two of enough similarity and different classes meet.
+
+    Rows are as `_dealt` reads them, with the shingle as ``band``.
+    """
+    binned = sets.select("shingles").mapInArrow(_bin_counts, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BINS, np.int64)
+    counts[binned.column("bin").to_numpy()] = binned.column("n").to_numpy()
+    rare = stored_in_batches(sets.select("id", "class", "shingles").mapInArrow(
+        _rare_shingles(counts, similarity), "band long, id long, class long, leading boolean"), "rare-shingles")
+    groups = (rare.groupBy("band", "class").agg(F.count("*").alias("n"), F.count_if("leading").alias("leads"), F.bit_xor(F.xxhash64("id")).alias("texts"))
+              .groupBy("band").agg(F.sum("n").alias("members"), F.sum("leads").alias("leads"), F.max_by("class", "n").alias("main"),
+                                   (F.sum("n") - F.max("n")).alias("outside"), F.bit_xor("texts").alias("texts"))
+              .where("outside > 0 and leads > 0"))
+    # Shingles that group the same texts are needed once, unless the group is dealt out by what leads in it.
+    groups = stored(groups.withColumn("alone", F.when(F.col("members") > CHUNK, F.col("band")))
+                    .dropDuplicates(["members", "texts", "alone"]), "rare-groups")
+    by_lead = F.col("leads") < F.col("outside")
+    return rare.join(groups, "band").select(
+        "band", "id", "class", "members", F.when(by_lead, F.col("leading")).otherwise(F.col("class") != F.col("main")).alias("picked"),
+        F.least("leads", "outside").alias("picks"))
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Rows of ``band``, ``id`` and ``class`` dealt to chunks in which every picked text meets all of its band.
+
+    A band has ``members`` texts, ``picks`` of them ``picked``.  Both are cut into
+    parts of about ``CHUNK``, and each part of the one meets each of the other.
+    """
+    parts, picks = (F.ceil(F.col(c) / CHUNK).cast("long") for c in ("members", "picks"))
+    part, pick = F.pmod(F.xxhash64("id"), parts), F.pmod(F.xxhash64("id", F.lit(1)), picks)
+    as_member = F.transform(F.sequence(F.lit(0).cast("long"), picks - 1), lambda p: part * picks + p)
+    as_picked = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: p * picks + pick)
+    return rows.select("band", "id", "class", F.explode(
+        F.when(F.col("picked"), F.array_union(as_member, as_picked)).otherwise(as_member)).alias("chunk"))
+
+
 def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
     """Whether two shingle sets share at least ``similarity`` of their union."""
     if min(len(a), len(b)) < similarity * max(len(a), len(b)):
@@ -185,9 +264,13 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     classes = merged(members.join(classes, "id").withColumn("chunk", own_chunk))
     crowded = stored(members.where(F.col("members") > CHUNK).join(classes, "id"), "crowded")
     main = stored(crowded.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band")
-                  .agg(F.max_by("class", "n").alias("main"), F.count("*").alias("classes")).where("classes > 1"), "main-classes")
-    classes = merged(crowded.join(main, "band").withColumn("chunk", F.explode(
-        F.when(F.col("class") != F.col("main"), F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(own_chunk)))))
+                  .agg(F.max_by("class", "n").alias("main"), (F.sum("n") - F.max("n")).alias("picks")).where("picks > 0"), "main-classes")
+    mixed = crowded.join(main, "band").withColumn("picked", F.col("class") != F.col("main"))
+    meeting = _dealt(mixed.where(F.col("picks") <= CHUNK))
+    if not main.where(F.col("picks") > CHUNK).isEmpty():
+        sets = stored(mixed.where(F.col("picks") > CHUNK).select("id", "class").distinct().join(known, "id"), "mixed")
+        meeting = meeting.union(_dealt(_rare_groups(sets, similarity)))
+    classes = merged(meeting)
 
     own = stored(distinct.join(classes, "id", "left").select("high", "low", F.coalesce("class", "id").alias("class")), "text-classes")
     found = drawn.select("id", "high", "low").join(own, ["high", "low"]).select("id", "class")
