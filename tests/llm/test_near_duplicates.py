@@ -90,6 +90,16 @@ def test_template_texts_never_meet_in_one_task(spark, monkeypatch):
     assert len(largest) == 2 and max(largest) < 5 * 16
 
 
+def test_repeated_lines_do_not_hide_a_copy(spark):
+    # Made-up texts: each second one repeats a line of the one before it a hundred times.
+    rows = []
+    for n in range(0, 20, 2):
+        words = [f"t{n}w{i}" for i in range(300)]
+        rows += [(n, " ".join(words)), (n + 1, " ".join(words + words[-10:] * 100))]
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: i - i % 2 for i in range(20)}
+
+
 def test_odd_rows_and_clashing_names(spark):
     text = " ".join(f"x{i}" for i in range(50))
     df = spark.createDataFrame([(1, text, 0, 0), (1, text, 0, 0), (None, text, 0, 0), (None, "alone", 0, 0)],

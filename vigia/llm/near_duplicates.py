@@ -4,8 +4,8 @@ Two texts are linked when at least ``SIMILARITY`` of their distinct shingles
 are shared; a class is everything that chains of links connect.
 
 1. Equal texts (word for word) are reduced to one, the one of the smallest id.
-2. Weighted minwise sketches are cut into bands; texts that agree in a band are
-   in one bucket (see `vigia.llm.sketches`).
+2. Minwise sketches, in which every distinct shingle weighs the same, are cut into
+   bands; texts that agree in a band are in one bucket (see `vigia.llm.sketches`).
 3. Within a bucket, texts whose whole sketches agree well enough are compared on
    the shingles themselves, the most alike first.
 
@@ -53,7 +53,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0)
         for piece in word_slices(utf8(batch.column(1))):
             texts = len(piece.text_start) - 1
-            drawn = sketch(texts, *shingles(piece), REGISTERS)
+            of, value, _ = shingles(piece)
+            drawn = sketch(texts, of, value, np.ones(len(of)), REGISTERS)
             full = np.flatnonzero(np.diff(piece.text_start))
             digests = np.frombuffer(b"".join(
                 xxhash.xxh3_128_digest(piece.packed(*span)) for span in
