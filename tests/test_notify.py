@@ -94,6 +94,25 @@ def test_digest_holds_every_row(spark):
     assert section["html"].count("<tr><td>") == 5000 and "<td>4999</td>" in section["html"]
 
 
+def test_long_digest_goes_out_in_numbered_parts(spark, scratch, monkeypatch):
+    folder = monitor(spark, scratch, "17/11/2026 06:05:00", "17/11/2026 06:05:00")
+    rows = spark.range(3000).select(
+        F.when(F.col("id") < 2900, "execucao").otherwise("empenhos").alias("report"),
+        F.when(F.col("id") % 3 == 0, "A").otherwise("B").alias("sigla_orgao"),
+        F.lit("p").alias("processo_sei"), F.format_string("n%04d", "id").alias("dotacao"),
+        F.lit("valLiquidado").alias("campo_alterado"), F.lit("a").alias("valor_anterior"),
+        F.lit("b").alias("valor_atualizado"), F.lit("").alias("detalhes"))
+    monkeypatch.setattr(notify, "SECTION_ROWS", 500)
+    monkeypatch.setattr(notify, "_materialized_reports", lambda *_: rows)
+    out = notify.notification_outbox(spark, folder, today="17/11/2026").collect()
+    assert sorted((r["row_no"], r["part"]) for r in out) == [(n, p) for n in (1, 4, 5) for p in range(1, 7)]
+    assert all(r["parts"] == 6 and r["subject"].endswith(f"({r['part']}/6)") for r in out)
+    assert max(r["digest_html"].count("<tr><td>") for r in out) < 750
+    for n in (1, 4, 5):
+        html = "".join(r["digest_html"] for r in out if r["row_no"] == n)
+        assert html.count("<tr><td>") == 3000 and all(f"<td>n{i:04d}</td>" in html for i in range(3000))
+
+
 def test_outbox_rows_carry_the_run(spark, scratch):
     folder = monitor(spark, scratch, "17/11/2026 06:05:00", "17/11/2026 06:05:00")
     runs = {r["run_id"] for r in notify.notification_outbox(spark, folder, today="17/11/2026").collect()}

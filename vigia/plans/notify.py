@@ -3,12 +3,12 @@
 A message goes out only when at least one report is dated today; it
 carries a digest of today's change reports and, as attachments, the
 snapshots of the fresh reports.  The outbox is a table of ready messages,
-one per valid recipient; delivery is left to the mail system.
+one per valid recipient (several when the digest is very long); delivery is left to the mail system.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vigia.functions.dates import parse_report_date
@@ -27,6 +27,9 @@ DEFAULT_GENDER = "M"
 DEFAULT_TODAY = "17/11/2026"
 DEFAULT_SUBJECT = "Relatório Atualizado"
 
+# A digest section has about so many rows at most; longer reports take several.
+SECTION_ROWS = 5000
+
 # Digest columns per report, as (label, report column), and section titles.
 DIGEST_COLUMNS = {
     "execucao": [("Sigla Órgão", "sigla_orgao"), ("Dotação", "dotacao"),
@@ -113,11 +116,21 @@ def digest_rows(budget_report: DataFrame, commitment_report: DataFrame) -> DataF
 
 
 def render_digest(rows: DataFrame, fresh_reports: DataFrame) -> DataFrame:
-    """One HTML section per fresh report, budget first, with every row of the report.
+    """HTML sections of the fresh reports, budget first, with every row of each report.
 
-    A message holds its digest as one text, so the rows of a report meet in
-    one value; they are few, as only changed lines are reported.
+    A report of more than ``SECTION_ROWS`` rows takes several sections, numbered
+    by ``part`` of ``parts``, so that no value holds a whole long report.  The
+    rows of an acronym stay together as far as they fit.
     """
+    whole = Window.partitionBy("report")
+    sizes = rows.groupBy("report", "sigla_orgao").agg(F.count(F.lit(1)).alias("n")).select(
+        "report", "sigla_orgao", "n", F.sum("n").over(whole).alias("total"),
+        (F.sum("n").over(whole.orderBy("sigla_orgao")) - F.col("n")).alias("before"))
+    parts = F.ceil(F.col("total") / SECTION_ROWS)
+    place = F.col("before") + F.pmod(F.xxhash64("row_key"), F.col("n"))
+    rows = rows.withColumn("row_key", F.monotonically_increasing_id()).join(
+        F.broadcast(sizes), ["report", "sigla_orgao"]).withColumns({
+            "parts": parts, "part": F.floor(place * parts / F.col("total")) + 1})
     sections = []
     for order, report in enumerate(["execucao", "empenhos"]):
         cols = DIGEST_COLUMNS[report]
@@ -126,15 +139,16 @@ def render_digest(rows: DataFrame, fresh_reports: DataFrame) -> DataFrame:
         cells = F.concat(*[F.concat(F.lit("<td>"), html_escape(F.col(c)), F.lit("</td>"))
                            for _, c in cols])
         keyed = r.select(F.concat(F.lit("<tr>"), cells, F.lit("</tr>")).alias("tr"),
-                         F.col("dotacao"), F.col("campo_alterado"), F.col("sigla_orgao"))
-        section = keyed.agg(F.array_join(F.transform(
+                         "dotacao", "campo_alterado", "sigla_orgao", "part", "parts", "total")
+        section = keyed.groupBy("part", "parts", "total").agg(F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("dotacao", "campo_alterado", "sigla_orgao", "tr"))),
-            lambda x: x["tr"]), "").alias("trs"), F.count(F.lit(1)).alias("total")).where(F.col("total") > 0)
+            lambda x: x["tr"]), "").alias("trs"))
+        number = F.when(F.col("parts") > 1, F.format_string(" (%d/%d)", "part", "parts")).otherwise("")
         header = "".join(f"<th>{label}</th>" for label, _ in cols)
         sections.append(section.select(
-            F.lit(order).alias("section"), F.lit(report).alias("report"),
+            F.lit(order).alias("section"), F.lit(report).alias("report"), "part", "parts",
             F.col("total").alias("rows_total"),
-            F.concat(F.lit(f"<h3>{DIGEST_TITLES[report]}</h3><table><thead><tr>{header}"
+            F.concat(F.lit(f"<h3>{DIGEST_TITLES[report]}"), number, F.lit(f"</h3><table><thead><tr>{header}"
                            "</tr></thead><tbody>"), F.col("trs"),
                      F.lit("</tbody></table>")).alias("html")))
     out = sections[0].unionByName(sections[1])
@@ -142,12 +156,12 @@ def render_digest(rows: DataFrame, fresh_reports: DataFrame) -> DataFrame:
 
 
 def digest_body(sections: DataFrame) -> DataFrame:
-    """All sections joined in order into one body, with ``has_changes``."""
-    return sections.agg(
+    """One body per part number: that part of each report, joined in order."""
+    return sections.groupBy("part").agg(
         F.coalesce(F.array_join(F.transform(
             F.array_sort(F.collect_list(F.struct("section", "html"))), lambda x: x["html"]), ""),
-            F.lit("")).alias("digest_html"),
-        (F.count(F.lit(1)) > 0).alias("has_changes"))
+            F.lit("")).alias("digest_html")).crossJoin(
+        F.broadcast(sections.agg(F.max("parts").alias("parts"))))
 
 
 # ---------------------------------------------------------------- named jobs
@@ -243,9 +257,12 @@ def notification_outbox(spark: SparkSession, root: str, today: str = DEFAULT_TOD
                         subject: str = DEFAULT_SUBJECT) -> DataFrame:
     """Ready-to-send messages: addressed rows with the shared digest body.
 
+    Each recipient gets one message, or on days with very many changes several,
+    numbered by ``part`` of ``parts``, which together hold every change.
+
     The gate (one row) is read first: when nothing goes out today the change
     reports are not computed at all.  ``run_id`` (the newest fresh run) lets a
-    consumer drop a message already sent for the same run.
+    consumer drop a message already sent for the same run and part.
     """
     valid = valid_recipients(spark, root)
     fresh = report_freshness(spark, root, today)
@@ -257,8 +274,10 @@ def notification_outbox(spark: SparkSession, root: str, today: str = DEFAULT_TOD
         .select(F.lit(today).alias("run_date"), "run_id")
     rows = _materialized_reports(spark, root, names) if names else _reports(spark, root, names)
     body = digest_body(render_digest(rows, fresh))
-    body = body.where(F.col("has_changes")).select(F.lit(today).alias("run_date"), "digest_html")
-    out = msgs.join(F.broadcast(body), "run_date").join(F.broadcast(latest), "run_date").select(
-        "row_no", "run_id", "run_date", "email", "salutation", "nome", "subject", "digest_html",
-        "attachments")
+    body = body.withColumn("run_date", F.lit(today))
+    number = F.when(F.col("parts") > 1, F.format_string(" (%d/%d)", "part", "parts")).otherwise("")
+    # The addresses travel to the bodies, which can be long.
+    out = body.join(F.broadcast(msgs), "run_date").join(F.broadcast(latest), "run_date").select(
+        "row_no", "run_id", "run_date", "email", "salutation", "nome",
+        F.concat("subject", number).alias("subject"), "digest_html", "attachments", "part", "parts")
     return out if names else out.where(F.lit(False))
