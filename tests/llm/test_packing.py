@@ -9,6 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from vigia.llm.packing import pack_documents, plan_sequences, token_pieces
+from vigia.llm.tokens import token_ids
 
 
 def expand(plan, counts):
@@ -49,6 +50,15 @@ def test_plans_are_valid_and_tight():
     assert check_plan({1: 5000, 2048: 3}, 2048)[0] == 6
 
 
+def test_special_tokens_keep_their_ids():
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert token_ids("a <|endoftext|> b", folder).tolist() == [64, 220, 50256, 275]
+    # Texts made up for the test; the last is too long a run for the faster encoder.
+    for text in ("", "<|endoftext|>", "<|endoftext|><|endoftext|>x", " <|endoftext|>\n\n end", "<|endof", "é" * 5000, "<|endoftext|>" + " " * 1_200_000 + "x"):
+        assert token_ids(text, folder).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_documents_round_trip(spark):
     folder = os.environ["TOKENIZER_DIR"]
     rnd = random.Random(1)
@@ -58,7 +68,6 @@ def test_documents_round_trip(spark):
     rows = [(i, t) for i, t in enumerate(texts)] + [(3, " \n\n")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     packed = pack_documents(df, capacity=256).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in packed:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import lru_cache
 
@@ -21,26 +22,26 @@ def _encoder(folder: str):
 
     with open(os.path.join(folder, RANKS), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, VOCABULARY), encoding="utf-8") as vocabulary:
+        special = {t["content"]: t["id"] for t in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
 def _fallback(folder: str):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(os.path.join(folder, VOCABULARY))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(folder, VOCABULARY))
 
 
 def token_ids(text: str, folder: str) -> np.ndarray:
-    """Ids of a text; strings that name special tokens are ordinary text.
+    """Ids of a text; a string that names a special token becomes that token.
 
     Both libraries give the same ids.  The faster one limits how far its
     split pattern may search, so the other takes texts that exceed it.
     """
     try:
-        return np.array(_encoder(folder).encode_ordinary(text), "<u4")
+        return np.array(_encoder(folder).encode(text, allowed_special="all"), "<u4")
     except BaseException as error:
         if isinstance(error, (KeyboardInterrupt, SystemExit, MemoryError, OSError)):
             raise
