@@ -30,6 +30,17 @@ def test_place_decides_where_the_text_is_silent(spark):
     assert not any(got[i]["accepted"] for i in (902, 903, 905))
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr("vigia.llm.language.SAMPLE_TEXTS", 400)
+    # Texts made up for the test: 0.5 % of them are in the second language.
+    rows = [(i, *(("hunden og katten er ute", "no") if i % 200 == 0 else ("the cat and the dog of it", "en")), "a.example") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    words = learn_languages(docs)
+    assert words.labels == ["en", "no"]
+    judged = identify_languages(document_evidence(docs), words).join(docs, "doc_id")
+    assert judged.where("accepted and language = lang").count() == 6000
+
+
 def test_pages_give_markup_and_host(spark):
     html = "<!doctype html><HTML class=x lang='fr-CA'><script>if (a<b) x</script><p>un mot</p><!-- no -->"
     df = spark.createDataFrame([(1, "https://www.shop.example.ca:80/x", html), (2, None, None)], "page_id long, url string, html string")

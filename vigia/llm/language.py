@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.evidence import WordEvidence, learn, sampled
+from vigia.llm.evidence import SAMPLE_TEXTS, WordEvidence, learn
 from vigia.llm.frames import stored, stored_in_batches
 
 # Texts of at least this certainty teach what declarations, addresses and sites are worth.
@@ -24,8 +24,9 @@ CERTAIN = 0.95
 # Pseudo-texts that pull a site towards its domain, and a domain towards the corpus.
 SMOOTHING = 20.0
 ACCEPTED = 0.6
-# A language needs this share of the labelled texts to be learned.
-LEAST_SHARE = 0.01
+# A language needs so many labelled texts to be learned, and gives so many at least if it has them.
+LEAST_TEXTS = 10
+LEAST_SAMPLE = 100
 
 
 def _softmax(scores: Column) -> Column:
@@ -37,13 +38,31 @@ def _plus(a: Column, b: Column) -> Column:
     return F.zip_with(a, b, lambda x, y: x + y)
 
 
+def _texts_per_language(counts: list[int]) -> float:
+    """How many texts each language gives, about ``SAMPLE_TEXTS`` in all; smaller ones give all they have."""
+    left, share = SAMPLE_TEXTS, float("inf")
+    for i, n in enumerate(sorted(counts)):
+        share = left / (len(counts) - i)
+        if n > share:
+            break
+        left -= n
+    return max(share, LEAST_SAMPLE)
+
+
 def learn_languages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "lang") -> WordEvidence:
-    """Word evidence for the languages that label a bounded sample of texts."""
-    known = sampled(docs.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull()), id_column)
-    counts = {r[0]: r[1] for r in known.groupBy(label_column).agg(F.count("*")).orderBy(F.desc("count(1)"), label_column).limit(200).collect()}
-    labels = sorted(k for k, n in counts.items() if n >= LEAST_SHARE * sum(counts.values()))
-    at = F.array_position(F.array(*map(F.lit, labels)), F.col(label_column)) - 1 if labels else F.lit(-1)
-    return learn(known.select(F.col(text_column).alias("text"), at.alias("label")).where("label >= 0"), labels)
+    """Word evidence for every language that labels ``LEAST_TEXTS`` texts, from a bounded sample of each."""
+    known = docs.where(F.col(label_column).isNotNull() & F.col(text_column).isNotNull())
+    counts = dict(sorted(map(tuple, known.groupBy(label_column).agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_TEXTS).collect())))
+    labels = list(counts)
+    if not labels:
+        return learn(known.select(F.col(text_column).alias("text"), F.lit(-1).alias("label")).limit(0), labels)
+    share = _texts_per_language(list(counts.values()))
+    # Chosen by a hash of the id, so that reruns agree.
+    limits = F.array(*[F.lit(int(min(1.0, share / n) * (1 << 40))).cast("long") for n in counts.values()])
+    at = (F.array_position(F.array(*map(F.lit, labels)), F.col(label_column)) - 1).cast("int")
+    taken = known.withColumn(label_column, at).where(F.col(label_column) >= 0).where(
+        F.pmod(F.xxhash64(F.lit(5), id_column), F.lit(1 << 40)) < F.get(limits, F.col(label_column)))
+    return learn(taken.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")), labels)
 
 
 def identify_languages(texts: DataFrame, words: WordEvidence) -> DataFrame:
