@@ -1,8 +1,8 @@
-"""Request tables, replayed fetches, snapshot runs and publishing."""
+"""Request tables, fetches, snapshot runs and publishing."""
 
 
 import brute
-from vigia.plans import landing
+from vigia.plans import budget_fetch, landing
 from vigia.sources.store import SnapshotStore
 
 
@@ -20,21 +20,22 @@ def test_budget_request_table_rules(spark, odd):
         assert "codDespesa" not in p and "despesa" not in p
 
 
-def test_replayed_fetch_answers_with_the_newest_landing(spark, sf001):
-    landed = landing.fetch_api_responses(spark, sf001).collect()
+def test_fetch_answers_with_the_newest_landing(spark, sf001):
+    landed = budget_fetch.fetch_api_responses(spark, sf001).collect()
     api = brute.load(sf001, "api_responses")
     run = api[api["endpoint"] == "despesas"]["run_id"].max()
-    api = api[api["run_id"] == run]
     newest = {}
-    for _, row in api.iterrows():
-        key = (row["endpoint"], tuple(sorted(dict(row["params"]).items())))
-        newest[key] = max(newest.get(key, -1), row["request_seq"])
-    answered = [r for r in landed if r["request_seq"] is not None]
+    for _, row in api[api["run_id"] == run].sort_values("request_seq").iterrows():
+        newest[row["endpoint"], tuple(sorted(dict(row["params"]).items()))] = row
+    answered = 0
+    for r in landed:
+        own = newest.get((r["endpoint"], tuple(sorted(r["params"].items()))))
+        if own is None:
+            assert r["status"] is None and r["body"] is None and r["error"] == "no landed response"
+        else:
+            answered += 1
+            assert (r["body"], r["error"]) == (own["body"], own["error"])
     assert answered
-    for r in answered:
-        assert r["request_seq"] == newest[(r["endpoint"], tuple(sorted(r["params"].items())))]
-    unanswered = [r for r in landed if r["request_seq"] is None]
-    assert all(r["error"] == "no landed response" for r in unanswered)
 
 
 def test_commitment_snapshot_run_widens_attachments(spark, sf001, scratch):

@@ -6,8 +6,9 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from vigia.plans.payment_fetch import fetch_payments, landed_service, live_service, payment_fetch_run
+from vigia.plans.payment_fetch import fetch_payments, payment_fetch_run
 from vigia.plans.payments import payment_requests
+from vigia.sources.fetch import landed_service, live_service
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 

@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigia.plans import budget, commitments, daily, landing, notify, payment_fetch, payments, reconciliation, sheets
+from vigia.plans import (budget, budget_fetch, commitments, daily, landing, notify, payment_fetch, payments, reconciliation,
+                         sheets)
 from vigia.streaming import incremental, ingest
 
 Job = Callable[..., DataFrame]
@@ -59,7 +60,8 @@ JOBS: dict[str, Job] = {
     "budget_snapshot_run": landing.budget_snapshot_run,
     "commitment_snapshot_run": landing.commitment_snapshot_run,
     "publish_snapshots": landing.publish_snapshots,
-    "fetch_api_responses": landing.fetch_api_responses,
+    "fetch_api_responses": budget_fetch.fetch_api_responses,
+    "budget_fetch_resumed": budget_fetch.budget_fetch_resumed,
     "daily_monitoring_run": daily.daily_monitoring_run,
     # payment chain
     "normalized_codes": payments.normalized_codes,

@@ -23,7 +23,6 @@ from vigia.operators.records import (BUDGET_MEASURES, BUDGET_RECORD, COMMITMENT_
                                      explode_elements, parse_records, widen_attachments)
 from vigia.plans.budget import budget_balance
 from vigia.session import checkpoint_root, work_folder
-from vigia.sources.fetch import replay_responses
 from vigia.sources.requests import budget_request_table as build_budget_requests
 from vigia.sources.requests import commitment_page_requests as build_page_requests
 from vigia.sources.requests import budget_request_params, params_key
@@ -422,29 +421,3 @@ def publish_snapshots(spark: SparkSession, root: str, run_id: str | None = None,
     for dest in destinations[1:]:
         SnapshotStore(spark, dest).write("execucao", run_id, written)
     return _stored_or_empty(first, "execucao", run_id, snap).select(*PUBLISHED_COLUMNS)
-
-
-def fetch_api_responses(spark: SparkSession, root: str, run_id: str | None = None,
-                        out_root: str | None = None) -> DataFrame:
-    """Land run R's budget and page requests once, answering from the landed store.
-
-    The request tables are built from the watch list and the page counts,
-    and each request is answered by the newest landed response with the same
-    parameters (an equi-join); a request never answered lands as an error
-    row.  The landing is written once and returned as read back, so later
-    steps never trigger the requests again.  Against the live service, pass
-    the same request tables to ``vigia.sources.fetch.fetch_responses`` with
-    an ``HttpTransport``.
-    """
-    responses = _landing(spark, root)
-    run_id = _run_or_latest(responses, "despesas", run_id)
-    period = run_periods(responses.where(F.col("run_id") == run_id)).first()
-    budget = build_budget_requests(read_table(spark, root, "watchlist"),
-                                   period["ano"], period["mes"]).select("endpoint", "params")
-    pages = build_page_requests(responses).where(F.col("run_id") == run_id) \
-        .select(F.lit("empenhos").alias("endpoint"), "params")
-    target = f"{(out_root or work_folder(spark, 'landing')).rstrip('/')}/run_id={run_id}"
-    replay_responses(budget.unionByName(pages), responses, run_id).drop("run_id") \
-        .write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).withColumn("run_id", F.lit(run_id)).select(
-        "request_seq", "run_id", "endpoint", "params", "status", "body", "error", "fetched_at")

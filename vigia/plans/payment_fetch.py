@@ -2,13 +2,12 @@
 
 Settlements are asked for first, as their numbers are part of what is then asked
 about payables.  Every answer is landed once, before anything reads it, and a
-failed request is a row like any other.
+failed request is a row like any other.  A second call with the same ``out_root``
+asks only what has no usable answer yet.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,46 +16,17 @@ from vigia.operators.records import classify_responses, explode_elements, parse_
 from vigia.operators.runs import stored_runs
 from vigia.plans.payments import current_commitments, payables_asked, request_keys, settlements_asked
 from vigia.session import work_folder
-from vigia.sources.fetch import Transport, fetch_responses
-from vigia.sources.requests import params_key
+from vigia.sources.fetch import Service, landed_service
+from vigia.sources.ledger import AnswerLedger
 from vigia.sources.tables import read_table
 
-# Answers each row of ``endpoint`` and ``params`` with ``status``, ``body`` and ``error`` beside them.
-Service = Callable[[DataFrame], DataFrame]
-
-
-def live_service(transport: Transport, run_id: str, partitions: int = 8) -> Service:
-    """The remote service, called by at most ``partitions`` tasks at a time.
-
-    Credentials stay with the transport, which reads them where it runs.
-    """
-    return lambda requests: fetch_responses(requests, transport, run_id, partitions)
-
-
-def landed_service(responses: DataFrame) -> Service:
-    """Stands in for the service: the newest landed response to exactly the same request."""
-    newest = responses.groupBy("endpoint", params_key(F.col("params")).alias("key")).agg(F.max("request_seq").alias("request_seq"))
-    answers = responses.select("request_seq", "status", "body", "error")
-
-    def answer(requests: DataFrame) -> DataFrame:
-        return (requests.withColumn("key", params_key(F.col("params"))).join(newest, ["endpoint", "key"], "left")
-                .join(answers, "request_seq", "left")
-                .select("endpoint", "params", "status", "body",
-                        F.when(F.col("request_seq").isNull(), F.lit("no landed response")).otherwise(F.col("error")).alias("error")))
-
-    return answer
-
 
 def _landed(requests: DataFrame, service: Service, folder: str) -> DataFrame:
-    """Ask every request once; the requests with their answers, as written below ``folder``."""
+    """Ask what has no usable answer below ``folder`` yet; all requests with their answers."""
     spark = requests.sparkSession
-    requests.write.parquet(f"{folder}/requests")
-    asked = spark.read.schema(requests.schema).parquet(f"{folder}/requests")
-    service(asked.select("endpoint", "params")).write.parquet(f"{folder}/answers")
-    answers = spark.read.parquet(f"{folder}/answers").select(
-        "endpoint", params_key(F.col("params")).alias("key"), "status", "body", "error")
-    return (asked.withColumn("key", params_key(F.col("params"))).join(answers, ["endpoint", "key"], "left")
-            .select(*requests.columns, "status", "body", "error"))
+    ledger = AnswerLedger(spark, folder)
+    ledger.ask(requests, service)
+    return ledger.answered(requests).select(*requests.columns, "status", "body", "error")
 
 
 def fetch_payments(commitments: DataFrame, service: Service, year: int, out_root: str) -> DataFrame:
@@ -74,8 +44,8 @@ def payment_fetch_run(spark: SparkSession, root: str, year: int = 2026, run_id:
                       service: Service | None = None, out_root: str | None = None) -> DataFrame:
     """Ask for a run's settlements and payables and land every answer once, failures too.
 
-    Without a ``service`` the run's landed responses answer; see `live_service`
-    for the remote one.
+    Without a ``service`` the run's landed responses answer; see
+    `vigia.sources.fetch.live_service` for the remote one.
     """
     commitments = read_table(spark, root, "commitment_snapshots")
     run_id = run_id or max(stored_runs(commitments), default=None)

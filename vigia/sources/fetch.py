@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vigia.sources.requests import params_key
+
 LANDING_SCHEMA = ("request_seq long, run_id string, endpoint string, "
                   "params map<string,string>, status int, body string, "
                   "error string, fetched_at timestamp")
@@ -28,6 +30,9 @@ LANDING_SCHEMA = ("request_seq long, run_id string, endpoint string, "
 # A transport answers (endpoint, params) with (status, body, error).
 Transport = Callable[[str, dict], tuple]
 
+# A service answers each row of ``endpoint`` and ``params`` with ``status``, ``body`` and ``error`` beside them.
+Service = Callable[[DataFrame], DataFrame]
+
 
 class HttpTransport:
     """GET ``base_url + endpoint`` with the parameters as a query string.
@@ -96,29 +101,23 @@ def fetch_responses(requests: DataFrame, transport: Transport, run_id: str,
         _fetch_batches(transport), LANDING_SCHEMA)
 
 
-def replay_responses(requests: DataFrame, landed: DataFrame, run_id: str) -> DataFrame:
-    """Answer ``requests`` from an earlier landing of the same run.
+def live_service(transport: Transport, run_id: str, partitions: int = 8) -> Service:
+    """The remote service, called by at most ``partitions`` tasks at a time.
 
-    Each distinct request lands once with the newest landed response to the same
-    endpoint and parameters, under that response's number; a request never
-    landed gives a row with null status, an error text and a new number.  Used to re-land a run (for example after a restart)
-    without calling the service again; it is an equi-join, not a fetch.
+    Credentials stay with the transport, which reads them where it runs.
     """
-    from vigia.sources.requests import params_key
-
-    latest = (landed.where(F.col("run_id") == run_id)
-              .withColumn("_pk", params_key(F.col("params")))
-              .groupBy("endpoint", "_pk")
-              .agg(F.max_by(F.struct("request_seq", "status", "body", "error", "fetched_at"),
-                            "request_seq").alias("hit")))
-    last = landed.agg(F.max("request_seq")).first()[0] or 0
-    keyed = requests.withColumn("_pk", params_key(F.col("params"))).dropDuplicates(["endpoint", "_pk"])
-    joined = keyed.join(latest, ["endpoint", "_pk"], "left")
-    return joined.select(
-        F.coalesce("hit.request_seq", F.lit(last) + 1 + F.monotonically_increasing_id()).alias("request_seq"),
-        F.lit(run_id).alias("run_id"), "endpoint", "params",
-        F.col("hit.status").alias("status"), F.col("hit.body").alias("body"),
-        F.when(F.col("hit").isNull(), F.lit("no landed response"))
-        .otherwise(F.col("hit.error")).alias("error"),
-        F.col("hit.fetched_at").alias("fetched_at"),
-    )
+    return lambda requests: fetch_responses(requests, transport, run_id, partitions)
+
+
+def landed_service(responses: DataFrame) -> Service:
+    """Stands in for the service: the newest landed response to exactly the same request."""
+    newest = responses.groupBy("endpoint", params_key(F.col("params")).alias("key")).agg(F.max("request_seq").alias("request_seq"))
+    answers = responses.select("request_seq", "status", "body", "error")
+
+    def answer(requests: DataFrame) -> DataFrame:
+        return (requests.withColumn("key", params_key(F.col("params"))).join(newest, ["endpoint", "key"], "left")
+                .join(answers, "request_seq", "left")
+                .select("endpoint", "params", "status", "body",
+                        F.when(F.col("request_seq").isNull(), F.lit("no landed response")).otherwise(F.col("error")).alias("error")))
+
+    return answer
