@@ -122,3 +122,33 @@ def test_report_stream_over_unchanged_runs_is_empty(spark, scratch):
     folder = write_tables(spark, f"{scratch}/in", budget=rows)
     got = incremental.incremental_budget_changes(spark, folder, work=f"{scratch}/work").collect()
     assert {r["run_id"] for r in got} == {"20261103T0605"}
+
+
+def test_runs_are_reported_once_and_only_when_complete(spark, scratch):
+    from builders import budget_row, write_tables
+    from vigia.sources.store import SnapshotStore
+
+    runs = ["20261101T0605", "20261102T0605", "20261103T0605"]
+    line = "30.1.1.1.1.1.1.00.1.005.000"
+    rows = [budget_row(r, 10 * i + n, f"{line}{n}", valDisponivel=i) for i, r in enumerate(runs) for n in range(3)]
+    folder = write_tables(spark, f"{scratch}/in", budget=rows)
+    table = spark.read.parquet(f"{folder}/budget_snapshots.parquet")
+    # The last run arrives first, the others in two parts each.
+    parts = [(2, 0, 9), (1, 0, 2), (0, 0, 1), (1, 2, 9), (0, 1, 9)]
+    os.makedirs(f"{scratch}/parts")
+    for i, (run, low, high) in enumerate(parts):
+        write_file(table.where((F.col("run_id") == runs[run]) & (F.col("row_seq") % 10).between(low, high - 1)), f"{scratch}/parts/budget_snapshots-{i}.parquet")
+    sizes = table.groupBy("run_id").agg(F.count("*").alias("rows"))
+    stream = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", "1").parquet(f"{scratch}/parts")
+    incremental.incremental_changes_stream(stream, read_table(spark, folder, "watchlist"), "budget", f"{scratch}/out", f"{scratch}/ck",
+                                           markers=lambda: sizes).awaitTermination()
+    reported = SnapshotStore(spark, f"{scratch}/out/reports", key="batch_id").read("reported").collect()
+    assert sorted((r["reported"], r["baseline"], int(r["batch_id"])) for r in reported) == [(runs[1], runs[0], 4), (runs[2], runs[1], 4)]
+    assert same_rows(incremental.collected_reports(spark, f"{scratch}/out", "budget"), budget.budget_change_history(spark, folder))
+
+
+def test_complete_runs_stop_at_the_first_gap():
+    announced = {"a": 2, "b": 1, "c": 3}
+    assert incremental.complete_runs({"a": 2, "c": 3}, announced) == ["a"]
+    assert incremental.complete_runs({"a": 2, "b": 1, "c": 3, "d": 9}, announced) == ["a", "b", "c"]
+    assert incremental.complete_runs({"b": 1}, None) == ["b"]

@@ -44,6 +44,25 @@ def history_pairs(runs: Sequence[str]) -> dict[str, str | None]:
     return {c: p for p, c in zip(ordered, ordered[1:])}
 
 
+def first_values(df: DataFrame, value: str, present: bool = False, run_col: str = "run_id", order: str = "row_seq") -> DataFrame:
+    """``value`` of each run's first row, or with ``present`` of its first row that has one.
+
+    Rows are found by their numbers, one for each run, so that only those numbers
+    are aggregated and the texts are read with a filter that reaches the scan.
+    """
+    number = F.when(F.col(value).isNotNull(), F.col(order)) if present else F.col(order)
+    firsts = {r[0]: r[1] for r in df.groupBy(run_col).agg(F.min(number)).collect()}
+    runs = df.sparkSession.createDataFrame([(r,) for r in firsts], f"{run_col} string")
+    known = {r: n for r, n in firsts.items() if r is not None and n is not None}
+    if not known:
+        return runs.withColumn(value, F.lit(None).cast(df.schema[value].dataType))
+    own = F.element_at(F.create_map(*[F.lit(x) for pair in known.items() for x in pair]), F.col(run_col))
+    # Rows tied on their number are copies.
+    found = (df.where(F.col(run_col).isin(sorted(known)) & F.col(order).isin(sorted(known.values())) & (F.col(order) == own))
+             .select(run_col, value).dropDuplicates([run_col]))
+    return runs.join(found, run_col, "left")
+
+
 def _roles(pairs: Mapping[str, str | None]) -> dict[str, list[tuple[str, bool]]]:
     roles: dict[str, list[tuple[str, bool]]] = {}
     for c, p in pairs.items():

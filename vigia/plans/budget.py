@@ -23,7 +23,7 @@ from vigia.operators.frames import keep_last, order_columns
 from vigia.operators.lookup import acronym_lookups as build_lookups
 from vigia.operators.lookup import AcronymLookups, attach_acronym_from_key
 from vigia.operators.records import BUDGET_MEASURES
-from vigia.operators.runs import (align_runs, current_pair, history_pairs, key_churn,
+from vigia.operators.runs import (align_runs, current_pair, first_values, history_pairs, key_churn,
                                   stored_runs)
 from vigia.sources.tables import read_table
 
@@ -119,14 +119,10 @@ def run_stamps(snapshots: DataFrame, runs: list[str]) -> DataFrame:
     number of runs); runs without any stamp fall back to the time named by
     the run id.
     """
-    firsts = (snapshots.where(F.col("run_id").isin(runs))
-              .groupBy("run_id")
-              .agg(F.min_by("data_hora_extracao",
-                            F.when(F.col("data_hora_extracao").isNotNull(), F.col("row_seq")))
-                   .alias("stamp")))
+    firsts = first_values(snapshots.where(F.col("run_id").isin(runs)), "data_hora_extracao", present=True)
     return firsts.select(
         F.col("run_id").alias("_stamp_run"),
-        F.coalesce(to_day_first_stamp(F.col("stamp")), run_id_stamp(F.col("run_id"))).alias("_stamp"))
+        F.coalesce(to_day_first_stamp(F.col("data_hora_extracao")), run_id_stamp(F.col("run_id"))).alias("_stamp"))
 
 
 def attach_stamp(rows: DataFrame, stamps: DataFrame, out: str = "data_hora_extracao") -> DataFrame:

@@ -19,10 +19,12 @@ from vigia.functions.money import MONEY, amount_or_zero, format_brl
 from vigia.functions.text import clean_text
 from vigia.operators.frames import keep_last, order_columns
 from vigia.operators.lookup import acronym_lookups as build_lookups
-from vigia.operators.lookup import AcronymLookups, attach_acronym_from_key
+from vigia.operators.lookup import attach_acronym_from_key
 from vigia.operators.runs import (align_runs, current_pair, history_pairs, key_churn,
                                   stored_runs)
+from vigia.operators.sizing import broadcast_if_small
 from vigia.plans.budget import attach_stamp, run_stamps
+from vigia.session import materialized
 from vigia.sources.tables import read_table
 
 # A new item is reported under this field, carrying the total committed amount.
@@ -82,10 +84,22 @@ def cell_changes(aligned: DataFrame, measures: list[str]) -> DataFrame:
     return both.select("report_run", "item_key", F.inline(changed))
 
 
-def commitment_changes(aligned: DataFrame, measures: list[str], lookups: AcronymLookups,
-                       stamps: DataFrame, added_field: str = ADDED_FIELD,
-                       added_source: str = ADDED_SOURCE) -> DataFrame:
-    """Commitment change report rows with ``run_id``.
+def align_fingerprints(snapshots: DataFrame, pairs: Mapping[str, str | None],
+                       measures: list[str]) -> DataFrame:
+    """As `align_commitments`, with numbers only: an item is known by two hashes of its key.
+
+    ``cur.row_seq`` names the row that holds the item's texts.
+    """
+    key = item_key(F.col("codEmpenho"), F.col("dotacao_completa"))
+    norm = snapshots.select("run_id", "row_seq", "codEmpenho", "dotacao_completa",
+                            *[amount_or_zero(F.col(m)).alias(m) for m in measures])
+    return align_runs(norm, {"item_a": F.xxhash64(key), "item_b": F.xxhash64(F.lit(1), key)},
+                      ["row_seq", *measures], pairs)
+
+
+def changed_cells(aligned: DataFrame, measures: list[str], added_field: str = ADDED_FIELD,
+                  added_source: str = ADDED_SOURCE) -> DataFrame:
+    """New items and changed money fields of aligned items, each with the number of its current row.
 
     A new item is reported under ``added_field`` carrying the value of
     ``added_source`` (by default the net committed label with the total
@@ -102,28 +116,34 @@ def commitment_changes(aligned: DataFrame, measures: list[str], lookups: Acronym
         lines = F.when(F.col("prev").isNull(), lines).otherwise(changed)
     else:
         lines = F.when(F.col("prev").isNull(), lines)
-    rows = aligned.where(F.col("cur").isNotNull()).select("report_run", "cur", F.inline(lines)).select(
-        F.col("report_run").alias("run_id"),
-        clean_text(F.col("cur.codProcesso")).alias("processo_sei"),
-        clean_text(F.col("cur.dotacao_completa")).alias("dotacao"),
-        clean_text(F.col("cur.codEmpenho")).alias("cod_empenho"),
-        clean_text(F.col("cur.numeroOriginalContrato")).alias("numero_contrato"),
-        F.col("field").alias("campo_alterado"),
-        format_brl(F.col("prev")).alias("valor_anterior"),
-        format_brl(F.col("cur_value")).alias("valor_atualizado"),
-    )
-    rows = attach_acronym_from_key(rows, F.col("dotacao"), lookups)
-    rows = attach_stamp(rows, stamps)
-    return order_columns(rows, ["run_id", *REPORT_COLUMNS])
+    return aligned.where(F.col("cur").isNotNull()).select(
+        F.col("report_run").alias("run_id"), F.col("cur.row_seq").alias("row_seq"), F.inline(lines))
 
 
 def change_report(snapshots: DataFrame, watchlist: DataFrame,
                   pairs: Mapping[str, str | None]) -> DataFrame:
-    """Commitment change rows for every ``{C: P}`` of ``pairs``."""
+    """Commitment change rows for every ``{C: P}`` of ``pairs``, with ``run_id``.
+
+    Items are compared by their numbers; texts are read only for rows that changed.
+    """
     measures = measure_columns(snapshots)
-    aligned = align_commitments(snapshots, pairs, measures)
-    stamps = run_stamps(snapshots, sorted(pairs))
-    return commitment_changes(aligned, measures, build_lookups(watchlist), stamps)
+    changed = broadcast_if_small(materialized(changed_cells(align_fingerprints(snapshots, pairs, measures), measures)))
+    texts = snapshots.where(F.col("run_id").isin(sorted(pairs))).select("run_id", "row_seq", *DESCRIPTIVE)
+    # Rows tied on their number are copies.
+    found = texts.join(changed, ["run_id", "row_seq"]).dropDuplicates(["run_id", "row_seq", "field"])
+    rows = found.select(
+        "run_id",
+        clean_text(F.col("codProcesso")).alias("processo_sei"),
+        clean_text(F.col("dotacao_completa")).alias("dotacao"),
+        clean_text(F.col("codEmpenho")).alias("cod_empenho"),
+        clean_text(F.col("numeroOriginalContrato")).alias("numero_contrato"),
+        F.col("field").alias("campo_alterado"),
+        format_brl(F.col("prev")).alias("valor_anterior"),
+        format_brl(F.col("cur_value")).alias("valor_atualizado"),
+    )
+    rows = attach_acronym_from_key(rows, F.col("dotacao"), build_lookups(watchlist))
+    rows = attach_stamp(rows, run_stamps(snapshots, sorted(pairs)))
+    return order_columns(rows, ["run_id", *REPORT_COLUMNS])
 
 
 # ---------------------------------------------------------------- named jobs

@@ -26,7 +26,7 @@ from vigia.operators.runs import stored_runs
 from vigia.plans import budget, commitments
 from vigia.plans.landing import build_budget_snapshot, build_commitment_snapshot, run_counts
 from vigia.operators.sizing import spread
-from vigia.session import checkpoint_root, work_folder
+from vigia.session import materialized, work_folder
 from vigia.sources.store import SnapshotStore
 from vigia.sources.tables import read_table
 
@@ -73,8 +73,7 @@ def monitoring_cycle(spark: SparkSession, root: str, run_id: str | None = None,
     staging = SnapshotStore(spark, f"{store.root}/staging")
     # The run's responses are parsed and classified once, for the counts and
     # for both snapshots.
-    checkpoint_root(spark)
-    run = classify_responses(spread(responses.where(F.col("run_id") == run_id))).checkpoint(eager=True)
+    run = materialized(classify_responses(spread(responses.where(F.col("run_id") == run_id))))
 
     store.write("run_counts", run_id, run_counts(run), allow_empty=True)
 

@@ -17,12 +17,13 @@ from vigia.functions.money import parse_br_number
 from vigia.operators.frames import order_columns
 from vigia.operators.lookup import acronym_lookups as build_lookups
 from vigia.operators.lookup import agency_code, attach_acronym, project_code
+from vigia.operators.nested import flatten_objects
 from vigia.operators.sizing import spread
 from vigia.operators.records import (BUDGET_MEASURES, BUDGET_RECORD, COMMITMENT_RECORD,
                                      classify_responses, collapse_attachments, discover_fields,
                                      explode_elements, parse_records, widen_attachments)
 from vigia.plans.budget import budget_balance
-from vigia.session import checkpoint_root, work_folder
+from vigia.session import materialized, work_folder
 from vigia.sources.requests import budget_request_table as build_budget_requests
 from vigia.sources.requests import commitment_page_requests as build_page_requests
 from vigia.sources.requests import budget_request_params, params_key
@@ -129,16 +130,6 @@ def _run_or_latest(responses: DataFrame, endpoint: str, run_id: str | None) -> s
     return row[0] if row else None
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute once and cut the lineage in the shared checkpoint folder.
-
-    Used where a plan is read by a discovery job (record fields, attachment
-    keys) and again by the write, so JSON is parsed once per run.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: str) -> DataFrame:
     """Budget execution snapshot of one run from the watch list and landed responses.
 
@@ -164,7 +155,7 @@ def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: st
                 .select("line_seq", "contrato_gestao", "secretaria", "dotacao",
                         "dotacao_exclusiva", F.col("r._elements").alias("_elements"),
                         F.lit("ok").alias("triage")))
-    elements = _materialize(explode_elements(answered, ["line_seq", "contrato_gestao", "secretaria",
+    elements = materialized(explode_elements(answered, ["line_seq", "contrato_gestao", "secretaria",
                                                         "dotacao", "dotacao_exclusiva"]))
     extras = discover_fields(elements)
     records = parse_records(elements, BUDGET_RECORD, extras)
@@ -187,7 +178,7 @@ def build_commitment_snapshot(watchlist: DataFrame, responses: DataFrame,
     run = responses.where(F.col("run_id") == run_id)
     period = run_periods(run).first()
     stamp = period["stamp"] if period else None
-    elements = _materialize(commitment_elements(run))
+    elements = materialized(commitment_elements(run))
     records = parse_records(elements, COMMITMENT_RECORD, discover_fields(elements), money_prefix="val")
     codes = [F.col(c) for c in ("codOrgao", "codUnidade", "codFuncao", "codSubFuncao",
                                 "codPrograma", "codProjetoAtividade", "codCategoria",
@@ -198,7 +189,7 @@ def build_commitment_snapshot(watchlist: DataFrame, responses: DataFrame,
         "attachments": collapse_attachments(F.col("anexos")),
         "row_seq": _row_order("request_seq"),
     })
-    snap = widen_attachments(_materialize(snap.drop("anexos")), "attachments")
+    snap = widen_attachments(materialized(snap.drop("anexos")), "attachments")
     snap = attach_acronym(snap, agency_code(F.col("codOrgao")),
                           F.when(F.col("codProjetoAtividade").isNotNull(),
                                  project_code(F.col("codProjetoAtividade"))),
@@ -243,6 +234,16 @@ def unpack_commitment_records(spark: SparkSession, root: str) -> DataFrame:
                                 "valTotalEmpenhado", "anexos"])
 
 
+def unpack_nested_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of all landed records as its own typed column, those of nested objects too.
+
+    Fields and types are those that the responses hold, so fields that the
+    service adds appear by themselves; arrays stay nested.
+    """
+    responses = classify_responses(_landing(spark, root))
+    return flatten_objects(materialized(explode_elements(responses, ["request_seq", "run_id", "endpoint"])), "_element")
+
+
 def parse_br_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Money fields that arrived as text, read in Brazilian style."""
     c = classify_responses(_landing(spark, root).where(

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from vigia.functions.dates import parse_report_date
 from vigia.functions.text import salutation, strip_ws
+from vigia.operators.runs import first_values
 from vigia.plans import budget, commitments
-from vigia.session import checkpoint_root
+from vigia.session import materialized
 from vigia.sources.tables import read_table
 
 # Report names and the snapshot tables that date them.
@@ -58,8 +59,7 @@ def clean_recipients(recipients: DataFrame) -> DataFrame:
 
 def report_dates(snapshots: DataFrame, report: str) -> DataFrame:
     """Date of each run of a report from the stamp of its first row."""
-    first = snapshots.groupBy("run_id").agg(
-        F.min_by("data_hora_extracao", "row_seq").alias("stamp"))
+    first = first_values(snapshots, "data_hora_extracao").withColumnRenamed("data_hora_extracao", "stamp")
     return first.select(F.lit(report).alias("report"), "run_id", "stamp",
                         parse_report_date(F.col("stamp")).alias("report_date"))
 
@@ -215,8 +215,7 @@ def _materialized_reports(spark: SparkSession, root: str, names) -> DataFrame:
     The digest reads them several times (row totals, shown rows), so the
     lineage is cut in the shared checkpoint folder.
     """
-    checkpoint_root(spark)
-    return _reports(spark, root, names).checkpoint(eager=True)
+    return materialized(_reports(spark, root, names))
 
 
 def _fresh_names(fresh: DataFrame) -> list[str]:

@@ -70,6 +70,20 @@ def _objects(answers: DataFrame, declared: list[tuple[str, str]]) -> DataFrame:
     return parse_records(elements, declared).drop("pos")
 
 
+def _answered(commitments: DataFrame, answers: DataFrame, year: int) -> DataFrame:
+    params = F.col("params")
+    general = answers.where((params["nrNLP"] == "") & (params["numeroEmpenho"] == "") & (params["nrProcesso"] == "")
+                            & (params["anoEmpenho"] == str(year)))
+    asked = general.select("run_id", digits_only(params["cnpjCpfCredor"]).alias("creditor")).distinct()
+    known = commitments.select("run_id", digits_only(F.col("numCpfCnpj")).alias("creditor")).distinct()
+    return known.join(asked, ["run_id", "creditor"], "left_semi")
+
+
+def answered_creditors(commitments: DataFrame, responses: DataFrame, year: int) -> DataFrame:
+    """Each run's creditors whose general payables request has a readable answer, as ``run_id`` and ``creditor``."""
+    return _answered(commitments, usable_answers(responses.where(F.col("endpoint") == "CompromissosPagar")), year)
+
+
 def payables_over_time(commitments: DataFrame, responses: DataFrame, year: int) -> DataFrame:
     """Distinct payables of each run's creditors, as that run's answers tell them.
 
@@ -77,12 +91,7 @@ def payables_over_time(commitments: DataFrame, responses: DataFrame, year: int)
     the keyed requests alone would show only a part.
     """
     answers = usable_answers(responses.where(F.col("endpoint") == "CompromissosPagar"))
-    params = F.col("params")
-    general = answers.where((params["nrNLP"] == "") & (params["numeroEmpenho"] == "") & (params["nrProcesso"] == "")
-                            & (params["anoEmpenho"] == str(year)))
-    asked = general.select("run_id", digits_only(params["cnpjCpfCredor"]).alias("creditor")).distinct()
-    known = commitments.select("run_id", digits_only(F.col("numCpfCnpj")).alias("creditor")).distinct()
-    scope = broadcast_if_small(known.join(asked, ["run_id", "creditor"], "left_semi"))
+    scope = broadcast_if_small(_answered(commitments, answers, year))
     records = _objects(answers, PAYABLE_RECORD).where(F.col("anoEmpenho") == year)
     return distinct_rows(records.withColumn("creditor", digits_only(F.col("cnpjCpfCredor")))
                          .join(scope, ["run_id", "creditor"], "left_semi").select("run_id", *PAYABLE_COLUMNS))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app: str = "vigia", master: str | None = None,
@@ -54,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Compute once and cut the lineage in the shared checkpoint folder.
+
+    For a plan that several jobs read, such as one that discovers fields and
+    one that writes them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
