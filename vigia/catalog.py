@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigia.plans import (budget, budget_fetch, commitments, daily, landing, notify, payment_fetch, payments, reconciliation,
+from vigia.plans import (budget, budget_fetch, commitments, daily, history, landing, notify, payment_fetch, payments, reconciliation,
                          sheets)
 from vigia.streaming import incremental, ingest
 
@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "unanswered_budget_lines": landing.unanswered_budget_lines,
     "unpack_budget_records": landing.unpack_budget_records,
     "unpack_commitment_records": landing.unpack_commitment_records,
+    "unpack_nested_records": landing.unpack_nested_records,
     "parse_br_amounts": landing.parse_br_amounts,
     "numeric_column_profile": landing.numeric_column_profile,
     "budget_request_table": landing.budget_request_table,
@@ -78,6 +79,9 @@ JOBS: dict[str, Job] = {
     "payment_fetch_run": payment_fetch.payment_fetch_run,
     "payment_chain_by_run": reconciliation.payment_chain_by_run,
     "commitment_payment_balance": reconciliation.commitment_payment_balance,
+    "payable_change_history": history.payable_change_history,
+    "budget_line_periods": history.budget_line_periods,
+    "contract_position_report": history.contract_position_report,
     # notification
     "valid_recipients": notify.valid_recipients,
     "recipient_salutations": notify.recipient_salutations,

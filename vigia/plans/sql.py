@@ -483,7 +483,37 @@ BUDGET_REQUEST_TABLE_SQL = (
 )
 
 # Reference SQL by job name.
+BUDGET_MEASURES = ["valOrcadoInicial", "valSuplementado", "valReduzido", "valOrcadoAtualizado", "valCongelado", "valDescongelado",
+                   "valDisponivel", "valReservado", "valCanceladoReserva", "valReservadoLiquido", "valTotalEmpenhado",
+                   "valAnuladoEmpenho", "valEmpenhadoLiquido", "valLiquidado", "valPagoExercicio", "valPagoRestos"]
+
+_LAST_BUDGET_ROWS = ("last AS (SELECT * FROM budget_snapshots QUALIFY "
+                     "row_number() OVER (PARTITION BY run_id, dotacao ORDER BY row_seq DESC) = 1)")
+
+BUDGET_LINE_PERIODS_SQL = (
+    "WITH " + _LAST_BUDGET_ROWS + ", flat AS (SELECT dotacao, run_id, coalesce(dotacao_exclusiva, false) AS dotacao_exclusiva, "
+    + ", ".join(f"{_money0(m)} AS {m}" for m in BUDGET_MEASURES) + " FROM last), "
+    "marked AS (SELECT *, CASE WHEN row(dotacao_exclusiva, " + ", ".join(BUDGET_MEASURES) + ") IS DISTINCT FROM "
+    "lag(row(dotacao_exclusiva, " + ", ".join(BUDGET_MEASURES) + ")) OVER (PARTITION BY dotacao ORDER BY run_id) THEN 1 ELSE 0 END AS new FROM flat), "
+    "numbered AS (SELECT *, sum(new) OVER (PARTITION BY dotacao ORDER BY run_id) AS period FROM marked), "
+    "periods AS (SELECT dotacao, period, min(run_id) AS valid_from, max(run_id) AS valid_to, count(*) AS runs, list(run_id) AS held, "
+    + ", ".join(f"any_value({c}) AS {c}" for c in ["dotacao_exclusiva", *BUDGET_MEASURES]) + " FROM numbered GROUP BY dotacao, period) "
+    "SELECT dotacao, valid_from, valid_to, runs, coalesce((SELECT list(run_id ORDER BY run_id) FROM (SELECT DISTINCT run_id FROM budget_snapshots) r "
+    "WHERE r.run_id > valid_from AND r.run_id < valid_to AND NOT list_contains(held, r.run_id)), []) AS missed, dotacao_exclusiva, "
+    + ", ".join(BUDGET_MEASURES) + " FROM periods")
+
+_POSITION = [("valor_orcado", "valOrcadoAtualizado"), ("valor_disponivel", "valDisponivel"), ("valor_empenhado", "valEmpenhadoLiquido"),
+             ("valor_liquidado", "valLiquidado"), ("valor_pago", "valPagoExercicio"), ("saldo_dotacao", "valDisponivel - valReservadoLiquido")]
+
+CONTRACT_POSITION_REPORT_SQL = (
+    "WITH " + _LOOKUPS + ", " + _LAST_BUDGET_ROWS + ", keys AS (SELECT *, " + _acronym("dotacao", "sigla") + " FROM last) "
+    "SELECT run_id, upper(sigla) AS sigla_orgao, coalesce(dotacao_exclusiva, false) AS dotacao_exclusiva, count(*) AS linhas, "
+    + ", ".join(f"CAST(sum(coalesce({m}, 0)) AS DECIMAL(28,2)) AS {name}" for name, m in _POSITION)
+    + " FROM keys GROUP BY ALL")
+
 REFERENCE_SQL = {
+    "budget_line_periods": BUDGET_LINE_PERIODS_SQL,
+    "contract_position_report": CONTRACT_POSITION_REPORT_SQL,
     "latest_budget_rows": LATEST_BUDGET_ROWS_SQL,
     "normalized_budget_snapshot": NORMALIZED_BUDGET_SNAPSHOT_SQL,
     "aligned_budget_lines": ALIGNED_BUDGET_LINES_SQL,
