@@ -54,3 +54,34 @@ def test_tables_in_other_formats_and_missing_tables(spark, scratch):
     assert [(r["line_seq"], r["orgao"]) for r in w.orderBy("line_seq").collect()] == [(1, "06"), (2, "6 ")]
     with pytest.raises(AnalysisException):
         read_table(spark, scratch, "commitment_snapshots").count()
+
+
+def test_upkeep_merges_files_and_removes_replaced_versions_after_a_while(spark, scratch):
+    import datetime as dt
+    import glob
+
+    from vigia.sources import store as module
+
+    store = SnapshotStore(spark, scratch)
+    rows = spark.range(60).select(F.col("id").alias("row_seq"), F.lit("a").alias("dotacao"))
+    for run in ("R1", "R2"):
+        store.write("execucao", run, rows.withColumn("dotacao", F.lit("old")))
+        store.write("execucao", run, rows.repartition(9))
+    rows.write.parquet(f"{scratch}/execucao/run_id=R2/version=99999999-unfinished")
+    reader = store.read("execucao")
+    files = lambda: {run: len(glob.glob(f"{scratch}/execucao/run_id={run}/version=2*/*.parquet")) for run in ("R1", "R2")}
+    seen = lambda df: sorted((r["run_id"], r["row_seq"], r["dotacao"]) for r in df.collect())
+    want = [(run, i, "a") for run in ("R1", "R2") for i in range(60)]
+    before = files()
+    assert store.upkeep("execucao", wait=dt.timedelta(hours=1)) == []
+    # Merged versions are there, and so is all that a reader may have begun with.
+    assert files() == {run: n + 1 for run, n in before.items()} and seen(reader) == seen(store.read("execucao")) == want
+    later = dt.datetime.now(dt.timezone.utc) + dt.timedelta(hours=2)
+    assert store.upkeep("execucao", later, dt.timedelta(hours=1)) == []
+    assert files() == {"R1": 1, "R2": 1} and seen(store.read("execucao")) == want
+    assert glob.glob(f"{scratch}/execucao/run_id=R2/*unfinished/*.parquet")
+    # What another process wrote is named, not removed; a rerun after a merge still wins.
+    store.write("execucao", "R1", rows.where("row_seq < 2"))
+    module._WRITTEN.clear()
+    assert len(store.upkeep("execucao")) == 1
+    assert seen(store.read("execucao", ["R1"])) == [("R1", 0, "a"), ("R1", 1, "a")]

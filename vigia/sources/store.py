@@ -7,11 +7,15 @@ a partial run and a rerun of R supersedes the earlier copy of R without
 touching it or any other run.  An empty snapshot is never published: its
 version folder, made by the same call, is removed again and the previous
 baseline stays in force.
+
+Streams leave runs in many small files, and reruns leave replaced versions.
+`upkeep` merges the one and removes the other, once no reader can still be using them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +23,12 @@ from pyspark.sql import functions as F
 
 COMPLETE = "_COMPLETE"
 
+# Merged files have about this size.
+FILE_BYTES = 256 << 20
+
+# Version folders that this process wrote; no others are ever removed.
+_WRITTEN: set[str] = set()
+
 
 class SnapshotStore:
     """Per-run snapshots of one or more datasets below ``root``."""
@@ -59,17 +69,20 @@ class SnapshotStore:
 
     def versions(self, dataset: str) -> dict[str, str]:
         """Newest completed version folder of each run of ``dataset``."""
+        return {run: done[-1] for run, done in self.completed(dataset).items()}
+
+    def completed(self, dataset: str) -> dict[str, list[str]]:
+        """All completed version folders of each run of ``dataset``, the oldest first."""
         base = self.dataset_path(dataset)
-        out: dict[str, str] = {}
+        out: dict[str, list[str]] = {}
         prefix = f"{self.key}="
         for run_dir in self._list_dirs(base):
             if not run_dir.startswith(prefix):
                 continue
-            run_id = run_dir[len(prefix):]
-            done = [v for v in self._list_dirs(f"{base}/{run_dir}")
+            done = [f"{base}/{run_dir}/{v}" for v in sorted(self._list_dirs(f"{base}/{run_dir}"))
                     if v.startswith("version=") and self._exists(f"{base}/{run_dir}/{v}/{COMPLETE}")]
             if done:
-                out[run_id] = f"{base}/{run_dir}/{max(done)}"
+                out[run_dir[len(prefix):]] = done
         return out
 
     def runs(self, dataset: str) -> list[str]:
@@ -114,6 +127,7 @@ class SnapshotStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        _WRITTEN.add(target)
         fs, p = self._path(target)
         rows = int(seen.get.get("rows", 0))
         if rows == 0 and not allow_empty:
@@ -124,3 +138,51 @@ class SnapshotStore:
             fs.mkdirs(p)
         fs.create(self._path(f"{target}/{COMPLETE}")[1]).close()
         return rows
+
+    def _merge(self, version: str, file_bytes: int) -> str | None:
+        """Rewrite a version that lies in more files than it needs; None if it is fine as it is.
+
+        The merged version comes right after the one it copies and before any
+        later rerun, so it never hides newer rows.
+        """
+        fs, p = self._path(version)
+        sizes = [f.getLen() for f in fs.listStatus(p) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+        files = max(1, math.ceil(sum(sizes) / file_bytes))
+        # Versions split into folders by a column hold no files here and stay as they are.
+        if len(sizes) <= 2 * files:
+            return None
+        merged = f"{version}-merged-{uuid.uuid4().hex[:8]}"
+        rows = self.spark.read.parquet(version)
+        rows.repartition(files).write.mode("errorifexists").parquet(merged)
+        _WRITTEN.add(merged)
+        if self.spark.read.schema(rows.schema).parquet(merged).count() != rows.count():
+            raise RuntimeError(f"{merged} does not hold the rows of {version}")
+        fs.create(self._path(f"{merged}/{COMPLETE}")[1]).close()
+        return merged
+
+    def upkeep(self, dataset: str, now: _dt.datetime | None = None, wait: _dt.timedelta = _dt.timedelta(),
+               file_bytes: int = FILE_BYTES) -> list[str]:
+        """Merge small files and remove versions that were replaced at least ``wait`` before ``now``.
+
+        Readers see the same rows before, during and after.  A reader that has begun
+        keeps its files for the waiting time, which should exceed the longest job.
+        Unfinished versions are left alone.  Only versions written by this process
+        are removed; the others that could go are returned, for whoever owns the storage.
+        """
+        left = []
+        for done in self.completed(dataset).values():
+            merged = self._merge(done[-1], file_bytes)
+            done = [*done, merged] if merged else done
+            for version, newer in zip(done, done[1:]):
+                fs, marker = self._path(f"{newer}/{COMPLETE}")
+                replaced = _dt.datetime.fromtimestamp(fs.getFileStatus(marker).getModificationTime() / 1000, _dt.timezone.utc)
+                if replaced + wait > (now or _dt.datetime.now(_dt.timezone.utc)):
+                    continue
+                if version not in _WRITTEN:
+                    left.append(version)
+                    continue
+                # The marker goes first: a half-removed version is not complete.
+                fs.delete(self._path(f"{version}/{COMPLETE}")[1], False)
+                fs.delete(self._path(version)[1], True)
+                _WRITTEN.discard(version)
+        return left
