@@ -1,21 +1,36 @@
 """Near-duplicate classes against all-pairs links, and the sketch against exact similarity."""
 
 import random
+from collections import Counter
 
 import numpy as np
 
-from vigia.llm.near_duplicates import near_duplicate_classes
+from vigia.llm.near_duplicates import near_duplicate_classes, probability_jaccard
 from vigia.llm.sketches import shingles, sketch
 from vigia.llm.words import word_slices
 
 
-def shingle_set(text, width=5):
+def shingle_counts(text, width=5):
     w = (text or "").split()
-    return {tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set()
+    return Counter(tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))) if w else Counter()
+
+
+def shingle_set(text):
+    return set(shingle_counts(text))
+
+
+def weighted_similarity(a, b):
+    return sum(1 / sum(max(a[j] / a[i], b[j] / b[i]) for j in a | b) for i in a & b)
+
+
+def similarity_of(a, b):
+    """The larger of the weighted similarity and that of the distinct shingles."""
+    plain = len(a & b) / len(a | b)
+    return plain if max(a.values()) == max(b.values()) == 1 or not a & b else max(plain, weighted_similarity(a, b))
 
 
 def all_pairs_classes(rows, similarity=0.8):
-    sets = [(i, shingle_set(t)) for i, t in rows]
+    sets = [(i, shingle_counts(t)) for i, t in rows]
     parent = {i: i for i, _ in rows}
 
     def root(i):
@@ -27,7 +42,7 @@ def all_pairs_classes(rows, similarity=0.8):
     for n, (i, a) in enumerate(sets):
         for j, b in sets[:n]:
             if a and b:
-                alike = len(a & b) / len(a | b)
+                alike = similarity_of(a, b)
                 if alike >= similarity:
                     x, y = sorted((root(i), root(j)))
                     parent[y] = x
@@ -51,6 +66,9 @@ def made_up_texts(seed):
                 n += 1
     line = " ".join(words(60))
     rows += [(n + i, line + " " + " ".join(words(120))) for i in range(40)]
+    for group in range(4):  # texts that are mostly one repeated line
+        often = " ".join([" ".join(words(25))] * 40)
+        rows += [(700 + 10 * group + i, often + " " + " ".join(words(rnd.choice([10, 60])))) for i in range(4)]
     rows += [(900, None), (901, ""), (902, " "), (903, "two words"), (904, "two  words\n"), (905, "other words"), (906, "la " * 900)]
     rnd.shuffle(rows)
     return rows
@@ -100,6 +118,26 @@ def test_repeated_lines_do_not_hide_a_copy(spark):
     assert got == {i: i - i % 2 for i in range(20)}
 
 
+def test_weights_alone_can_link(spark, monkeypatch):
+    # Made-up texts share a line repeated 60 times and differ in all their other words.
+    rnd, rows = random.Random(2), []
+    for n in range(0, 120, 3):
+        line = [f"t{n}w{i}" for i in range(20)]
+        rows += [(n + i, " ".join(line * 60 + [f"o{rnd.random()}" for _ in range(60)])) for i in range(3)]
+    assert len(shingle_set(rows[0][1]) & shingle_set(rows[1][1])) < 0.4 * len(shingle_set(rows[0][1]))
+    assert similarity_of(*(shingle_counts(t) for _, t in rows[:2])) > 0.85
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(df).collect()} == {i: i - i % 3 for i, _ in rows}
+
+
+def test_exact_weighted_similarity():
+    rnd = random.Random(4)
+    for _ in range(50):
+        a, b = (Counter(rnd.choices(range(12), k=rnd.randrange(1, 40))) for _ in range(2))
+        got = probability_jaccard(*(np.array(x) for c in (a, b) for x in (sorted(c), [c[k] for k in sorted(c)])))
+        assert abs(got - weighted_similarity(a, b)) < 1e-9
+
+
 def test_odd_rows_and_clashing_names(spark):
     text = " ".join(f"x{i}" for i in range(50))
     df = spark.createDataFrame([(1, text, 0, 0), (1, text, 0, 0), (None, text, 0, 0), (None, "alone", 0, 0)],

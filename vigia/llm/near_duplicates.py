@@ -1,13 +1,17 @@
 """Classes of near-duplicate documents.
 
-Two texts are linked when at least ``SIMILARITY`` of their distinct shingles
-are shared; a class is everything that chains of links connect.
+A text is its shingles, each weighted by how often it occurs.  Two texts are linked
+when their probability Jaccard similarity, which compares these weights as shares of
+the text, is at least ``SIMILARITY``.  So that a copy is not hidden by a line
+that one of the two repeats, sharing that much of the distinct shingles links them too.
+A class is everything that chains of links connect.
 
 1. Equal texts (word for word) are reduced to one, the one of the smallest id.
-2. Minwise sketches, in which every distinct shingle weighs the same, are cut into
-   bands; texts that agree in a band are in one bucket (see `vigia.llm.sketches`).
+2. Sketches of the weighted shingles are cut into bands; texts that agree in a band are
+   in one bucket (see `vigia.llm.sketches`).  A text in which some shingles occur
+   more often than others also gets the bands of its distinct shingles.
 3. Within a bucket, texts whose whole sketches agree well enough are compared on
-   the shingles themselves, the most alike first.
+   the shingles and their weights themselves, the most alike first.
 
 Large groups of near copies must not become all their pairs.  A task compares
 the texts of a bucket in place and keeps only links that join two classes;
@@ -18,7 +22,7 @@ chunks, so no link that matters is lost.
 Texts that share a template without being near copies can leave many texts outside
 the main class.  The second pass deals such a bucket out by rare shingles instead:
 with all shingles in one order, two texts of enough similarity share one among the
-first few of each (prefix filter).  In the order of rarity these are seldom those of
+first few of each, those that hold the share in which they may differ (prefix filter).  In the order of rarity these are seldom those of
 the template.  Groups that are still crowded are compared chunk by chunk, so a task
 never holds more than about two chunks.
 """
@@ -45,39 +49,56 @@ CHUNK = 512
 BINS = 1 << 20
 
 
+def _uneven(texts: int, of: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Whether some shingles of a text occur more often than others."""
+    most, least = np.zeros(texts, np.int64), np.full(texts, np.iinfo(np.int64).max)
+    np.maximum.at(most, of, count)
+    np.minimum.at(least, of, count)
+    return most > least
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task: (id, text) to a digest of the words, band keys and a short form of the sketch."""
+    """Arrow task: (id, text) to a digest of the words, band keys and a short form of both sketches."""
     import xxhash
 
     for batch in batches:
         ids = batch.column(0)
         for piece in word_slices(utf8(batch.column(1))):
             texts = len(piece.text_start) - 1
-            of, value, _ = shingles(piece)
-            drawn = sketch(texts, of, value, np.ones(len(of)), REGISTERS)
+            of, value, count = shingles(piece)
+            weighted = sketch(texts, of, value, count, REGISTERS)
+            # Equal weights give the same sketch whatever they are.
+            uneven = _uneven(texts, of, count)
+            plain, some = weighted.copy(), uneven[of]
+            plain[uneven] = sketch(texts, of[some], value[some], np.ones(some.sum()), REGISTERS)[uneven]
             full = np.flatnonzero(np.diff(piece.text_start))
             digests = np.frombuffer(b"".join(
                 xxhash.xxh3_128_digest(piece.packed(*span)) for span in
                 zip(piece.text_start[full].tolist(), np.diff(piece.text_start)[full].tolist())), "<i8").reshape(-1, 2)
-            keys = band_keys(drawn, BAND_ROWS)[full].view(np.int64)
-            short = (drawn[full] & np.uint64(0xFFFF)).astype("<u2")
+            keys = np.concatenate([band_keys(drawn, BAND_ROWS) for drawn in (weighted, plain)], axis=1)[full].view(np.int64)
+            used = np.where(uneven[full], keys.shape[1], keys.shape[1] // 2)
+            keys = keys[np.arange(keys.shape[1]) < used[:, None]]
+            short = (np.concatenate([weighted, plain], axis=1)[full] & np.uint64(0xFFFF)).astype("<u2")
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(piece.first + full)), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(full) + 1, dtype=np.int32) * keys.shape[1]), pa.array(keys.ravel())),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *used]).astype(np.int32)), pa.array(keys)),
                  pa.array([s.tobytes() for s in short], pa.binary())],
                 names=["id", "high", "low", "bands", "sketch"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Arrow task: (id, text) to 32-bit hashes of the distinct shingles of the text."""
+    """Arrow task: (id, text) to 32-bit hashes of the distinct shingles of the text, and their counts unless these are all equal."""
     for batch in batches:
         for piece in word_slices(utf8(batch.column(1))):
-            of, value, _ = shingles(piece)
+            of, value, count = shingles(piece)
             ends = np.searchsorted(of, np.arange(len(piece.text_start)))
+            uneven = _uneven(len(ends) - 1, of, count)
+            counted = np.cumsum([0, *np.where(uneven, np.diff(ends), 0)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(piece.first, len(ends) - 1),
-                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((value >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-                names=["id", "shingles"])
+                 pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array((value >> np.uint64(32)).astype(np.uint32).view(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(counted.astype(np.int32)), pa.array(count[uneven[of]].astype(np.int32)))],
+                names=["id", "shingles", "counts"])
 
 
 def _bin_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,10 +111,10 @@ def _bin_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rare_shingles(counts: np.ndarray, similarity: float):
-    """Arrow task: (id, class, shingles) to the rarest shingles of each text.
+    """Arrow task: (id, class, shingles, counts) to the rarest shingles of each text.
 
-    Of two texts similar enough, the longer has one of the shorter's ``leading``
-    shingles among its own rows.
+    Of two texts similar enough, one has one of the other's ``leading``
+    shingles among its own rows: of the shorter one, or by weight of one with uneven counts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,11 +125,20 @@ def _rare_shingles(counts: np.ndarray, similarity: float):
             place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             # Shingles shared at least: with a text no longer, and with one no shorter.
             longer, shorter = (sizes - np.ceil(share * sizes - 1e-6) for share in (similarity, 2 * similarity / (1 + similarity)))
-            kept = np.flatnonzero(place <= longer[of])
+            # By weight: what stands before the first shared shingle is less than the share that may differ.
+            uneven = (batch.column("counts").value_lengths().to_numpy() > 0)[of]
+            weight = np.ones(len(of), np.int64)
+            weight[uneven] = batch.column("counts").flatten().to_numpy()
+            ends = np.cumsum(sizes)
+            total = np.concatenate([[0], np.cumsum(weight[order])])
+            before = total[:-1] - np.repeat(total[ends - sizes], sizes)
+            heavy = before <= (1 - similarity) * np.repeat(total[ends] - total[ends - sizes], sizes) + 1e-6
+            kept = np.flatnonzero((place <= longer[of]) | heavy)
+            leading = (place <= shorter[of]) | (heavy & uneven)
             rows = pa.array(of[kept])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(value[order[kept]].astype(np.int64)), batch.column("id").take(rows), batch.column("class").take(rows),
-                 pa.array(place[kept] <= shorter[of[kept]])], names=["band", "id", "class", "leading"])
+                 pa.array(leading[kept])], names=["band", "id", "class", "leading"])
 
     return run
 
@@ -121,7 +151,7 @@ def _rare_groups(sets: DataFrame, similarity: float) -> DataFrame:
     binned = sets.select("shingles").mapInArrow(_bin_counts, "bin int, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(BINS, np.int64)
     counts[binned.column("bin").to_numpy()] = binned.column("n").to_numpy()
-    rare = stored_in_batches(sets.select("id", "class", "shingles").mapInArrow(
+    rare = stored_in_batches(sets.select("id", "class", "shingles", "counts").mapInArrow(
         _rare_shingles(counts, similarity), "band long, id long, class long, leading boolean"), "rare-shingles")
     groups = (rare.groupBy("band", "class").agg(F.count("*").alias("n"), F.count_if("leading").alias("leads"), F.bit_xor(F.xxhash64("id")).alias("texts"))
               .groupBy("band").agg(F.sum("n").alias("members"), F.sum("leads").alias("leads"), F.max_by("class", "n").alias("main"),
@@ -150,21 +180,45 @@ def _dealt(rows: DataFrame) -> DataFrame:
         F.when(F.col("picked"), F.array_union(as_member, as_picked)).otherwise(as_member)).alias("chunk"))
 
 
-def _alike(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
-    """Whether two shingle sets share at least ``similarity`` of their union."""
-    if min(len(a), len(b)) < similarity * max(len(a), len(b)):
+def probability_jaccard(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> float:
+    """Similarity of two texts with shingles ``a`` and ``b`` that occur ``x`` and ``y`` times.
+
+    It is the sum over shared shingles of ``1 / sum_j max(x_j / x_i, y_j / y_i)``.  In the
+    order of ``x_j / y_j`` the second term is the larger one up to ``i``, and the first from there on.
+    """
+    keys, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = (np.bincount(i, weights=w, minlength=len(keys)) for i, w in ((at[:len(a)], x), (at[len(a):], y)))
+    order = np.argsort(x / np.maximum(y, 1e-300), kind="stable")
+    x, y = x[order], y[order]
+    above, below = np.cumsum(x[::-1])[::-1], np.cumsum(y) - y
+    both = (x > 0) & (y > 0)
+    return float((1 / (above[both] / x[both] + below[both] / y[both])).sum())
+
+
+# Distinct shingles of a text, and their counts if these are uneven.
+Shingles = tuple[np.ndarray, np.ndarray]
+
+
+def _alike(a: Shingles, b: Shingles, similarity: float) -> bool:
+    """Whether two texts share at least ``similarity`` of their shingles, distinct or weighted."""
+    (a, x), (b, y) = a, b
+    if min(len(a), len(b)) >= similarity * max(len(a), len(b)):
+        both = len(np.intersect1d(a, b, assume_unique=True))
+        if both >= similarity * (len(a) + len(b) - both):
+            return True
+    if not len(x) and not len(y):
         return False
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both >= similarity * (len(a) + len(b) - both)
+    # The last digits of sums do not decide.
+    return probability_jaccard(a, x if len(x) else np.ones(len(a)), b, y if len(y) else np.ones(len(b))) >= similarity - 1e-9
 
 
-def _links(ids: np.ndarray, classes: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+def _links(ids: np.ndarray, classes: np.ndarray, sketches: np.ndarray, sets: list[Shingles], similarity: float) -> list[tuple[int, int]]:
     """Links between classes among the texts of one bucket, no more than it takes to join them."""
     _, parent = np.unique(classes, return_inverse=True)  # of each text: its class, merged as links are found
     pairs = [np.empty((3, 0))]
     for start in range(0, len(ids), 64):
         part = slice(start, start + 64)
-        seem = (sketches[part, None, :] == sketches[None, :, :]).mean(axis=2, dtype=np.float32)
+        seem = np.maximum(*((sketches[part, None, kind] == sketches[None, :, kind]).mean(axis=2, dtype=np.float32) for kind in (0, 1)))
         a, b = np.nonzero((seem >= similarity - SLACK) & (parent[part, None] < parent[None, :]))
         pairs.append(np.array([seem[a, b], a + start, b]))
     seem, a, b = np.concatenate(pairs, axis=1)
@@ -186,7 +240,7 @@ def _bucket_links(similarity: float):
             classes = np.array([r["class"] for r in held])
             if len(held) < 2 or (classes == classes[0]).all():
                 return []
-            return _links(np.array([r["id"] for r in held]), classes, np.frombuffer(b"".join(r["sketch"] for r in held), "<u2").reshape(len(held), -1),
+            return _links(np.array([r["id"] for r in held]), classes, np.frombuffer(b"".join(r["sketch"] for r in held), "<u2").reshape(len(held), 2, -1),
                           [r["shingles"] for r in held], similarity)
 
         def out(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -194,13 +248,12 @@ def _bucket_links(similarity: float):
 
         for batch in batches:
             found = []
-            sets = batch.column("shingles")
-            ends, values = sets.offsets.to_numpy(), sets.values.to_numpy()
+            sets, counts = ((c.offsets.to_numpy(), c.values.to_numpy()) for c in (batch.column("shingles"), batch.column("counts")))
             for i, row in enumerate(batch.select(["band", "chunk", "id", "class", "sketch"]).to_pylist()):
                 if held and (held[0]["band"], held[0]["chunk"]) != (row["band"], row["chunk"]):
                     found += solve()
                     held = []
-                held.append(row | {"shingles": values[ends[i]:ends[i + 1]]})
+                held.append(row | {"shingles": tuple(values[ends[i]:ends[i + 1]] for ends, values in (sets, counts))})
             yield out(found)
         yield out(solve())
 
@@ -245,7 +298,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     shared = stored(bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "buckets")
     members = stored(bands.join(shared, "band"), "members")
     ids = stored(members.select("id").distinct(), "candidates")
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<int>").dropDuplicates(["id"])
+    sets = texts.join(ids, "id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles array<int>, counts array<int>").dropDuplicates(["id"])
     known = stored_in_batches(single.join(ids, "id", "left_semi").select("id", "sketch").dropDuplicates(["id"]).join(sets, "id"), "shingles")
     classes = stored(ids.withColumn("class", F.col("id")), "classes")
 
