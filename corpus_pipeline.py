@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.frames import stored
+from vigia.llm.frames import StoredSteps, stored
 from vigia.llm.language import document_evidence, identify_languages, learn_languages
 from vigia.llm.mixing import mix_sources
 from vigia.llm.near_duplicates import near_duplicate_classes
@@ -19,20 +19,41 @@ from vigia.llm.packing import pack_documents
 from vigia.llm.passages import remove_repeated_passages
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a stored ``row`` number, and the same with it as their ``doc_id``.
+
+    Repeated rows and rows without an id are thus told apart.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    return rows, rows.withColumn("doc_id", F.col("row")).drop("row")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told."""
-    judged = identify_languages(document_evidence(docs), learn_languages(docs))
-    return docs.join(stored(judged.where("not accepted").select("doc_id").distinct(), "rejected"), "doc_id", "left_anti")
+    """Documents whose language can be told.
+
+    Those without letters go, null and empty texts among them; equal rows stay or go together.
+    """
+    rows, by_row = _numbered(docs)
+    judged = identify_languages(document_evidence(by_row), learn_languages(by_row))
+    rejected = stored(judged.where("not accepted").select(F.col("doc_id").alias("row")), "rejected")
+    return rows.join(rejected, "row", "left_anti").select(*docs.columns)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near-duplicate documents the one with the smallest id."""
-    classes = near_duplicate_classes(docs)
-    return docs.join(stored(classes.where("class_id != doc_id").select("doc_id").distinct(), "copies"), "doc_id", "left_anti")
+    """The first of each class of near-duplicate documents.
+
+    Of equal rows one stays, with or without an id. Texts without words are in no class and stay.
+    """
+    rows, by_row = _numbered(docs)
+    copies = near_duplicate_classes(by_row).where("class_id != doc_id").select(F.col("doc_id").alias("row"))
+    return rows.join(stored(copies, "copies"), "row", "left_anti").select(*docs.columns)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those left without words go."""
+    """Documents without passages that an earlier one holds; those left without words go.
+
+    Documents that had no words stay as they are, and so do passages repeated within one id.
+    """
     cleaned = remove_repeated_passages(docs).where("n_removed < n_words or n_words = 0")
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
@@ -59,7 +80,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents of a folder of tables; each result is stored before the next reads it."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs, steps = spark.read.parquet(f"{root}/documents.parquet"), StoredSteps(spark)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        docs = steps.next(stage(spark, docs, root), name.replace(" ", "-"))
     return docs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.session import work_folder
@@ -12,6 +12,9 @@ from vigia.session import work_folder
 # Stands for a missing id wherever ids are compared: such rows come last.
 NO_ID = (1 << 63) - 1
 
+# Folders that `stored` wrote in this process, in order.
+_FOLDERS: list[str] = []
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` below the shared checkpoint folder and read it back.
@@ -20,10 +23,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and gives later joins plain inputs, whose skewed partitions Spark splits.
     """
     path = work_folder(df.sparkSession, name)
+    _FOLDERS.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StoredSteps:
+    """Keeps the newest of a chain of stored results and removes what led to it."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self.begun = spark, len(_FOLDERS)
+
+    def next(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df``, then remove all that was stored since the beginning, the result before it too."""
+        out = stored(df, name)
+        old, _FOLDERS[self.begun:] = _FOLDERS[self.begun:-1], _FOLDERS[-1:]
+        for folder in old:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return out
+
+
 def stored_in_batches(df: DataFrame, name: str, rows: int = 1000) -> DataFrame:
     """`stored` for Python tasks over long texts, which get at most ``rows`` of them at a time.
 
