@@ -21,6 +21,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ from vigia.llm.tokens import VOCABULARY
 LIMIT = 512
 # Characters handled at a time, and characters of known pieces held by a task.
 _CHUNK, _HELD = 1 << 18, 1 << 22
+# Pairs of tokens, and endings of texts, that a task remembers.
+_PAIRS = 1 << 19
 # The published split pattern, for characters whose class Python and the tokenizer agree on.
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 _CONTRACTION = re.compile(r"'(?:re|ve|ll|[stmd])$")
@@ -68,8 +71,10 @@ class PrefixCounter:
         self.merges = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self.parts = {a + b: (a, b) for a, b in self.merges}
         tokens = {*self.parts, *_LETTERS.values()}
-        # Every ending of a token, and whether it is a token itself.
-        self.endings = {t[i:]: t[i:] in tokens for t in tokens for i in range(len(t))}
+        # Every beginning of a token, and whether it is a token itself.
+        self.beginnings = {t[:i]: t[:i] in tokens for t in tokens for i in range(1, len(t) + 1)}
+        self.ended: dict[str, tuple] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
         special = [t["content"] for t in vocabulary["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
         self.forget()
@@ -78,11 +83,12 @@ class PrefixCounter:
         """Begin anew with an empty table of pieces."""
         self.known: dict[str, int] = {}
         self.changed: dict[tuple[int, int], int] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
         self.used = 0
         self.steps = np.empty(1 << 12, np.int16)
         # Of each piece: where its steps begin, how many there are, and which of its characters are white space.
         self.pieces = np.empty((1 << 10, 3), np.int64)
+        self.new_steps: list[int] = []
+        self.new_pieces: list[int] = []
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
         """What stands at an edge of a token while it is merged, and the merge that ends each."""
@@ -98,31 +104,38 @@ class PrefixCounter:
 
         Of equal merges the leftmost comes first.
         """
-        for a, a_until in self._edge(left, 1):
-            for b, b_until in self._edge(right, 0):
-                rank = self.merges.get((a, b))
-                if rank is not None and rank < a_until and rank <= b_until:
-                    return False
-        return True
+        if len(self.apart) > _PAIRS:
+            self.apart.clear()
+        merged = left and any(
+            (rank := self.merges.get((a, b))) is not None and rank < a_until and rank <= b_until
+            for a, a_until in self._edge(left, 1) for b, b_until in self._edge(right, 0))
+        self.apart[left, right] = not merged
+        return not merged
+
+    def _ending(self, letters: str) -> tuple[str, tuple[tuple[int, str], ...]]:
+        """The longest beginning of a token that ends some letters, and all tokens that end them, the longest first."""
+        if len(self.ended) > _PAIRS:
+            self.ended.clear()
+        state = letters
+        while state not in self.beginnings:
+            state = state[1:]
+        tokens = tuple((len(state) - i, state[i:]) for i in range(len(state)) if self.beginnings.get(state[i:]))
+        self.ended[letters] = state, tokens
+        return state, tokens
 
     def counts(self, letters: str) -> list[int]:
         """Token counts of the prefixes of one piece, given as byte letters."""
-        endings, apart = self.endings, self.apart
-        last, count = [""], [0]
-        for end in range(1, len(letters) + 1):
-            begin, fitting = end - 1, []
-            while begin >= 0 and (whole := endings.get(token := letters[begin:end])) is not None:
-                if whole:
-                    fitting.append((begin, token))
-                begin -= 1
-            while fitting:
-                begin, token = fitting.pop()
-                pair = (last[begin], token)
-                if (fits := apart.get(pair)) is None:
-                    fits = apart[pair] = not begin or self._apart(*pair)
+        ended, apart = self.ended, self.apart
+        state, last, count = "", [""], [0]
+        for end, letter in enumerate(letters, 1):
+            state, tokens = ended.get(state + letter) or self._ending(state + letter)
+            for length, token in tokens:
+                before = last[end - length]
+                if (fits := apart.get((before, token))) is None:
+                    fits = self._apart(before, token)
                 if fits:
                     last.append(token)
-                    count.append(count[begin] + 1)
+                    count.append(count[end - length] + 1)
                     break
         return count[1:]
 
@@ -132,20 +145,25 @@ class PrefixCounter:
         if len(count) != len(piece):
             ends = np.cumsum([len(c.encode()) for c in piece])
             count = [count[e - 1] for e in ends]
-        if _CONTRACTION.match(piece):
+        if piece[0] == "'" and _CONTRACTION.match(piece):
             # Cut short, it is an apostrophe and letters, which are split.
             count[:-1] = range(1, len(piece))
-        number, end = len(self.known), self.used + len(piece)
-        if number == len(self.pieces):
-            self.pieces = np.concatenate([self.pieces, np.empty_like(self.pieces)])
-        if end > len(self.steps):
-            self.steps = np.concatenate([self.steps, np.empty(max(end, len(self.steps)), np.int16)])
-        self.known[piece] = number
-        self.pieces[number] = self.used, len(piece), 2 * piece.isspace() + piece[0].isspace()
-        self.steps[self.used:end] = [b - a for a, b in zip([0, *count], count)]
-        self.used = end
+        self.known[piece] = number = len(self.known)
+        self.new_pieces += self.used + len(self.new_steps), len(piece), 2 * piece.isspace() + piece[0].isspace()
+        self.new_steps += map(sub, count, [0, *count])
         return number
 
+    def _settle(self) -> None:
+        """Put newly learned pieces into the arrays."""
+        end, rows = self.used + len(self.new_steps), np.array(self.new_pieces, np.int64).reshape(-1, 3)
+        if len(self.known) > len(self.pieces):
+            self.pieces = np.concatenate([self.pieces, np.empty((len(self.known), 3), np.int64)])
+        if end > len(self.steps):
+            self.steps = np.concatenate([self.steps, np.empty(end, np.int16)])
+        self.pieces[len(self.known) - len(rows):len(self.known)] = rows
+        self.steps[self.used:end] = self.new_steps
+        self.used, self.new_steps, self.new_pieces = end, [], []
+
     def _numbers(self, pieces: list[str]) -> list[int]:
         known = self.known
         return [known[p] if p in known else self._learn(p) for p in pieces]
@@ -165,6 +183,7 @@ class PrefixCounter:
             self.forget()
         pieces = self._split(text)
         numbers = np.array(self._numbers(pieces), np.int64)
+        self._settle()
         starts, lengths, blank = self.pieces[numbers].T
         ends = lengths.cumsum()
         steps = self.steps[np.repeat(starts - ends + lengths, lengths) + np.arange(len(text))]
