@@ -75,13 +75,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests = np.frombuffer(b"".join(
                 xxhash.xxh3_128_digest(piece.packed(*span)) for span in
                 zip(piece.text_start[full].tolist(), np.diff(piece.text_start)[full].tolist())), "<i8").reshape(-1, 2)
-            keys = np.concatenate([band_keys(drawn, BAND_ROWS) for drawn in (weighted, plain)], axis=1)[full].view(np.int64)
-            used = np.where(uneven[full], keys.shape[1], keys.shape[1] // 2)
-            keys = keys[np.arange(keys.shape[1]) < used[:, None]]
+            keys, others = (band_keys(drawn, BAND_ROWS)[full].view(np.int64) for drawn in (weighted, plain))
+            # A band that both sketches agree on is needed once.
+            needed = np.concatenate([np.ones(keys.shape, bool), others != keys], axis=1)
+            keys = np.concatenate([keys, others], axis=1)[needed]
             short = (np.concatenate([weighted, plain], axis=1)[full] & np.uint64(0xFFFF)).astype("<u2")
             yield pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(piece.first + full)), pa.array(digests[:, 0]), pa.array(digests[:, 1]),
-                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *used]).astype(np.int32)), pa.array(keys)),
+                 pa.ListArray.from_arrays(pa.array(np.cumsum([0, *needed.sum(axis=1)]).astype(np.int32)), pa.array(keys)),
                  pa.array([s.tobytes() for s in short], pa.binary())],
                 names=["id", "high", "low", "bands", "sketch"])
 
