@@ -33,6 +33,15 @@ def monitor(spark, folder, budget_stamp, commit_stamp):
     return folder
 
 
+def bodies(spark, outbox):
+    """The whole text of each message."""
+    sections = spark.read.parquet(outbox.first()["digest_path"])
+    out = {}
+    for r in notify.message_bodies(outbox, sections).orderBy("row_no", "place").collect():
+        out[r["row_no"]] = out.get(r["row_no"], "") + r["html"]
+    return out
+
+
 def test_valid_recipients_and_greetings(spark, scratch):
     folder = monitor(spark, scratch, "17/11/2026 06:05:00", "17/11/2026 06:05:00")
     got = {r["row_no"]: (r["email"], r["nome"], r["genero"]) for r in
@@ -62,9 +71,11 @@ def test_stale_reports_give_an_empty_outbox(spark, scratch):
 
 def test_outbox_carries_the_digest_of_fresh_reports(spark, scratch):
     folder = monitor(spark, scratch, "17/11/2026 06:05:00", "16/11/2026 06:05:00")
-    out = notify.notification_outbox(spark, folder, today="17/11/2026").collect()
+    outbox = notify.notification_outbox(spark, folder, today="17/11/2026")
+    out, digests = outbox.collect(), bodies(spark, outbox)
     assert sorted(r["row_no"] for r in out) == [1, 4, 5]
-    first = out[0]
+    first = out[0].asDict() | {"digest_html": digests[out[0]["row_no"]]}
+    assert set(digests) == {1, 4, 5} and len(set(digests.values())) == 1
     assert first["attachments"] == ["execucao"]
     assert first["subject"] == "Relatório Atualizado - 17/11/2026"
     assert "Mudanças na Execução Orçamentária" in first["digest_html"]
@@ -94,7 +105,7 @@ def test_digest_holds_every_row(spark):
     assert section["html"].count("<tr><td>") == 5000 and "<td>4999</td>" in section["html"]
 
 
-def test_long_digest_goes_out_in_numbered_parts(spark, scratch, monkeypatch):
+def test_long_digest_is_stored_once_in_numbered_parts(spark, scratch, monkeypatch):
     folder = monitor(spark, scratch, "17/11/2026 06:05:00", "17/11/2026 06:05:00")
     rows = spark.range(3000).select(
         F.when(F.col("id") < 2900, "execucao").otherwise("empenhos").alias("report"),
@@ -104,13 +115,14 @@ def test_long_digest_goes_out_in_numbered_parts(spark, scratch, monkeypatch):
         F.lit("b").alias("valor_atualizado"), F.lit("").alias("detalhes"))
     monkeypatch.setattr(notify, "SECTION_ROWS", 500)
     monkeypatch.setattr(notify, "_materialized_reports", lambda *_: rows)
-    out = notify.notification_outbox(spark, folder, today="17/11/2026").collect()
-    assert sorted((r["row_no"], r["part"]) for r in out) == [(n, p) for n in (1, 4, 5) for p in range(1, 7)]
-    assert all(r["parts"] == 6 and r["subject"].endswith(f"({r['part']}/6)") for r in out)
-    assert max(r["digest_html"].count("<tr><td>") for r in out) < 750
-    for n in (1, 4, 5):
-        html = "".join(r["digest_html"] for r in out if r["row_no"] == n)
+    outbox = notify.notification_outbox(spark, folder, today="17/11/2026", out_root=f"{scratch}/out")
+    out = outbox.collect()
+    assert sorted(r["row_no"] for r in out) == [1, 4, 5] and {len(r["digest_sections"]) for r in out} == {7}
+    sections = spark.read.parquet(f"{scratch}/out/digest_sections").collect()
+    assert len(sections) == 7 and max(r["html"].count("<tr><td>") for r in sections) < 750
+    for html in bodies(spark, outbox).values():
         assert html.count("<tr><td>") == 3000 and all(f"<td>n{i:04d}</td>" in html for i in range(3000))
+        assert html.index("(1/6)") < html.index("(6/6)") < html.index("Mudanças nos Empenhos")
 
 
 def test_outbox_rows_carry_the_run(spark, scratch):

@@ -3,7 +3,9 @@
 A message goes out only when at least one report is dated today; it
 carries a digest of today's change reports and, as attachments, the
 snapshots of the fresh reports.  The outbox is a table of ready messages,
-one per valid recipient (several when the digest is very long); delivery is left to the mail system.
+one per valid recipient; delivery is left to the mail system.  The digest is the
+same for all, so it is stored once, in sections, and each message names its sections
+in order (`message_bodies` puts them in).
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from vigia.functions.dates import parse_report_date
 from vigia.functions.text import salutation, strip_ws
 from vigia.operators.runs import first_values
 from vigia.plans import budget, commitments
-from vigia.session import materialized
+from vigia.session import materialized, work_folder
 from vigia.sources.tables import read_table
 
 # Report names and the snapshot tables that date them.
@@ -155,13 +157,19 @@ def render_digest(rows: DataFrame, fresh_reports: DataFrame) -> DataFrame:
     return out
 
 
-def digest_body(sections: DataFrame) -> DataFrame:
-    """One body per part number: that part of each report, joined in order."""
-    return sections.groupBy("part").agg(
-        F.coalesce(F.array_join(F.transform(
-            F.array_sort(F.collect_list(F.struct("section", "html"))), lambda x: x["html"]), ""),
-            F.lit("")).alias("digest_html")).crossJoin(
-        F.broadcast(sections.agg(F.max("parts").alias("parts"))))
+def store_sections(sections: DataFrame, path: str) -> DataFrame:
+    """Write the sections of a digest, each under a hash of its content, and return them as written."""
+    sections.withColumn("section_id", F.sha2("html", 256)).write.mode("errorifexists").parquet(path)
+    return sections.sparkSession.read.parquet(path)
+
+
+def message_bodies(messages: DataFrame, sections: DataFrame) -> DataFrame:
+    """The text of each message, piece by piece: ``row_no``, ``place`` (from 0) and ``html``.
+
+    A mail system reads them in order, so no message has to be held as one value.
+    """
+    named = messages.select("row_no", F.posexplode("digest_sections").alias("place", "section_id"))
+    return named.join(sections.select("section_id", "html").dropDuplicates(["section_id"]), "section_id").select("row_no", "place", "html")
 
 
 # ---------------------------------------------------------------- named jobs
@@ -253,30 +261,26 @@ def _address(valid: DataFrame, gate_row: DataFrame, today: str, subject: str) ->
 
 
 def notification_outbox(spark: SparkSession, root: str, today: str = DEFAULT_TODAY,
-                        subject: str = DEFAULT_SUBJECT) -> DataFrame:
-    """Ready-to-send messages: addressed rows with the shared digest body.
-
-    Each recipient gets one message, or on days with very many changes several,
-    numbered by ``part`` of ``parts``, which together hold every change.
+                        subject: str = DEFAULT_SUBJECT, out_root: str | None = None) -> DataFrame:
+    """One ready-to-send message per valid recipient, naming the sections of today's digest.
 
-    The gate (one row) is read first: when nothing goes out today the change
+    The sections are stored once below ``digest_path``, so the outbox does not grow
+    with the digest.  The gate (one row) is read first: when nothing goes out today the change
     reports are not computed at all.  ``run_id`` (the newest fresh run) lets a
-    consumer drop a message already sent for the same run and part.
+    consumer drop a message already sent for the same run.
     """
     valid = valid_recipients(spark, root)
-    fresh = report_freshness(spark, root, today)
+    fresh = materialized(report_freshness(spark, root, today))
     gate_row = gate(valid, fresh)
     decision = gate_row.first()
-    msgs = _address(valid, gate_row, today, subject)
     names = list(decision["attachments"] or []) if decision and decision["proceed"] else []
-    latest = fresh.where(F.col("freshness") == "fresh").agg(F.max("latest_run").alias("run_id")) \
-        .select(F.lit(today).alias("run_date"), "run_id")
-    rows = _materialized_reports(spark, root, names) if names else _reports(spark, root, names)
-    body = digest_body(render_digest(rows, fresh))
-    body = body.withColumn("run_date", F.lit(today))
-    number = F.when(F.col("parts") > 1, F.format_string(" (%d/%d)", "part", "parts")).otherwise("")
-    # The addresses travel to the bodies, which can be long.
-    out = body.join(F.broadcast(msgs), "run_date").join(F.broadcast(latest), "run_date").select(
-        "row_no", "run_id", "run_date", "email", "salutation", "nome",
-        F.concat("subject", number).alias("subject"), "digest_html", "attachments", "part", "parts")
-    return out if names else out.where(F.lit(False))
+    path, found = f"{(out_root or work_folder(spark, 'digest')).rstrip('/')}/digest_sections", []
+    if names:
+        stored = store_sections(render_digest(_materialized_reports(spark, root, names), fresh), path)
+        # Names only, one for every few thousand changes: budget first, then by part.
+        found = [r["section_id"] for r in stored.select("section", "part", "section_id").orderBy("section", "part").collect()]
+    latest = max((r["latest_run"] for r in fresh.where(F.col("freshness") == "fresh").collect()), default=None)
+    messages = _address(valid, gate_row, today, subject)
+    return messages.select(
+        "row_no", F.lit(latest).cast("string").alias("run_id"), "run_date", "email", "salutation", "nome", "subject",
+        F.array(*map(F.lit, found)).cast("array<string>").alias("digest_sections"), F.lit(path).alias("digest_path"), "attachments")
