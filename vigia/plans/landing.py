@@ -24,6 +24,7 @@ from vigia.operators.records import (BUDGET_MEASURES, BUDGET_RECORD, COMMITMENT_
                                      explode_elements, parse_records, widen_attachments)
 from vigia.plans.budget import budget_balance
 from vigia.session import materialized, work_folder
+from vigia.sources.publication import publish
 from vigia.sources.requests import budget_request_table as build_budget_requests
 from vigia.sources.requests import commitment_page_requests as build_page_requests
 from vigia.sources.requests import budget_request_params, params_key
@@ -404,10 +405,10 @@ def publish_snapshots(spark: SparkSession, root: str, run_id: str | None = None,
     """Publish run R's budget snapshot to every destination store.
 
     The snapshot is computed once and written to the first destination;
-    the others copy those files, so every destination holds the same rows.
-    Each copy becomes visible only once complete.  The first destination is
-    the one later runs read their baseline from.  Returns the published rows
-    (key columns), read back from the first destination.
+    the others copy those files.  All copies become visible once all are
+    complete and equal; a later call finishes what an interrupted one began
+    to show.  The first destination is the one later runs read their baseline
+    from.  Returns the published rows (key columns), read back from there.
     """
     if not destinations:
         base = work_folder(spark, "publish")
@@ -415,10 +416,6 @@ def publish_snapshots(spark: SparkSession, root: str, run_id: str | None = None,
     responses = _landing(spark, root)
     run_id = _run_or_latest(responses, "despesas", run_id)
     snap = build_budget_snapshot(read_table(spark, root, "watchlist"), responses, run_id)
-    first = SnapshotStore(spark, destinations[0])
-    if first.write("execucao", run_id, snap) == 0:
+    if publish(spark, destinations, "execucao", run_id, snap) == 0:
         return snap.where(F.lit(False)).select(*PUBLISHED_COLUMNS)
-    written = first.read("execucao", [run_id])
-    for dest in destinations[1:]:
-        SnapshotStore(spark, dest).write("execucao", run_id, written)
-    return _stored_or_empty(first, "execucao", run_id, snap).select(*PUBLISHED_COLUMNS)
+    return _stored_or_empty(SnapshotStore(spark, destinations[0]), "execucao", run_id, snap).select(*PUBLISHED_COLUMNS)

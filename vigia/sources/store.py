@@ -30,6 +30,11 @@ FILE_BYTES = 256 << 20
 _WRITTEN: set[str] = set()
 
 
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 class SnapshotStore:
     """Per-run snapshots of one or more datasets below ``root``."""
 
@@ -109,17 +114,10 @@ class SnapshotStore:
               .option("mergeSchema", "true").parquet(*chosen))
         return df.drop("version").withColumn(self.key, F.col(self.key).cast("string"))
 
-    def write(self, dataset: str, run_id: str, df: DataFrame, allow_empty: bool = False,
-              partition_by: list[str] | None = None) -> int:
-        """Publish ``df`` as run ``run_id``; returns the row count.
-
-        Without ``allow_empty`` an empty ``df`` is not published and 0 is
-        returned.  ``partition_by`` splits the run's files further (for
-        example a landing batch by the runs it carries).
-        """
-        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        target = (f"{self.dataset_path(dataset)}/{self.key}={run_id}/"
-                  f"version={stamp}-{uuid.uuid4().hex[:8]}")
+    def prepare(self, dataset: str, run_id: str, df: DataFrame, version: str | None = None,
+                partition_by: list[str] | None = None) -> tuple[str, int]:
+        """Write ``df`` as a version of run ``run_id`` that readers do not see yet; its folder and row count."""
+        target = f"{self.dataset_path(dataset)}/{self.key}={run_id}/version={version or new_version()}"
         data = df.drop(self.key) if self.key in df.columns else df
         seen = Observation()
         data = data.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -128,15 +126,35 @@ class SnapshotStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
         _WRITTEN.add(target)
+        return target, int(seen.get.get("rows", 0))
+
+    def complete(self, target: str) -> None:
+        """Show a prepared version to readers; harmless if they see it already."""
         fs, p = self._path(target)
-        rows = int(seen.get.get("rows", 0))
-        if rows == 0 and not allow_empty:
-            if fs.exists(p):
-                fs.delete(p, True)
-            return 0
         if not fs.exists(p):
             fs.mkdirs(p)
         fs.create(self._path(f"{target}/{COMPLETE}")[1]).close()
+
+    def discard(self, target: str) -> None:
+        """Remove a prepared version that this process wrote and never completed."""
+        if target in _WRITTEN and not self._exists(f"{target}/{COMPLETE}"):
+            fs, p = self._path(target)
+            fs.delete(p, True)
+            _WRITTEN.discard(target)
+
+    def write(self, dataset: str, run_id: str, df: DataFrame, allow_empty: bool = False,
+              partition_by: list[str] | None = None) -> int:
+        """Publish ``df`` as run ``run_id``; returns the row count.
+
+        Without ``allow_empty`` an empty ``df`` is not published and 0 is
+        returned.  ``partition_by`` splits the run's files further (for
+        example a landing batch by the runs it carries).
+        """
+        target, rows = self.prepare(dataset, run_id, df, partition_by=partition_by)
+        if rows == 0 and not allow_empty:
+            self.discard(target)
+            return 0
+        self.complete(target)
         return rows
 
     def _merge(self, version: str, file_bytes: int) -> str | None:
