@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from vigia.llm import neighbours
+from vigia.llm import top_scores as scores
 from vigia.llm.neighbours import nearest_neighbours
 from vigia.llm.top_scores import top_scores
 
@@ -63,6 +65,28 @@ def test_top_scores_are_exact(spark, seed):
     assert got == {q: v for q, v in want.items() if v}
 
 
+@pytest.mark.parametrize("module, search", [(scores, top_scores), (neighbours, nearest_neighbours)])
+def test_rows_travel_once_however_many_queries(spark, monkeypatch, module, search):
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((24, 16))
+    x = (centres / np.linalg.norm(centres, axis=1)[:, None])[np.arange(960) % 24] + 0.01 * rng.standard_normal((960, 16))
+    df = spark.createDataFrame([(i, v.tolist(), None, 0) for i, v in enumerate(x)], SCHEMA)
+    sent, plain = [], module.search_blocks
+
+    def counting(rows, visits, blocks, *rest):
+        sent.append((rows.count(), visits.count(), blocks))
+        return plain(rows, visits, blocks, *rest)
+
+    monkeypatch.setattr(module, "search_blocks", counting)
+    for step in (240, 2):
+        sent.clear()
+        got = by_query(search(df, df.where(f"vec_id % {step} = 0"), 5))
+        assert len(got) == 960 // step and all(i % 24 == q % 24 for q, found in got.items() for i, _ in found)
+        assert {rows for rows, *_ in sent} == {960}
+        if module is scores:  # The exact search leaves out blocks that are too far.
+            assert sum(visits for _, visits, _ in sent) < 0.3 * len(got) * sent[0][2]
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert nearest_neighbours(df, df).count() == 0
