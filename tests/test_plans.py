@@ -1,6 +1,8 @@
 """Physical plan checks: pruning, one shuffle per diff, broadcast lookups, no Python."""
 
-from vigia.plans import budget, commitments, payments
+import pytest
+
+from vigia.plans import budget, commitments, landing, payments
 
 
 def plan(df) -> str:
@@ -32,3 +34,11 @@ def test_history_is_one_pass_over_the_table(spark, sf001):
     text = plan(budget.budget_change_history(spark, sf001))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "budget_snapshots" in line]
     assert len(scans) == 2  # the rows and the per-run stamps
+
+
+@pytest.mark.parametrize("job", [landing.commitment_page_requests, landing.unpack_commitment_records])
+def test_responses_are_chosen_without_their_bodies(spark, sf001, job):
+    text = plan(job(spark, sf001))
+    aggregates = [line for line in text.splitlines() if "Aggregate(" in line]
+    assert aggregates and all("HashAggregate(" in line and "Object" not in line for line in aggregates)
+    assert not any("body" in line or "_elements" in line for line in aggregates)

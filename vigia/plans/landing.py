@@ -94,6 +94,20 @@ def budget_records(responses: DataFrame, extras: list[str] | None = None) -> Dat
     return parse_records(elements, BUDGET_RECORD, extras)
 
 
+def _answered(requests: DataFrame, responses: DataFrame, endpoint: str) -> DataFrame:
+    """``requests`` (``run_id``, ``_pk`` and more) with the record list of their newest usable response.
+
+    The response is chosen by its number alone; only then is its list fetched,
+    so record lists are neither sorted nor aggregated.
+    """
+    c = classify_responses(responses.where(F.col("endpoint") == endpoint))
+    ok = c.where(F.col("triage") == "ok")
+    newest = (ok.select("run_id", "request_seq", params_key(F.col("params")).alias("_pk"))
+              .groupBy("run_id", "_pk").agg(F.max("request_seq").alias("request_seq")))
+    return (requests.join(newest, ["run_id", "_pk"]).drop("_pk")
+            .join(ok.select("run_id", "request_seq", "_elements", "triage"), ["run_id", "request_seq"]))
+
+
 def chosen_pages(responses: DataFrame) -> DataFrame:
     """The usable response of each requested commitment page.
 
@@ -101,14 +115,7 @@ def chosen_pages(responses: DataFrame) -> DataFrame:
     newest ``ok`` response with exactly the page's parameters is used.
     """
     pages = build_page_requests(responses).withColumn("_pk", params_key(F.col("params")))
-    c = classify_responses(responses.where(F.col("endpoint") == "empenhos"))
-    ok = (c.where(F.col("triage") == "ok")
-          .withColumn("_pk", params_key(F.col("params")))
-          .groupBy("run_id", "_pk")
-          .agg(F.max_by(F.struct("request_seq", "_elements"), "request_seq").alias("r")))
-    return pages.join(ok, ["run_id", "_pk"], "inner").select(
-        "run_id", "numCpfCnpj", "page", F.col("r.request_seq").alias("request_seq"),
-        F.col("r._elements").alias("_elements"), F.lit("ok").alias("triage"))
+    return _answered(pages.select("run_id", "numCpfCnpj", "page", "_pk"), responses, "empenhos")
 
 
 def commitment_elements(responses: DataFrame) -> DataFrame:
@@ -146,17 +153,8 @@ def build_budget_snapshot(watchlist: DataFrame, responses: DataFrame, run_id: st
         "line_seq", "contrato_gestao", "secretaria",
         budget_key(*[F.col(c) for c in LINE_CODES]).alias("dotacao"),
         (F.coalesce(F.col("dotacao_exclusiva"), F.lit(0)) != 0).alias("dotacao_exclusiva"),
-        params_key(budget_request_params(year, month)).alias("_pk"))
-    c = classify_responses(run.where(F.col("endpoint") == "despesas"))
-    answers = (c.where(F.col("triage") == "ok")
-               .withColumn("_pk", params_key(F.col("params")))
-               .groupBy("_pk")
-               .agg(F.max_by(F.struct("request_seq", "_elements"), "request_seq").alias("r")))
-    answered = (lines.join(answers, "_pk", "inner")
-                .select("line_seq", "contrato_gestao", "secretaria", "dotacao",
-                        "dotacao_exclusiva", F.col("r._elements").alias("_elements"),
-                        F.lit("ok").alias("triage")))
-    elements = materialized(explode_elements(answered, ["line_seq", "contrato_gestao", "secretaria",
+        params_key(budget_request_params(year, month)).alias("_pk"), F.lit(run_id).alias("run_id"))
+    elements = materialized(explode_elements(_answered(lines, run, "despesas"), ["line_seq", "contrato_gestao", "secretaria",
                                                         "dotacao", "dotacao_exclusiva"]))
     extras = discover_fields(elements)
     records = parse_records(elements, BUDGET_RECORD, extras)

@@ -56,14 +56,11 @@ def commitment_page_requests(responses: DataFrame) -> DataFrame:
     """
     from vigia.operators.records import classify_responses
 
-    firsts = (
-        responses.where((F.col("endpoint") == "empenhos")
-                        & (F.col("params")["numPagina"] == "1"))
-        .groupBy("run_id", F.col("params")["numCpfCnpj"].alias("numCpfCnpj"))
-        .agg(F.min_by(F.struct("request_seq", "status", "body", "params", "endpoint"),
-                      "request_seq").alias("first"))
-        .select("run_id", "numCpfCnpj", "first.*")
-    )
+    pages = (responses.where((F.col("endpoint") == "empenhos") & (F.col("params")["numPagina"] == "1"))
+             .withColumn("numCpfCnpj", F.col("params")["numCpfCnpj"]))
+    # Chosen by number first, so that bodies are neither sorted nor aggregated.
+    chosen = pages.groupBy("run_id", "numCpfCnpj").agg(F.min("request_seq").alias("request_seq")).drop("numCpfCnpj")
+    firsts = pages.join(chosen, ["run_id", "request_seq"], "left_semi")
     classified = classify_responses(firsts)
     ok_json = (F.col("status") == 200) & F.expr("json_object_keys(body)").isNotNull()
     n = F.when(ok_json, page_count(F.col("_meta")))
