@@ -289,47 +289,6 @@ PAYABLE_RECORD = [("nrNLP", "code"), ("numeroEmpenho", "code"), ("nrProcesso", "
                   ("valCompromisso", "money"), ("txtSituacao", "text")]
 
 
-def settlement_requests(commitments: DataFrame, year: int) -> DataFrame:
-    """One ``liquidacoes`` request per distinct repaired commitment code."""
-    from vigia.sources.requests import keyed_requests
-
-    return keyed_requests(commitment_keys(commitments).distinct(), "code", "liquidacoes", "codEmpenho",
-                          {"anoEmpenho": str(year), "codEmpresa": COMPANY, "codEmpenho": ""})
-
-
-def payable_requests(commitments: DataFrame, settlements: DataFrame, creditor: str,
-                     year: int, paths: Sequence[str] = PATHS) -> DataFrame:
-    """``CompromissosPagar`` requests of the selected paths, each key once.
-
-    Every request carries the creditor and the year; the creditor path is
-    one request, the others one per distinct settlement number, commitment
-    code or unmasked case number.
-    """
-    from vigia.sources.requests import keyed_requests
-
-    fixed = {"anoEmpenho": str(year), "cnpjCpfCredor": creditor, "nrNLP": "",
-             "numeroEmpenho": "", "nrProcesso": ""}
-    spark = commitments.sparkSession
-    parts = []
-    if "creditor" in paths:
-        parts.append(keyed_requests(spark.createDataFrame([(creditor,)], "k string"), "k",
-                                    "CompromissosPagar", "cnpjCpfCredor", fixed))
-    if "settlement" in paths:
-        keys = settlements.where(F.col("codLiquidacao").isNotNull()) \
-            .select(normalize_code(F.col("codLiquidacao")).alias("k")).distinct()
-        parts.append(keyed_requests(keys, "k", "CompromissosPagar", "nrNLP", fixed))
-    if "commitment" in paths:
-        parts.append(keyed_requests(commitment_keys(commitments).select(F.col("code").alias("k")).distinct(),
-                                    "k", "CompromissosPagar", "numeroEmpenho", fixed))
-    if "process" in paths:
-        parts.append(keyed_requests(process_keys(commitments).select(F.col("process").alias("k")).distinct(),
-                                    "k", "CompromissosPagar", "nrProcesso", fixed))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _records(landed: DataFrame, declared) -> DataFrame:
     from vigia.operators.records import classify_responses, explode_elements, parse_records
 
@@ -352,13 +311,18 @@ def payment_chain_from_service(commitments: DataFrame, transport, creditor: str,
 
     spark = commitments.sparkSession
     out = out_root.rstrip("/")
-    fetch_responses(settlement_requests(commitments, year), transport, run_id) \
+    # The creditor's own request is made even without commitments.
+    keys = request_keys(commitments).withColumn("creditor", F.lit(creditor)).unionByName(
+        spark.range(1).select(F.lit(None).cast("string").alias("code"), F.lit(creditor).alias("creditor"),
+                              F.lit(None).cast("string").alias("process")))
+    fetch_responses(settlements_asked(keys, year), transport, run_id) \
         .write.mode("errorifexists").parquet(f"{out}/landing/liquidacoes")
     settlements = _records(spark.read.parquet(f"{out}/landing/liquidacoes"), SETTLEMENT_RECORD)
     settlements.write.mode("errorifexists").parquet(f"{out}/liquidacoes")
     settlements = spark.read.parquet(f"{out}/liquidacoes")
-    fetch_responses(payable_requests(commitments, settlements, creditor, year, paths), transport,
-                    run_id).write.mode("errorifexists").parquet(f"{out}/landing/compromissos")
+    numbers = settlements.select(normalize_code(F.col("codEmpenho")).alias("code"), normalize_code(F.col("codLiquidacao")).alias("nlp"))
+    asked = payables_asked(keys, numbers, year).where(F.col("path").isin(*paths))
+    fetch_responses(asked, transport, run_id).write.mode("errorifexists").parquet(f"{out}/landing/compromissos")
     landed = spark.read.parquet(f"{out}/landing/compromissos")
     creditor_call = landed.where((F.col("params")["nrNLP"] == "") & (F.col("params")["numeroEmpenho"] == "")
                                  & (F.col("params")["nrProcesso"] == ""))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,14 +76,3 @@ def commitment_page_requests(responses: DataFrame) -> DataFrame:
             F.lit("numPagina"), F.col("page").cast("string"),
         ).alias("params"),
     )
-
-
-def keyed_requests(keys: DataFrame, key_col: str, endpoint: str, param: str,
-                   fixed: Mapping[str, str]) -> DataFrame:
-    """One request per upstream key merged into a template of fixed parameters."""
-    template = {k: v for k, v in fixed.items() if k != param}
-    params = F.map_concat(
-        F.create_map(*[x for k, v in sorted(template.items()) for x in (F.lit(k), F.lit(v))]),
-        F.create_map(F.lit(param), F.col(key_col)),
-    )
-    return keys.select(F.lit(endpoint).alias("endpoint"), params.alias("params"))
