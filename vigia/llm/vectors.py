@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Rows of a block, on average.
 BLOCK_ROWS = 16384
 # Blocks there are at least, so that small tables use all cores.
-LEAST_BLOCKS = 32
+LEAST_BLOCKS = 12
 
 # answer(query ids, queries, floors) -> query positions, row positions, scores.
 # Rows that score less than a query's floor (NaN: none) are of no use to it.
