@@ -50,6 +50,12 @@ def test_a_second_call_asks_only_what_is_open(spark, scratch):
     assert len(numbers) == len(set(numbers))
 
 
+def test_a_quick_service_is_asked_in_few_batches(spark, scratch):
+    requests, service = spark.createDataFrame([("despesas", {"x": str(i)}) for i in range(20)], REQUEST), Counting()
+    assert AnswerLedger(spark, scratch).ask(requests, service, slice_requests=1) == 20
+    assert sorted(map(int, service.asked)) == list(range(20)) and service.calls == 5
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_resumed_budget_fetch(spark, data_dir, tables):
     root = f"{data_dir}/{tables}"

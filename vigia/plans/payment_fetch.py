@@ -15,7 +15,7 @@ from vigia.functions.codes import normalize_code
 from vigia.operators.records import classify_responses, explode_elements, parse_records
 from vigia.operators.runs import stored_runs
 from vigia.plans.payments import current_commitments, payables_asked, request_keys, settlements_asked
-from vigia.session import work_folder
+from vigia.session import materialized, work_folder
 from vigia.sources.fetch import Service, landed_service
 from vigia.sources.ledger import AnswerLedger
 from vigia.sources.tables import read_table
@@ -35,8 +35,8 @@ def fetch_payments(commitments: DataFrame, service: Service, year: int, out_root
     keys = request_keys(commitments)
     settlements = _landed(settlements_asked(keys, year), service, f"{out}/liquidacoes")
     elements = explode_elements(classify_responses(settlements), ["value"])
-    numbers = parse_records(elements, [("codLiquidacao", "code")]).select(
-        F.col("value").alias("code"), normalize_code(F.col("codLiquidacao")).alias("nlp"))
+    numbers = materialized(parse_records(elements, [("codLiquidacao", "code")]).select(
+        F.col("value").alias("code"), normalize_code(F.col("codLiquidacao")).alias("nlp")))
     return settlements.unionByName(_landed(payables_asked(keys, numbers, year), service, f"{out}/compromissos"))
 
 

@@ -1,7 +1,7 @@
 """A ledger of requests and answers, so that a fetch can stop anywhere and go on later.
 
-Answers land slice by slice, each slice in its own complete batch, so a stop loses at
-most the slice being asked.  Before anything is asked, the ledger and any answers
+Answers land in complete batches, so a stop loses at most the batch being asked: one
+slice of the requests, or as many as the service answers in a minute or two.  Before anything is asked, the ledger and any answers
 landed earlier are looked through: a request with a usable answer (one whose
 text could be read, whatever it says) is settled and never asked again.  A failed
 answer is a row like any other; it stops no other request and leaves its own open.
@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from vigia.operators.records import classify_responses
 from vigia.session import work_folder
 from vigia.sources.fetch import Service
-from vigia.sources.requests import params_key
+from vigia.sources.requests import SLICES, params_key, request_slice
 from vigia.sources.store import SnapshotStore
 
-# Requests asked before their answers land, and slices of a round at most.
-SLICE_REQUESTS, MOST_SLICES = 5000, 200
+# Requests of a slice, unless there are more than `SLICES` of them.
+SLICE_REQUESTS = 5000
+# Each batch costs a few Spark jobs, so one that took less than this is followed by one of twice its slices.
+BATCH_SECONDS = 60.0
 # Numbers of answers that landed before this ledger was begun are moved below zero.
 _EARLIER = 1 << 62
 
@@ -75,21 +77,25 @@ class AnswerLedger:
             left = self.open_requests(requests, earlier)
             path = work_folder(self.spark, "open-requests")
             # Written once, so that no later step decides anew what is open.
-            left.withColumn("slice", F.pmod(F.xxhash64("endpoint", "key"), F.lit(MOST_SLICES)).cast("int")).write.parquet(path)
+            left.withColumn("slice", request_slice(F.col("endpoint"), F.col("key"))).write.parquet(path)
             left = self.spark.read.parquet(path)
             count = left.count()
             if not count:
                 break
             if turn:
                 time.sleep(pause * 2 ** (turn - 1))
-            slices = min(MOST_SLICES, math.ceil(count / slice_requests))
-            for number in range(slices):
+            slices = min(SLICES, math.ceil(count / slice_requests))
+            done, width = 0, 1
+            while done < slices:
+                began = time.monotonic()
                 batch = 1 + max(map(int, self.store.runs("answers")), default=0)
-                answered = service(left.where(F.col("slice") % slices == number).select("endpoint", "params"))
+                answered = service(left.where((F.col("slice") % slices).between(done, done + width - 1)).select("endpoint", "params"))
                 rows = classify_responses(answered.select("endpoint", "params", "status", "body", "error")).select(
                     "endpoint", params_key(F.col("params")).alias("key"), _number(batch).alias("number"),
                     (F.col("triage") != "failed").alias("usable"), "status", "body", "error", F.current_timestamp().alias("fetched_at"))
                 self.store.write("answers", f"{batch:06d}", rows, allow_empty=True)
+                done += width
+                width = width * 2 if time.monotonic() - began < BATCH_SECONDS else max(1, width // 2)
             asked += count
         return asked
 
