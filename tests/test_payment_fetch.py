@@ -4,11 +4,13 @@ import json
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from vigia.plans.payment_fetch import fetch_payments, payment_fetch_run
 from vigia.plans.payments import payment_requests
 from vigia.sources.fetch import landed_service, live_service
+from vigia.sources.requests import params_key, request_slice
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,6 +52,19 @@ def test_the_newest_landed_response_answers(spark):
     assert got[1][:2] == (None, None) and got[1][2]
 
 
+def test_only_landed_responses_of_the_slices_asked_are_joined(spark):
+    requests = spark.range(50).select(F.lit("a").alias("endpoint"), F.create_map(F.lit("x"), F.col("id").cast("string")).alias("params"))
+    share = request_slice(F.col("endpoint"), params_key(F.col("params")))
+    asked = requests.where(share == requests.select(F.min(share)).first()[0])
+    landed = requests.select(F.monotonically_increasing_id().alias("request_seq"), "*", F.lit(200).alias("status"), F.lit("{}").alias("body"),
+                             F.lit(None).cast("string").alias("error"))
+    seen = Observation()
+    near = landed_service(landed)(asked)
+    assert 0 < near.observe(seen, F.count_if(F.col("body") == "{}").alias("answered")).count() == seen.get["answered"] < 50
+    filters = [line for line in near._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line and "xxhash64" in line]
+    assert len(filters) == 3  # the requests, the numbers and the bodies
+
+
 def test_every_request_of_the_newest_run_is_landed_once(spark, sf001):
     got = payment_fetch_run(spark, sf001)
     keys = ["path", "creditor", "value"]

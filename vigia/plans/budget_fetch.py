@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigia.plans.landing import run_periods
-from vigia.session import work_folder
+from vigia.session import materialized, work_folder
 from vigia.sources.fetch import Service, landed_service
 from vigia.sources.ledger import AnswerLedger
 from vigia.sources.requests import budget_request_table, commitment_page_requests, params_key
@@ -67,7 +67,7 @@ def fetch_api_responses(spark: SparkSession, root: str, run_id: str | None = Non
     ledger.ask(requests, service, rounds=rounds)
     first = ledger.answered(requests.where("endpoint = 'empenhos'")).withColumnsRenamed({"number": "request_seq"})
     pages = commitment_page_requests(first.withColumn("run_id", F.lit(run_id))).where("page > 1")
-    requests = requests.unionByName(pages.select(F.lit("empenhos").alias("endpoint"), "params"))
+    requests = requests.unionByName(materialized(pages.select(F.lit("empenhos").alias("endpoint"), "params")))
     ledger.ask(requests, service, rounds=rounds)
     return ledger.answered(requests).select(F.col("number").alias("request_seq"), F.lit(run_id).alias("run_id"), "endpoint", "params",
                                             "status", "body", "error", "fetched_at")

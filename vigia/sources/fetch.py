@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigia.sources.requests import params_key
+from vigia.sources.requests import params_key, request_slice
 
 LANDING_SCHEMA = ("request_seq long, run_id string, endpoint string, "
                   "params map<string,string>, status int, body string, "
@@ -110,11 +110,17 @@ def live_service(transport: Transport, run_id: str, partitions: int = 8) -> Serv
 
 
 def landed_service(responses: DataFrame) -> Service:
-    """Stands in for the service: the newest landed response to exactly the same request."""
-    newest = responses.groupBy("endpoint", params_key(F.col("params")).alias("key")).agg(F.max("request_seq").alias("request_seq"))
-    answers = responses.select("request_seq", "status", "body", "error")
+    """Stands in for the service: the newest landed response to exactly the same request.
+
+    Only responses of the slices asked for are joined, so that asking slice by slice
+    moves each body once.
+    """
+    share = request_slice(F.col("endpoint"), params_key(F.col("params")))
 
     def answer(requests: DataFrame) -> DataFrame:
+        near = responses.where(share.isin([r[0] for r in requests.select(share).distinct().collect()]))
+        newest = near.groupBy("endpoint", params_key(F.col("params")).alias("key")).agg(F.max("request_seq").alias("request_seq"))
+        answers = near.select("request_seq", "status", "body", "error")
         return (requests.withColumn("key", params_key(F.col("params"))).join(newest, ["endpoint", "key"], "left")
                 .join(answers, "request_seq", "left")
                 .select("endpoint", "params", "status", "body",
