@@ -1,8 +1,9 @@
 """Repeated-passage removal against a direct version of its rule."""
 
 import random
+import tracemalloc
 
-from vigia.llm.passages import remove_repeated_passages
+from vigia.llm.passages import _windows, remove_repeated_passages
 
 
 def brute(rows, k):
@@ -79,3 +80,16 @@ def test_white_space_of_the_rest_stays(spark):
     df = spark.createDataFrame([(1, passage), (2, f"one\ntwo\n{passage}\nthree\n")], "doc_id long, text string")
     got = {r["doc_id"]: r["text"] for r in remove_repeated_passages(df).collect()}
     assert got == {1: passage, 2: "one\ntwo\nthree\n"}
+
+
+def test_windows_are_not_held_together():
+    text = " ".join(f"w{i}" for i in range(20_000)).encode()
+    tracemalloc.start()
+    try:
+        of, _, high, _ = _windows([text], 200)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(of) == len(high) == 20_000 - 199
+    # All windows together are 200 times as long as the text.
+    assert peak < 50 * len(text)

@@ -23,7 +23,7 @@ keep the work small and even:
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +57,14 @@ def _sliding_min(values: np.ndarray, width: int, n: int) -> np.ndarray:
     return np.minimum(values[:n], values[rest:rest + n])
 
 
-def _digests(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """128-bit digests as two signed 64-bit arrays."""
-    both = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pieces)), "<i8").reshape(-1, 2)
+def _digests(pieces: Iterable[bytes]) -> bytes:
+    """128-bit digests, one after the other; pieces made on the way are not held."""
+    return b"".join(map(xxhash.xxh3_128_digest, pieces))
+
+
+def _halves(digests: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Digests as two signed 64-bit arrays."""
+    both = np.frombuffer(digests, "<i8").reshape(-1, 2)
     return both[:, 0], both[:, 1]
 
 
@@ -83,8 +88,8 @@ def _super_kmers(window: int, minimiser: int):
                 first = np.flatnonzero(new)
                 count = np.diff(np.append(first, len(at)))
                 begin = at[first]
-                high, low = _digests([piece.packed(b, c + window - 1)
-                                      for b, c in zip(begin.tolist(), count.tolist())])
+                high, low = _halves(_digests(piece.packed(b, c + window - 1)
+                                             for b, c in zip(begin.tolist(), count.tolist())))
                 rows = piece.first + text[begin]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(least[first].view(np.int64)), pa.array(ids[rows]), pa.array(keys[rows]),
@@ -117,16 +122,17 @@ def _cut_strings(text_at: int, window: int):
 
 def _windows(packed: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Every window of packed strings: string, position, and its digest."""
-    pieces, counts = [], []
+    digests, counts = [], []
     for text in packed:
         spaces = np.flatnonzero(np.frombuffer(text, np.uint8) == 32)
         begins = [0, *(spaces + 1).tolist()]
         ends = [*spaces.tolist(), len(text)]
         counts.append(len(begins) - window + 1)
-        pieces += [text[b:e] for b, e in zip(begins, ends[window - 1:])]
+        # Windows overlap: together they are many times as long as the text.
+        digests.append(_digests(text[b:e] for b, e in zip(begins, ends[window - 1:])))
     of = np.repeat(np.arange(len(packed)), counts)
     at = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return of, at, *_digests(pieces)
+    return of, at, *_halves(b"".join(digests))
 
 
 def _sort_buckets(window: int):
