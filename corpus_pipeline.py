@@ -19,24 +19,18 @@ from vigia.llm.packing import pack_documents
 from vigia.llm.passages import remove_repeated_passages
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents with a stored ``row`` number, and the same with it as their ``doc_id``.
-
-    Repeated rows and rows without an id are thus told apart.
-    """
-    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
-    return rows, rows.withColumn("doc_id", F.col("row")).drop("row")
-
-
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told.
 
     Those without letters go, null and empty texts among them; equal rows stay or go together.
     """
-    rows, by_row = _numbered(docs)
-    judged = identify_languages(document_evidence(by_row), learn_languages(by_row))
-    rejected = stored(judged.where("not accepted").select(F.col("doc_id").alias("row")), "rejected")
-    return rows.join(rejected, "row", "left_anti").select(*docs.columns)
+    steps = StoredSteps(spark)
+    # All that a document is judged by names it, so that no numbered copy of the texts is needed.
+    content = F.to_json(F.struct(F.sha2("text", 256).alias("text"), "lang", "source"))
+    words = learn_languages(docs.withColumn("doc_id", F.monotonically_increasing_id()))
+    judged = identify_languages(document_evidence(docs.withColumn("doc_id", content)), words)
+    rejected = steps.next(judged.where("not accepted").select(F.col("doc_id").alias("content")).distinct(), "rejected")
+    return docs.withColumn("content", content).join(rejected, "content", "left_anti").select(*docs.columns)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,9 +38,12 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
     Of equal rows one stays, with or without an id. Texts without words are in no class and stay.
     """
-    rows, by_row = _numbered(docs)
-    copies = near_duplicate_classes(by_row).where("class_id != doc_id").select(F.col("doc_id").alias("row"))
-    return rows.join(stored(copies, "copies"), "row", "left_anti").select(*docs.columns)
+    # Stored numbers tell apart repeated rows and rows without an id.
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    steps = StoredSteps(spark)
+    classes = near_duplicate_classes(rows.withColumn("doc_id", F.col("row")).drop("row"))
+    copies = steps.next(classes.where("class_id != doc_id").select(F.col("doc_id").alias("row")), "copies")
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

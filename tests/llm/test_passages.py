@@ -3,7 +3,9 @@
 import random
 import tracemalloc
 
-from vigia.llm.passages import _windows, remove_repeated_passages
+import pyarrow as pa
+
+from vigia.llm.passages import _remove_words, _windows, remove_repeated_passages
 
 
 def brute(rows, k):
@@ -93,3 +95,17 @@ def test_windows_are_not_held_together():
     assert len(of) == len(high) == 20_000 - 199
     # All windows together are 200 times as long as the text.
     assert peak < 50 * len(text)
+
+
+def test_texts_of_a_large_batch_are_not_held_together():
+    texts = pa.array(["word " * 400] * 5000)
+    spans = pa.array([[{"begin": 0, "end": 399}]] * 5000, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+    batch = pa.RecordBatch.from_arrays([texts, spans], names=["c0", "gone"])
+    tracemalloc.start()
+    try:
+        removed = sum(sum(out.column("n_removed").to_pylist()) for out in _remove_words(0)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert removed == 5000 * 399
+    assert peak < texts.nbytes / 4

@@ -80,3 +80,13 @@ def test_only_the_result_is_left(spark, data_dir, scratch, monkeypatch):
     monkeypatch.setattr("vigia.session.checkpoint_root", lambda _: scratch)
     assert pipeline.run(spark, f"{data_dir}/sf0.001").count() > 0
     assert [f.rsplit("-", 1)[0] for f in os.listdir(scratch)] == ["sequence-packing"]
+
+
+@pytest.mark.parametrize("name, needed", [
+    ("language identification", ["rejected"]), ("near-duplicate removal", ["copies", "numbered"]),
+    ("repeated-passage removal", ["shared-runs", "strings"])])
+def test_a_stage_leaves_only_what_its_result_reads(stage, scratch, monkeypatch, name, needed):
+    monkeypatch.setattr("vigia.session.checkpoint_root", lambda _: scratch)
+    rows = [(i, t, lang, "a", 1) for i in range(60) for t, lang in [("the cat and the dog of it", "en"), ("der hund und die katze", "de")]]
+    stage(name, rows)
+    assert sorted(f.rsplit("-", 1)[0] for f in os.listdir(scratch)) == needed

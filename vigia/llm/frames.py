@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,15 @@ from vigia.session import work_folder
 # Stands for a missing id wherever ids are compared: such rows come last.
 NO_ID = (1 << 63) - 1
 
-# Folders that `stored` wrote in this process, in order.
-_FOLDERS: list[str] = []
+
+class _Folders(threading.local):
+    """Folders that `stored` wrote in this thread, in order; those of jobs beside it are not its own."""
+
+    def __init__(self) -> None:
+        self.paths: list[str] = []
+
+
+_FOLDERS = _Folders()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,7 +31,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and gives later joins plain inputs, whose skewed partitions Spark splits.
     """
     path = work_folder(df.sparkSession, name)
-    _FOLDERS.append(path)
+    _FOLDERS.paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -32,12 +40,13 @@ class StoredSteps:
     """Keeps the newest of a chain of stored results and removes what led to it."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self.spark, self.begun = spark, len(_FOLDERS)
+        self.spark, self.begun = spark, len(_FOLDERS.paths)
 
     def next(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df``, then remove all that was stored since the beginning, the result before it too."""
         out = stored(df, name)
-        old, _FOLDERS[self.begun:] = _FOLDERS[self.begun:-1], _FOLDERS[-1:]
+        paths = _FOLDERS.paths
+        old, paths[self.begun:] = paths[self.begun:-1], paths[-1:]
         for folder in old:
             path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

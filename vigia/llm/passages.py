@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigia.llm.frames import Plain, id_or_last, stored, stored_in_batches
+from vigia.llm.frames import Plain, StoredSteps, id_or_last, stored, stored_in_batches
 from vigia.llm.words import utf8, word_slices
 
 WINDOW = 50
@@ -204,7 +204,8 @@ def _remove_words(text_at: int):
     """Arrow task: drop the word spans listed in ``gone`` from the text column; counts words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Whoever reads the result sets how many texts come at once; few of them are taken apart together.
+        for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
             texts = batch.column(text_at).cast(pa.binary()).to_pylist()
             gone = batch.column("gone").to_pylist()
             total, removed = [], []
@@ -252,11 +253,12 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     # The text's hash tells apart rows that share an id.
     texts = plain.df.withColumns({"id": id_or_last(plain[id_column]), "key": F.xxhash64(text)})
 
+    steps = StoredSteps(docs.sparkSession)
     runs = stored_in_batches(texts.select("id", "key", text).mapInArrow(_super_kmers(window, minimiser), _RUNS_SCHEMA), "runs")
     shared = stored(
         runs.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.count("*").alias("n"))
         .where("a < b").select("minimiser", (F.col("n") > BUCKET_ROWS).alias("crowded")), "minimisers")
-    runs = stored(runs.join(shared, "minimiser"), "shared-runs")
+    runs = steps.next(runs.join(shared, "minimiser"), "shared-runs")
 
     # One string of each kind: that of the smallest document.
     strings = runs.groupBy("high", "low").agg(
